@@ -20,7 +20,7 @@ from ..operators.checks import beside
 from ..operators.scd import clean_changes, scd2_versions
 from ..session import job_folder
 from ..sources.tables import read_raw
-from .star import FACT_COLUMNS, read_fact, star_model, write_fact
+from .star import FACT_COLUMNS, STAR_TABLES_SQL, read_fact, star_model, write_fact
 
 SCD2_COLUMNS = ["customer_key", "customer_id", "version", "name", "segment", "balance",
                 "nation_key", "valid_from", "valid_to", "is_current"]
@@ -210,3 +210,60 @@ def customer_scd2_merge_batches(spark: SparkSession, source: str) -> DataFrame:
     for batch_id in batch_ids:
         merge.apply(changes.where(F.col("batch_id") == batch_id), batch_id)
     return merge.dimension().select(*SCD2_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+# Type 2 customer dimension and fact, as further CTEs after the star's.
+SCD2_TABLES_SQL = """
+, cleaned AS (
+    SELECT c_custkey, upper(trim(mktsegment_new)) AS new_segment, valid_from, loaded_at FROM changes
+), ordered AS (
+    SELECT cl.*, coalesce(lag(cl.new_segment) OVER (PARTITION BY cl.c_custkey
+                                                    ORDER BY cl.valid_from, cl.loaded_at, cl.new_segment),
+                          s.c_mktsegment) AS in_force
+    FROM cleaned cl JOIN shoppers s ON s.c_custkey = cl.c_custkey
+), kept AS (
+    SELECT c_custkey, new_segment AS segment, valid_from,
+           1 + row_number() OVER (PARTITION BY c_custkey ORDER BY valid_from, loaded_at, new_segment) AS version
+    FROM ordered WHERE new_segment <> in_force
+), versions AS (
+    SELECT c_custkey, 1 AS version, c_mktsegment AS segment, DATE '1900-01-01' AS valid_from FROM shoppers
+    UNION ALL SELECT c_custkey, version, segment, valid_from FROM kept
+), dim_customer_scd2 AS (
+    SELECT CAST(v.c_custkey * 10 + v.version AS BIGINT) AS customer_key, v.c_custkey AS customer_id,
+           CAST(v.version AS INTEGER) AS version, s.c_name AS name, v.segment, s.c_acctbal AS balance,
+           s.c_nationkey AS nation_key, v.valid_from,
+           coalesce(CAST(lead(v.valid_from) OVER w - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS valid_to,
+           lead(v.valid_from) OVER w IS NULL AS is_current
+    FROM versions v JOIN shoppers s ON s.c_custkey = v.c_custkey
+    WINDOW w AS (PARTITION BY v.c_custkey ORDER BY v.version)
+), fact_sales_scd2 AS (
+    SELECT f.date_key, d.customer_key, f.product_key, f.supplier_key, f.geography_key, f.order_id, f.line_number,
+           f.quantity, f.extended_price, f.discount, f.tax, f.gross_revenue, f.net_revenue, f.final_revenue,
+           f.return_flag, f.line_status, f.ship_date, f.receipt_date
+    FROM fact_sales f JOIN dim_customer_scd2 d ON d.customer_id = f.customer_key
+     AND make_date(f.date_key // 10000, (f.date_key // 100) % 100, f.date_key % 100) BETWEEN d.valid_from AND d.valid_to
+)
+"""
+
+
+def _scd2_sql(select: str) -> str:
+    return STAR_TABLES_SQL + SCD2_TABLES_SQL + select
+
+
+BUILD_SCD2_CUSTOMER_STAR_SQL = _scd2_sql("SELECT * FROM dim_customer_scd2")
+
+SCD2_INTEGRITY_CHECK_SQL = _scd2_sql("""
+, flagged AS (
+    SELECT *, CASE WHEN valid_from <= lag(valid_to) OVER (PARTITION BY customer_id ORDER BY valid_from, version)
+                   THEN 1 ELSE 0 END AS overlap
+    FROM dim_customer_scd2
+)
+SELECT count(DISTINCT customer_id) AS distinct_customers, count(*) AS total_rows,
+       count(*) FILTER (WHERE is_current) AS current_rows, count(*) FILTER (WHERE NOT is_current) AS historical_rows,
+       (SELECT count(*) FROM shoppers s WHERE s.c_custkey NOT IN
+            (SELECT customer_id FROM dim_customer_scd2 WHERE is_current)) AS missing_current,
+       CAST(sum(overlap) AS BIGINT) AS overlaps
+FROM flagged
+""")

@@ -296,3 +296,77 @@ def supplier_dimension_commission(spark: SparkSession, source: str) -> DataFrame
     if missing:
         raise ValueError("a supplier has no commission")
     return result
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+# Common table expressions of the type 1 star; queries over the star append
+# their own SELECT (or further CTEs after a comma).
+STAR_TABLES_SQL = """
+WITH changes AS (
+    SELECT DISTINCT * FROM segment_changes WHERE c_custkey IN (SELECT c_custkey FROM shoppers)
+), latest_segment AS (
+    SELECT c_custkey,
+           arg_max(upper(trim(mktsegment_new)),
+                   struct_pack(v := valid_from, l := loaded_at, s := upper(trim(mktsegment_new)))) AS segment
+    FROM changes GROUP BY c_custkey
+), dim_customer AS (
+    SELECT s.c_custkey AS customer_key, s.c_custkey AS customer_id, s.c_name AS name,
+           coalesce(l.segment, s.c_mktsegment) AS segment, s.c_acctbal AS balance, s.c_nationkey AS nation_key
+    FROM shoppers s LEFT JOIN latest_segment l ON l.c_custkey = s.c_custkey
+), dim_geography AS (
+    SELECT n.n_nationkey AS geography_key, n.n_nationkey AS nation_key, n.n_name AS nation, r.r_name AS region
+    FROM nation n LEFT JOIN region r ON r.r_regionkey = n.n_regionkey
+), dim_supplier AS (
+    SELECT s_suppkey AS supplier_key, s_suppkey AS supplier_id, s_name AS name, s_acctbal AS balance,
+           s_nationkey AS nation_key, CAST((s_suppkey % 10 + 3) / 100.0 AS DECIMAL(5,4)) AS commission
+    FROM suppliers
+), fact_sales AS (
+    SELECT CAST(year(o.o_orderdate) * 10000 + month(o.o_orderdate) * 100 + day(o.o_orderdate) AS INTEGER) AS date_key,
+           o.o_custkey AS customer_key, li.l_partkey AS product_key, li.l_suppkey AS supplier_key,
+           c.nation_key AS geography_key, li.l_orderkey AS order_id, li.l_linenumber AS line_number,
+           li.l_quantity AS quantity, li.l_extendedprice AS extended_price, li.l_discount AS discount, li.l_tax AS tax,
+           CAST(li.l_extendedprice AS DECIMAL(18,4)) AS gross_revenue,
+           CAST(li.l_extendedprice * (1 - li.l_discount) AS DECIMAL(18,4)) AS net_revenue,
+           CAST(round(CAST(li.l_extendedprice * (1 - li.l_discount) AS DECIMAL(18,4)) * (1 + li.l_tax), 4)
+                AS DECIMAL(18,4)) AS final_revenue,
+           li.l_returnflag AS return_flag, li.l_linestatus AS line_status, li.l_shipdate AS ship_date,
+           li.l_receiptdate AS receipt_date
+    FROM order_lines li
+    JOIN purchase_orders o ON o.o_orderkey = li.l_orderkey
+    JOIN dim_customer c ON c.customer_key = o.o_custkey
+    WHERE c.nation_key IN (SELECT geography_key FROM dim_geography)
+      AND li.l_partkey IN (SELECT p_partkey FROM products)
+      AND li.l_suppkey IN (SELECT s_suppkey FROM suppliers)
+      AND o.o_orderdate BETWEEN DATE '1992-01-01' AND DATE '1998-12-31'
+)
+"""
+
+BUILD_STAR_SCHEMA_SQL = STAR_TABLES_SQL + "SELECT * FROM fact_sales"
+
+FACT_GRAIN_CHECK_SQL = STAR_TABLES_SQL + """
+SELECT s.n AS source_rows, f.n AS fact_rows, s.n - f.n AS dropped_rows,
+       CASE WHEN s.n - f.n = 0 THEN 'OK' ELSE 'MISMATCH' END AS status
+FROM (SELECT count(*) AS n FROM order_lines) s, (SELECT count(*) AS n FROM fact_sales) f
+"""
+
+GEOGRAPHY_DIMENSION_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_geography"
+
+CUSTOMER_DIMENSION_TYPE1_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_customer"
+
+SUPPLIER_DIMENSION_COMMISSION_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_supplier"
+
+PRODUCT_DIMENSION_SQL = """
+SELECT p_partkey AS product_key, p_partkey AS part_id, p_name AS name, p_mfgr AS maker, p_brand AS brand,
+       p_type AS type, p_size AS size, p_container AS container, p_retailprice AS retail_price
+FROM products
+"""
+
+CALENDAR_DIMENSION_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
+       CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter, CAST(month(d) AS SMALLINT) AS month,
+       monthname(d) AS month_name, CAST(day(d) AS SMALLINT) AS day, CAST(dayofweek(d) AS SMALLINT) AS weekday,
+       dayname(d) AS weekday_name, dayofweek(d) IN (0, 6) AS is_weekend, CAST(weekofyear(d) AS SMALLINT) AS week,
+       year(d) || '-Q' || quarter(d) AS year_quarter
+FROM (SELECT CAST(unnest(generate_series(DATE '1992-01-01', DATE '1998-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
+"""

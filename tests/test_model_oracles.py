@@ -1,0 +1,31 @@
+"""Star schema, type 2 star and reconciliation queries against reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline.plans import mirror, scd2, star
+
+from .oracle import assert_same
+
+CASES = [
+    (star.build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
+    (star.fact_grain_check, star.FACT_GRAIN_CHECK_SQL),
+    (star.geography_dimension, star.GEOGRAPHY_DIMENSION_SQL),
+    (star.customer_dimension_type1, star.CUSTOMER_DIMENSION_TYPE1_SQL),
+    (star.product_dimension, star.PRODUCT_DIMENSION_SQL),
+    (star.supplier_dimension_commission, star.SUPPLIER_DIMENSION_COMMISSION_SQL),
+    (star.calendar_dimension_job, star.CALENDAR_DIMENSION_SQL),
+    (mirror.segment_revenue_by_region, mirror.SEGMENT_REVENUE_BY_REGION_SQL),
+    (mirror.reconcile_mirror_type1, mirror.RECONCILE_MIRROR_TYPE1_SQL),
+    (mirror.reconcile_mirror_type2, mirror.RECONCILE_MIRROR_TYPE2_SQL),
+    (mirror.reconcile_revenue_models, mirror.RECONCILE_REVENUE_MODELS_SQL),
+    (scd2.build_scd2_customer_star, scd2.BUILD_SCD2_CUSTOMER_STAR_SQL),
+    (scd2.scd2_integrity_check, scd2.SCD2_INTEGRITY_CHECK_SQL),
+    (scd2.customer_scd2_merge_batches, scd2.BUILD_SCD2_CUSTOMER_STAR_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, medium, query, sql):
+    assert_same(query(spark, medium), sql, medium)
