@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_of_key, year_of_key
 from ..operators.checks import beside
 from ..session import job_folder
-from .star import StarModel, star_model
+from .star import STAR_TABLES_SQL, StarModel, star_model
 
 GROUP = ["year", "month", "region", "segment"]
 AGGREGATE_COLUMNS = GROUP + ["net_revenue", "final_revenue", "quantity", "line_count", "customer_count"]
@@ -142,7 +142,7 @@ class DashboardAggregate:
         new_members = totals.select(*GROUP, "customer_key").distinct()
         old_members = self._members(gen)
         members = new_members if old_members is None else old_members.unionByName(new_members).distinct()
-        members.write.parquet(self._gen_path(gen + 1, "members"))
+        members.write.mode("overwrite").parquet(self._gen_path(gen + 1, "members"))
         members = self.spark.read.parquet(self._gen_path(gen + 1, "members"))
         touched = batch_sums.select(*GROUP)
         recount = (members.join(touched, GROUP, "left_semi")
@@ -160,7 +160,7 @@ class DashboardAggregate:
                   .withColumn("customer_count",
                               F.coalesce(F.col("__recount"), F.col("customer_count")).cast("bigint"))
                   .select(*AGGREGATE_COLUMNS))
-        result.write.parquet(self._gen_path(gen + 1, "aggregate"))
+        result.write.mode("overwrite").parquet(self._gen_path(gen + 1, "aggregate"))
         self.spark.createDataFrame([(batch_id, gen + 1)], "batch_id long, generation int") \
             .write.mode("append").parquet(os.path.join(self.folder, "batches"))
         return True
@@ -286,3 +286,75 @@ def dashboard_check(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     a = stored.exceptAll(fresh).agg(F.count(F.lit(1)).alias("only_stored"))
     b = fresh.exceptAll(stored).agg(F.count(F.lit(1)).alias("only_fresh"))
     return beside(a, b)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+_GROUPED_LINES_SQL = """
+, grouped AS (
+    SELECT CAST(f.date_key // 10000 AS INTEGER) AS year, CAST((f.date_key // 100) % 100 AS INTEGER) AS month,
+           g.region, c.segment, g.nation, f.*
+    FROM fact_sales f JOIN dim_customer c ON c.customer_key = f.customer_key
+    JOIN dim_geography g ON g.geography_key = f.geography_key
+)
+"""
+
+
+def _dashboard_sql(select: str) -> str:
+    return STAR_TABLES_SQL + _GROUPED_LINES_SQL + select
+
+
+DASHBOARD_AGGREGATE_SQL = _dashboard_sql("""
+SELECT year, month, region, segment, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue,
+       CAST(sum(final_revenue) AS DECIMAL(38,4)) AS final_revenue, CAST(sum(quantity) AS DECIMAL(38,2)) AS quantity,
+       count(*) AS line_count, count(DISTINCT customer_key) AS customer_count
+FROM grouped GROUP BY 1, 2, 3, 4
+""")
+
+EXECUTIVE_DASHBOARD_SQL = _dashboard_sql("""
+SELECT year, month, region, segment, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS revenue
+FROM grouped GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
+""")
+
+REVENUE_TOP_N_SQL = _dashboard_sql("""
+SELECT region, CAST(rank AS INTEGER) AS rank, customer_key, net_revenue FROM (
+    SELECT region, customer_key, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue,
+           row_number() OVER (PARTITION BY region ORDER BY sum(net_revenue) DESC, customer_key) AS rank
+    FROM grouped GROUP BY region, customer_key)
+WHERE rank <= 10
+""")
+
+REVENUE_DRILL_DOWN_SQL = _dashboard_sql("""
+SELECT CASE WHEN grouping(region, nation) = 0 THEN 'nation' WHEN grouping(region, nation) = 1 THEN 'region'
+            ELSE 'total' END AS level,
+       region, nation, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue, count(*) AS line_count
+FROM grouped GROUP BY ROLLUP (region, nation)
+""")
+
+REVENUE_YEAR_OVER_YEAR_SQL = _dashboard_sql("""
+, yearly AS (SELECT region, year, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue FROM grouped GROUP BY 1, 2)
+SELECT y.region, y.year, y.net_revenue, p.net_revenue AS previous_net,
+       CAST(y.net_revenue - p.net_revenue AS DECIMAL(38,4)) AS change,
+       CAST(CASE WHEN p.net_revenue <> 0 THEN round((y.net_revenue - p.net_revenue) * 100 / p.net_revenue, 2) END
+            AS DECIMAL(38,2)) AS change_pct
+FROM yearly y LEFT JOIN yearly p ON p.region = y.region AND p.year = y.year - 1
+""")
+
+SCAN_VOLUME_COMPARISON_SQL = _dashboard_sql("""
+, aggregate_rows AS (SELECT DISTINCT year, month, region, segment FROM grouped),
+counts AS (
+    SELECT 'mirror' AS access_path, 'order_lines' AS table_name, (SELECT count(*) FROM order_lines) AS rows_read
+    UNION ALL SELECT 'mirror', 'purchase_orders', (SELECT count(*) FROM purchase_orders)
+    UNION ALL SELECT 'mirror', 'shoppers', (SELECT count(*) FROM shoppers)
+    UNION ALL SELECT 'mirror', 'nation', (SELECT count(*) FROM nation)
+    UNION ALL SELECT 'mirror', 'region', (SELECT count(*) FROM region)
+    UNION ALL SELECT 'star', 'fact_sales', (SELECT count(*) FROM fact_sales)
+    UNION ALL SELECT 'star', 'dim_customer', (SELECT count(*) FROM dim_customer)
+    UNION ALL SELECT 'star', 'dim_geography', (SELECT count(*) FROM dim_geography)
+    UNION ALL SELECT 'star', 'dim_date', 2557
+    UNION ALL SELECT 'view_1997', 'fact_sales', (SELECT count(*) FROM fact_sales WHERE date_key // 10000 = 1997)
+    UNION ALL SELECT 'aggregate_1997', 'dashboard_aggregate', (SELECT count(*) FROM aggregate_rows WHERE year = 1997)
+)
+SELECT access_path, table_name, rows_read FROM counts
+UNION ALL SELECT access_path, 'total', CAST(sum(rows_read) AS BIGINT) FROM counts GROUP BY access_path
+""")

@@ -255,3 +255,78 @@ def compact_selected(spark: SparkSession, table: PartitionedTable, deletes: Part
     return (plan.join(visible, plan[YEAR].eqNullSafe(visible[YEAR]), "left").drop(visible[YEAR])
             .select(YEAR, "files_before", "compacted",
                     F.coalesce(F.col("visible_rows"), F.lit(0)).cast("bigint").alias("visible_rows")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+_BATCH_SQL = """
+batch AS (
+    SELECT ws_order_number, ws_item_sk, ws_quantity, ws_sales_price, CAST(16 AS INTEGER) AS ws_warehouse_sk,
+           ws_sales_time, 'U' AS operation
+    FROM web_sales WHERE year(ws_sales_time) = 2000 AND ws_warehouse_sk = 10
+    UNION ALL
+    SELECT *, 'I' FROM web_sales WHERE year(ws_sales_time) = 2001
+    UNION ALL
+    SELECT *, 'D' FROM web_sales WHERE year(ws_sales_time) = 1999 AND ws_warehouse_sk = 9
+)
+"""
+
+WEB_SALES_CHANGE_BATCH_SQL = "WITH " + _BATCH_SQL + "SELECT * FROM batch"
+
+_MERGED_SQL = "WITH " + _BATCH_SQL + """
+, base AS (SELECT * FROM web_sales WHERE year(ws_sales_time) < 2001)
+, merged AS (
+    SELECT b.* FROM base b WHERE NOT EXISTS (
+        SELECT 1 FROM batch c WHERE c.ws_order_number = b.ws_order_number AND c.ws_item_sk = b.ws_item_sk)
+    UNION ALL
+    SELECT b.ws_order_number, b.ws_item_sk,
+           CASE WHEN c.operation = 'U' THEN c.ws_quantity ELSE b.ws_quantity END,
+           CASE WHEN c.operation = 'U' THEN c.ws_sales_price ELSE b.ws_sales_price END,
+           CASE WHEN c.operation = 'U' THEN c.ws_warehouse_sk ELSE b.ws_warehouse_sk END,
+           CASE WHEN c.operation = 'U' THEN c.ws_sales_time ELSE b.ws_sales_time END
+    FROM base b JOIN batch c ON c.ws_order_number = b.ws_order_number AND c.ws_item_sk = b.ws_item_sk
+    WHERE c.operation <> 'D'
+    UNION ALL
+    SELECT c.ws_order_number, c.ws_item_sk, c.ws_quantity, c.ws_sales_price, c.ws_warehouse_sk, c.ws_sales_time
+    FROM batch c WHERE NOT EXISTS (
+        SELECT 1 FROM base b WHERE c.ws_order_number = b.ws_order_number AND c.ws_item_sk = b.ws_item_sk)
+)
+"""
+
+WEB_SALES_MERGE_SQL = _MERGED_SQL + "SELECT * FROM merged"
+
+MERGE_RESULT_CHECK_SQL = _MERGED_SQL + """
+SELECT CAST(year(ws_sales_time) AS INTEGER) AS sale_year, ws_warehouse_sk, count(*) AS rows FROM merged GROUP BY 1, 2
+"""
+
+WEB_SALES_CDC_UPSERT_SQL = """
+WITH feed AS (
+    SELECT DISTINCT * FROM web_sales_changes WHERE ws_order_number IS NOT NULL AND ws_item_sk IS NOT NULL
+), latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ws_order_number, ws_item_sk ORDER BY change_seq DESC)
+                   AS pick FROM feed) WHERE pick = 1
+)
+SELECT s.* FROM web_sales s WHERE NOT EXISTS (
+    SELECT 1 FROM latest l WHERE l.ws_order_number = s.ws_order_number AND l.ws_item_sk = s.ws_item_sk)
+UNION ALL
+SELECT ws_order_number, ws_item_sk, ws_quantity, ws_sales_price, ws_warehouse_sk, ws_sales_time
+FROM latest WHERE operation IN ('I', 'U')
+"""
+
+WEB_SALES_MERGE_ON_READ_SQL = WEB_SALES_CDC_UPSERT_SQL
+
+ORDERS_BY_WAREHOUSE_VIEW_SQL = """
+SELECT ws_warehouse_sk, count(DISTINCT ws_order_number) AS num_orders
+FROM web_sales WHERE ws_warehouse_sk IN (5, 6, 10, 11) GROUP BY 1
+"""
+
+WEB_SALES_TIME_RANGE_SCAN_SQL = """
+SELECT * FROM web_sales
+WHERE ws_sales_time >= TIMESTAMP '2000-03-01 00:00:00' AND ws_sales_time < TIMESTAMP '2000-04-01 00:00:00'
+"""
+
+WEB_SALES_REPARTITION_BY_MONTH_SQL = """
+SELECT CAST(year(ws_sales_time) AS INTEGER) AS sale_year, CAST(month(ws_sales_time) AS INTEGER) AS sale_month,
+       count(*) AS rows
+FROM web_sales GROUP BY 1, 2
+"""

@@ -119,3 +119,106 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 def order_lines_statistics(spark: SparkSession, source: str) -> DataFrame:
     """Row and per-column statistics of the order lines."""
     return column_statistics(read_raw(spark, source, "order_lines"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+_PARSED_LINES_SQL = """
+WITH split AS (
+    SELECT file_name, line_no, line, string_split(regexp_replace(line, '\\|$', ''), '|') AS parts FROM landing_lines
+), fields AS (
+    SELECT *, len(parts) AS n,
+           trim(parts[1], ' ') AS f1, trim(parts[2], ' ') AS f2, trim(parts[3], ' ') AS f3,
+           trim(parts[4], ' ') AS f4, trim(parts[5], ' ') AS f5, trim(parts[6], ' ') AS f6,
+           trim(parts[7], ' ') AS f7, trim(parts[8], ' ') AS f8, trim(parts[9], ' ') AS f9
+    FROM split
+), typed AS (
+    SELECT *,
+           CASE WHEN regexp_matches(f1, '^[+-]?[0-9]+$') THEN TRY_CAST(f1 AS BIGINT) END AS o_orderkey,
+           CASE WHEN regexp_matches(f2, '^[+-]?[0-9]+$') THEN TRY_CAST(f2 AS BIGINT) END AS o_custkey,
+           CASE WHEN regexp_matches(f4, '^[+-]?[0-9]{1,13}(\\.[0-9]{1,2})?$') THEN TRY_CAST(f4 AS DECIMAL(15,2))
+                END AS o_totalprice,
+           CASE WHEN regexp_matches(f5, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(f5 AS DATE) END AS o_orderdate,
+           CASE WHEN regexp_matches(f8, '^[+-]?[0-9]+$') THEN TRY_CAST(f8 AS INTEGER) END AS o_shippriority
+    FROM fields
+), judged AS (
+    SELECT *,
+           CASE WHEN trim(line, ' ') = '' THEN NULL WHEN n <> 9 THEN NULL
+                WHEN f1 = '' OR o_orderkey IS NULL THEN 'o_orderkey'
+                WHEN f2 = '' OR o_custkey IS NULL THEN 'o_custkey'
+                WHEN f4 = '' OR o_totalprice IS NULL THEN 'o_totalprice'
+                WHEN f5 = '' OR o_orderdate IS NULL THEN 'o_orderdate'
+                WHEN f8 = '' OR o_shippriority IS NULL THEN 'o_shippriority' END AS column_name,
+           CASE WHEN trim(line, ' ') = '' THEN 'empty_line' WHEN n <> 9 THEN 'field_count'
+                WHEN f1 = '' THEN 'empty_value' WHEN o_orderkey IS NULL THEN 'not_a_number'
+                WHEN f2 = '' THEN 'empty_value' WHEN o_custkey IS NULL THEN 'not_a_number'
+                WHEN f4 = '' THEN 'empty_value' WHEN o_totalprice IS NULL THEN 'not_a_number'
+                WHEN f5 = '' THEN 'empty_value' WHEN o_orderdate IS NULL THEN 'not_a_date'
+                WHEN f8 = '' THEN 'empty_value' WHEN o_shippriority IS NULL THEN 'not_a_number' END AS reason
+    FROM typed
+)
+"""
+
+LOAD_DELIMITED_ORDERS_SQL = _PARSED_LINES_SQL + """
+SELECT o_orderkey, o_custkey, f3 AS o_orderstatus, o_totalprice, o_orderdate, f6 AS o_orderpriority,
+       f7 AS o_clerk, o_shippriority, f9 AS o_comment, file_name, line_no
+FROM judged WHERE reason IS NULL
+"""
+
+ORDER_LOAD_REJECTS_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, line_no, column_name, reason, line FROM judged WHERE reason IS NOT NULL
+"""
+
+EXPORT_ORDERS_DELIMITED_SQL = """
+SELECT o_orderkey,
+       concat_ws('|', coalesce(CAST(o_orderkey AS VARCHAR), ''), coalesce(CAST(o_custkey AS VARCHAR), ''),
+                 coalesce(o_orderstatus, ''), coalesce(CAST(o_totalprice AS VARCHAR), ''),
+                 coalesce(strftime(o_orderdate, '%Y-%m-%d'), ''), coalesce(o_orderpriority, ''),
+                 coalesce(o_clerk, ''), coalesce(CAST(o_shippriority AS VARCHAR), ''), coalesce(o_comment, ''))
+       || '|' AS line
+FROM purchase_orders
+"""
+
+REGISTER_EXTERNAL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({len(RAW_SCHEMAS[name].fields)} AS INTEGER) "
+    f"AS column_count FROM {name}" for name in RAW_TABLES)
+
+LOAD_ROW_COUNT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(NULL AS BIGINT) AS expected_rows, count(*) AS actual_rows, "
+    f"'NO_EXPECTATION' AS status FROM {name}" for name in LOADED_TABLES)
+
+
+def _constraint_sql() -> str:
+    parts = []
+    for table, key in TABLE_KEYS.items():
+        for f in RAW_SCHEMAS[table].fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, 'not_null' AS rule, "
+                         f"CAST(NULL AS INTEGER) AS limit_value, count(*) FILTER (WHERE {f.name} IS NULL) "
+                         f"AS violations FROM {table}")
+        full = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        parts.append(f"SELECT '{table}', '{','.join(key)}', 'primary_key', CAST(NULL AS INTEGER), "
+                     f"count(*) - count(DISTINCT ({', '.join(key)})) FROM {table} WHERE {full}")
+        for column, limit in MAX_LENGTHS[table].items():
+            parts.append(f"SELECT '{table}', '{column}', 'max_length', CAST({limit} AS INTEGER), "
+                         f"count(*) FILTER (WHERE octet_length(encode({column})) > {limit}) FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = _constraint_sql()
+
+
+def _statistics_sql() -> str:
+    parts = []
+    for f in RAW_SCHEMAS["order_lines"].fields:
+        c = f.name
+        is_text = f.dataType.simpleString() == "string"
+        is_date = f.dataType.simpleString() == "date"
+        text = (lambda e: f"strftime({e}, '%Y-%m-%d')") if is_date else (lambda e: f"CAST({e} AS VARCHAR)")
+        length = f"CAST(max(length({c})) AS INTEGER)" if is_text else "CAST(NULL AS INTEGER)"
+        parts.append(f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) "
+                     f"AS null_count, count(DISTINCT {c}) AS distinct_count, {text(f'min({c})')} AS min_value, "
+                     f"{text(f'max({c})')} AS max_value, {length} AS max_length FROM order_lines")
+    return "\nUNION ALL\n".join(parts)
+
+
+ORDER_LINES_STATISTICS_SQL = _statistics_sql()

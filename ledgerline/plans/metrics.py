@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_of_key, year_of_key
 from ..operators.joins import broadcast_if_small
 from ..session import job_folder
-from .star import StarModel, star_model, supplier_dimension_commission
+from .star import STAR_TABLES_SQL, StarModel, star_model, supplier_dimension_commission
 
 LINE_COLUMNS = ["order_id", "line_number", "date_key", "customer_key", "product_key", "supplier_key",
                 "geography_key", "quantity"]
@@ -112,3 +112,54 @@ def monthly_revenue_aggregate(spark: SparkSession, source: str) -> DataFrame:
           F.sum("line_count").cast("bigint").alias("line_count"))
      .write.parquet(out))
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+_VERSIONED_LINES_SQL = """
+, lines_v AS (
+    SELECT f.*, CAST(f.net_revenue AS DECIMAL(38,8)) AS v1,
+           CAST(f.net_revenue * (1 - s.commission) AS DECIMAL(38,8)) AS v2
+    FROM fact_sales f JOIN dim_supplier s ON s.supplier_key = f.supplier_key
+)
+"""
+
+
+def _metric_sql(select: str) -> str:
+    return STAR_TABLES_SQL + _VERSIONED_LINES_SQL + select
+
+
+_LINE_COLUMNS_SQL = ("order_id, line_number, date_key, customer_key, product_key, supplier_key, geography_key, "
+                     "quantity")
+
+COMMISSION_METRIC_ROLLOUT_SQL = _metric_sql(f"""
+SELECT 'v1' AS formula_version, {_LINE_COLUMNS_SQL}, v1 AS net_revenue FROM lines_v
+UNION ALL
+SELECT 'v2' AS formula_version, {_LINE_COLUMNS_SQL}, v2 AS net_revenue FROM lines_v
+""")
+
+COMMISSION_DISTRIBUTION_SQL = _metric_sql("SELECT commission, count(*) AS suppliers FROM dim_supplier GROUP BY 1")
+
+METRIC_TOTALS_SQL = _metric_sql("""
+SELECT 'v1' AS series, CAST(round(coalesce(sum(v1), 0), 2) AS DECIMAL(38,2)) AS value FROM lines_v
+UNION ALL SELECT 'v2', CAST(round(coalesce(sum(v2), 0), 2) AS DECIMAL(38,2)) FROM lines_v
+UNION ALL SELECT 'v2_minus_v1', CAST(round(coalesce(sum(v2) - sum(v1), 0), 2) AS DECIMAL(38,2)) FROM lines_v
+""")
+
+METRIC_IMPACT_BY_YEAR_SQL = _metric_sql("""
+SELECT CAST(date_key // 10000 AS INTEGER) AS year,
+       CAST(round(sum(v1), 2) AS DECIMAL(38,2)) AS revenue_v1,
+       CAST(round(sum(v2), 2) AS DECIMAL(38,2)) AS revenue_v2,
+       CAST(round(sum(v1) - sum(v2), 2) AS DECIMAL(38,2)) AS difference,
+       CAST(CASE WHEN sum(v1) <> 0 THEN round((sum(v1) - sum(v2)) * 100 / sum(v1), 2) END AS DECIMAL(38,2))
+           AS difference_pct
+FROM lines_v GROUP BY 1
+""")
+
+MONTHLY_REVENUE_AGGREGATE_SQL = _metric_sql("""
+SELECT CAST(l.date_key // 10000 AS INTEGER) AS year, CAST((l.date_key // 100) % 100 AS INTEGER) AS month,
+       g.region, c.segment, CAST(sum(l.v2) AS DECIMAL(38,8)) AS revenue_v2, count(*) AS line_count
+FROM lines_v l JOIN dim_customer c ON c.customer_key = l.customer_key
+JOIN dim_geography g ON g.geography_key = l.geography_key
+GROUP BY 1, 2, 3, 4
+""")

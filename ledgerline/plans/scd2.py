@@ -176,14 +176,14 @@ class Scd2BatchMerge:
             "c_custkey", "mktsegment_new", "valid_from", "loaded_at")
         previous_log = self.change_log(gen)
         log = cleaned if previous_log is None else previous_log.unionByName(cleaned).distinct()
-        log.write.parquet(self._path(f"log-{gen + 1:06d}"))
+        log.write.mode("overwrite").parquet(self._path(f"log-{gen + 1:06d}"))
         log = self.change_log(gen + 1)
         touched = cleaned.select("c_custkey").distinct()
         current = self.dimension(gen)
         kept = current.join(touched.withColumnRenamed("c_custkey", "customer_id"), "customer_id", "left_anti")
         rebuilt = _dimension_rows(self.shoppers.join(touched, "c_custkey", "left_semi"),
                                   log.join(touched, "c_custkey", "left_semi"))
-        kept.unionByName(rebuilt).write.parquet(self._path(f"dim-{gen + 1:06d}"))
+        kept.unionByName(rebuilt).write.mode("overwrite").parquet(self._path(f"dim-{gen + 1:06d}"))
         # The progress row is written last: a run stopped before it re-applies the batch.
         self.spark.createDataFrame([(batch_id, gen + 1)], "batch_id int, generation int") \
             .write.mode("append").parquet(self._path("progress"))

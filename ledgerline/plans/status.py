@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import END_OF_TIME, date_from_key, date_key, month_series
 from ..operators.keys import surrogate_keys
 from ..session import job_folder
-from .star import StarModel, star_model
+from .star import STAR_TABLES_SQL, StarModel, star_model
 
 FIRST_MONTH = dt.date(1993, 1, 1)
 LAST_MONTH = dt.date(1998, 12, 1)
@@ -298,3 +298,87 @@ def active_buyers_by_ship_month(spark: SparkSession, source: str, segment: str =
                          & (intervals.valid_from <= lines.ship_date) & (lines.ship_date <= intervals.valid_to))
     return (matched.groupBy(F.trunc("ship_date", "month").alias("month_start"))
             .agg(F.count_distinct("customer_key").alias("active_customers")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+# Monthly activity, snapshot and status intervals, as further CTEs after the star's.
+STATUS_TABLES_SQL = """
+, months AS (
+    SELECT CAST(unnest(generate_series(DATE '1993-01-01', DATE '1998-12-01', INTERVAL 1 MONTH)) AS DATE) AS month_start
+), purchases AS (
+    SELECT customer_key, make_date(date_key // 10000, (date_key // 100) % 100, 1) AS purchase_month,
+           count(DISTINCT order_id) AS orders, sum(net_revenue) AS revenue
+    FROM fact_sales GROUP BY 1, 2
+), activity AS (
+    SELECT c.customer_key AS customer_id, m.month_start, c.balance,
+           coalesce(sum(p.orders), 0) AS orders_12m, coalesce(sum(p.revenue), 0) AS revenue_12m
+    FROM dim_customer c CROSS JOIN months m
+    LEFT JOIN purchases p ON p.customer_key = c.customer_key
+     AND p.purchase_month >= m.month_start - INTERVAL 12 MONTH AND p.purchase_month < m.month_start
+    GROUP BY c.customer_key, m.month_start, c.balance
+), flags AS (
+    SELECT customer_id, month_start, orders_12m > 0 AND balance > -5000.00 AS is_active, orders_12m, revenue_12m
+    FROM activity
+), snapshot AS (
+    SELECT CAST(year(month_start) * 10000 + month(month_start) * 100 + 1 AS INTEGER) AS date_key,
+           customer_id AS customer_key, is_active, CAST(orders_12m AS INTEGER) AS orders_12m,
+           CAST(round(revenue_12m, 2) AS DECIMAL(18,2)) AS revenue_12m
+    FROM flags WHERE customer_id IN (SELECT customer_key FROM fact_sales)
+), run_starts AS (
+    SELECT customer_id, is_active, month_start AS valid_from
+    FROM (SELECT *, lag(is_active) OVER (PARTITION BY customer_id ORDER BY month_start) AS previous FROM flags)
+    WHERE previous IS NULL OR previous <> is_active
+), runs AS (
+    SELECT customer_id, is_active, valid_from,
+           coalesce(CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS valid_to,
+           lead(valid_from) OVER w IS NULL AS is_current
+    FROM run_starts WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+), intervals AS (
+    SELECT row_number() OVER (ORDER BY r.customer_id, r.valid_from) AS status_key, r.customer_id, c.name,
+           c.segment, c.balance, c.nation_key, r.is_active, r.valid_from, r.valid_to, r.is_current
+    FROM runs r JOIN dim_customer c ON c.customer_key = r.customer_id
+)
+"""
+
+
+def _status_sql(select: str) -> str:
+    return STAR_TABLES_SQL + STATUS_TABLES_SQL + select
+
+
+MONTHLY_CUSTOMER_ACTIVITY_SQL = _status_sql("SELECT customer_id, month_start, is_active FROM flags")
+
+CUSTOMER_STATUS_SNAPSHOT_BACKFILL_SQL = _status_sql("SELECT * FROM snapshot")
+
+CUSTOMER_STATUS_INTERVALS_SQL = _status_sql("SELECT * FROM intervals")
+
+ACTIVE_CUSTOMERS_ON_DATE_SQL = _status_sql("""
+SELECT DATE '1996-06-01' AS as_of, count(DISTINCT customer_id) AS active_customers
+FROM intervals WHERE is_active AND valid_from <= DATE '1996-06-01' AND DATE '1996-06-01' <= valid_to
+""")
+
+ACTIVE_CUSTOMERS_IN_MONTH_SQL = _status_sql("""
+SELECT DATE '1996-06-01' AS month_start, count(*) FILTER (WHERE is_active) AS active_customers
+FROM snapshot WHERE date_key = 19960601
+""")
+
+ACTIVE_CUSTOMER_TREND_SQL = _status_sql("""
+SELECT strftime(m.month_start, '%Y-%m') AS year_month, count(s.customer_key) AS active_customers
+FROM (SELECT CAST(unnest(generate_series(DATE '1996-01-01', DATE '1998-12-01', INTERVAL 1 MONTH)) AS DATE)
+      AS month_start) m
+LEFT JOIN snapshot s ON s.date_key = year(m.month_start) * 10000 + month(m.month_start) * 100 + 1 AND s.is_active
+GROUP BY 1
+""")
+
+LONG_ACTIVE_CUSTOMERS_SQL = _status_sql("""
+SELECT count(*) AS customers FROM (
+    SELECT customer_key FROM snapshot WHERE is_active GROUP BY customer_key HAVING count(*) >= 24)
+""")
+
+ACTIVE_BUYERS_BY_SHIP_MONTH_SQL = _status_sql("""
+SELECT CAST(date_trunc('month', f.ship_date) AS DATE) AS month_start, count(DISTINCT f.customer_key) AS active_customers
+FROM fact_sales f JOIN intervals i ON i.customer_id = f.customer_key
+ AND i.valid_from <= f.ship_date AND f.ship_date <= i.valid_to
+WHERE f.ship_date BETWEEN DATE '1997-01-01' AND DATE '1997-12-31' AND i.is_active AND i.segment = 'AUTOMOBILE'
+GROUP BY 1
+""")
