@@ -28,3 +28,12 @@ def customer_column_add(spark: SparkSession, source: str) -> DataFrame:
     table = _customers_table(spark, source)
     table.add_column("c_loyalty_tier", "string")
     return table.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+CUSTOMER_COLUMN_RENAME_SQL = """
+SELECT c_customer_sk, c_customer_id, c_first_name, c_last_name, c_email_address AS c_email FROM web_customers
+"""
+
+CUSTOMER_COLUMN_ADD_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS c_loyalty_tier FROM web_customers"
