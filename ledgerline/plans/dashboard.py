@@ -269,8 +269,7 @@ def scan_volume_comparison(spark: SparkSession, source: str, year: int = 1997) -
     parts += [counted("star", "fact_sales", model.fact)]
     parts += [counted("star", name, model.table(table)) for name, table in
               (("dim_customer", "dim_customer"), ("dim_geography", "dim_geography"), ("dim_date", "dim_date"))]
-    lo, hi = year * 10000 + 101, year * 10000 + 1231
-    parts.append(counted(f"view_{year}", "fact_sales", model.fact.where(F.col("date_key").between(lo, hi))))
+    parts.append(counted(f"view_{year}", "fact_sales", model.fact_in_years(year)))
     parts.append(counted(f"aggregate_{year}", "dashboard_aggregate",
                          stored_dashboard(spark, source).where(F.col("year") == year)))
     rows = parts[0]

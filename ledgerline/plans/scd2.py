@@ -72,6 +72,9 @@ class Scd2Model:
     def fact(self) -> DataFrame:
         return read_fact(self.spark, os.path.join(self.folder, "fact_sales_scd2"))
 
+    def fact_in_years(self, first: int, last: int | None = None) -> DataFrame:
+        return read_fact(self.spark, os.path.join(self.folder, "fact_sales_scd2"), first, last)
+
     @property
     def checks(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, "checks"))

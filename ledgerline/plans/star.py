@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, date_series, weekday_sunday_zero, year_of_key
+from ..operators.checks import beside
 from ..operators.joins import broadcast_if_small
 from ..operators.scd import clean_changes, latest_values, scd1_overwrite
 from ..session import job_folder
@@ -167,9 +168,19 @@ def write_fact(fact: DataFrame, path: str) -> None:
      .write.mode("error").partitionBy("order_year").parquet(path))
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact without its folder column; year filters still prune folders."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+def read_fact(spark: SparkSession, path: str, first_year: int | None = None,
+              last_year: int | None = None) -> DataFrame:
+    """The stored fact without its folder column.
+
+    With a year range, only those order-year folders are listed and read
+    (partition pruning), and the date key filter is pushed into the scan.
+    """
+    df = spark.read.parquet(path)
+    if first_year is not None:
+        last_year = first_year if last_year is None else last_year
+        df = df.where(F.col("order_year").between(first_year, last_year)
+                      & F.col("date_key").between(first_year * 10000 + 101, last_year * 10000 + 1231))
+    return df.select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- the model
@@ -194,6 +205,10 @@ class StarModel:
     def fact(self) -> DataFrame:
         return self.table("fact_sales")
 
+    def fact_in_years(self, first: int, last: int | None = None) -> DataFrame:
+        """Fact lines of the order years ``first`` to ``last``, reading only their folders."""
+        return read_fact(self.spark, self.path("fact_sales"), first, last)
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source, name)
 
@@ -253,9 +268,22 @@ def fact_grain_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def calendar_dimension_job(spark: SparkSession, source: str) -> DataFrame:
+    """The stored calendar dimension of the star built from ``source``."""
     return star_model(spark, source).table("dim_date")
 
 
+def calendar_check(spark: SparkSession, source: str) -> DataFrame:
+    """Day count, first and last date of the stored calendar, and the order dates it misses."""
+    model = star_model(spark, source)
+    days = model.table("dim_date").agg(F.count(F.lit(1)).alias("days"), F.min("full_date").alias("first_day"),
+                                       F.max("full_date").alias("last_day"))
+    outside = (model.raw("purchase_orders").select("o_orderdate")
+               .join(model.table("dim_date").select(F.col("full_date").alias("o_orderdate")), "o_orderdate",
+                     "left_anti")
+               .agg(F.count(F.lit(1)).alias("orders_outside_calendar")))
+    return beside(days, outside)
+
+
 def geography_dimension(spark: SparkSession, source: str) -> DataFrame:
     """Write and return the geography dimension (one row per nation)."""
     out = job_folder(spark, "dim_geography")
@@ -362,6 +390,13 @@ SELECT p_partkey AS product_key, p_partkey AS part_id, p_name AS name, p_mfgr AS
 FROM products
 """
 
+CALENDAR_CHECK_SQL = """
+SELECT 2557 AS days, DATE '1992-01-01' AS first_day, DATE '1998-12-31' AS last_day,
+       (SELECT count(*) FROM purchase_orders
+        WHERE o_orderdate NOT BETWEEN DATE '1992-01-01' AND DATE '1998-12-31' OR o_orderdate IS NULL)
+           AS orders_outside_calendar
+"""
+
 CALENDAR_DIMENSION_SQL = """
 SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
        CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter, CAST(month(d) AS SMALLINT) AS month,

@@ -189,9 +189,7 @@ class StatusSnapshot:
 
     def year_rows(self, year: int) -> DataFrame:
         years_back = -(-self.lookback // 12)
-        lo = (year - years_back) * 10000 + 101
-        hi = year * 10000 + 1231
-        purchases = self.model.fact.where(F.col("date_key").between(lo, hi))
+        purchases = self.model.fact_in_years(year - years_back, year)
         flags = activity_flags(self.buyers(), purchases, dt.date(year, 1, 1), dt.date(year, 12, 1),
                                self.lookback, self.floor)
         return flags.select(date_key(F.col("month_start")).alias("date_key"), "customer_key", "is_active",
