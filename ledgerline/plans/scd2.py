@@ -124,16 +124,18 @@ def scd2_integrity_check(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- batch merge
 
 class Scd2BatchMerge:
-    """Applies segment change batches one at a time to a stored type 2 dimension.
-
-    State lives in ``folder``: each applied batch writes a new generation of
-    the dimension and of the log of accepted change rows, plus a progress
-    row naming the batch.  Applying a batch re-derives the versions of the
-    customers it touches from their whole change log, so a late change is
-    placed by its date and later versions are renumbered; untouched
-    customers are carried over unchanged.  A batch whose id is already in
-    the progress table is skipped, and re-applying its rows would change
-    nothing because the log keeps each change row once.
+    """Applies segment change batches one at a time to a type 2 dimension.
+
+    State lives in ``folder`` and grows with the batches, not with the
+    dimension: each applied batch (generation ``g``) appends its accepted
+    change rows to the change log and writes the re-derived versions of the
+    customers it touches as ``delta/generation=g``.  The dimension is read
+    as, per customer, the rows of the latest generation that touched it, and
+    version 1 from the shoppers for customers never touched.  Re-deriving a
+    touched customer from its whole change log places a late change by its
+    date and renumbers later versions.  A progress table records applied
+    batch ids; a batch already recorded is skipped, and a batch interrupted
+    before its progress row is re-applied into the same generation folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shoppers: DataFrame):
@@ -144,53 +146,62 @@ class Scd2BatchMerge:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.folder, *parts)
 
-    def applied_batches(self) -> DataFrame:
+    def progress(self) -> list[tuple[int, int]]:
+        """Applied (batch_id, generation) pairs; a tiny table read once per run."""
         try:
-            return self.spark.read.parquet(self._path("progress"))
+            rows = self.spark.read.parquet(self._path("progress")).collect()
         except Exception:
-            return self.spark.createDataFrame([], "batch_id int, generation int")
-
-    def last_generation(self) -> int:
-        row = self.applied_batches().agg(F.max("generation")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def dimension(self, generation: int | None = None) -> DataFrame:
-        gen = self.last_generation() if generation is None else generation
-        if gen == 0:
-            empty = self.spark.createDataFrame([], self.shoppers.select("c_custkey").schema)
-            cleaned = empty.select("c_custkey", F.lit(None).cast("string").alias("mktsegment_new"),
-                                   F.lit(None).cast("date").alias("valid_from"),
-                                   F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
-            return _dimension_rows(self.shoppers, cleaned)
-        return self.spark.read.parquet(self._path(f"dim-{gen:06d}"))
-
-    def change_log(self, generation: int) -> DataFrame | None:
-        if generation == 0:
-            return None
-        return self.spark.read.parquet(self._path(f"log-{generation:06d}"))
+            return []
+        return sorted((int(r["batch_id"]), int(r["generation"])) for r in rows)
+
+    def dimension(self) -> DataFrame:
+        try:
+            deltas = self.spark.read.parquet(self._path("delta"))
+        except Exception:
+            return _dimension_rows(self.shoppers, self._no_changes())
+        latest = deltas.groupBy("customer_id").agg(F.max("generation").alias("generation"))
+        current = deltas.join(latest, ["customer_id", "generation"], "left_semi").drop("generation")
+        untouched = self.shoppers.join(latest.select(F.col("customer_id").alias("c_custkey")), "c_custkey",
+                                       "left_anti")
+        return _dimension_rows(untouched, self._no_changes()).unionByName(current.select(*SCD2_COLUMNS))
+
+    def _no_changes(self) -> DataFrame:
+        return self.shoppers.limit(0).select(
+            "c_custkey", F.lit(None).cast("string").alias("mktsegment_new"),
+            F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Apply one batch; returns False when the batch was applied before."""
-        done = self.applied_batches().where(F.col("batch_id") == batch_id).limit(1).count()
-        if done:
+        done = self.progress()
+        if any(b == batch_id for b, _ in done):
             return False
-        gen = self.last_generation()
+        self._apply(batch, batch_id, max((g for _, g in done), default=0) + 1)
+        return True
+
+    def run(self, changes: DataFrame, batch_ids: list[int]) -> DataFrame:
+        """Apply the given batches of ``changes`` in order, skipping those already applied."""
+        done = self.progress()
+        applied = {b for b, _ in done}
+        generation = max((g for _, g in done), default=0)
+        for batch_id in batch_ids:
+            if batch_id not in applied:
+                generation += 1
+                self._apply(changes.where(F.col("batch_id") == batch_id), batch_id, generation)
+        return self.dimension()
+
+    def _apply(self, batch: DataFrame, batch_id: int, generation: int) -> None:
         cleaned = clean_changes(batch, self.shoppers, "c_custkey").select(
             "c_custkey", "mktsegment_new", "valid_from", "loaded_at")
-        previous_log = self.change_log(gen)
-        log = cleaned if previous_log is None else previous_log.unionByName(cleaned).distinct()
-        log.write.mode("overwrite").parquet(self._path(f"log-{gen + 1:06d}"))
-        log = self.change_log(gen + 1)
-        touched = cleaned.select("c_custkey").distinct()
-        current = self.dimension(gen)
-        kept = current.join(touched.withColumnRenamed("c_custkey", "customer_id"), "customer_id", "left_anti")
+        cleaned.write.mode("overwrite").parquet(self._path("log", f"generation={generation}"))
+        log = (self.spark.read.parquet(self._path("log")).where(F.col("generation") <= generation)
+               .drop("generation").distinct())
+        touched = self.spark.read.parquet(self._path("log", f"generation={generation}")).select("c_custkey").distinct()
         rebuilt = _dimension_rows(self.shoppers.join(touched, "c_custkey", "left_semi"),
                                   log.join(touched, "c_custkey", "left_semi"))
-        kept.unionByName(rebuilt).write.mode("overwrite").parquet(self._path(f"dim-{gen + 1:06d}"))
+        rebuilt.write.mode("overwrite").parquet(self._path("delta", f"generation={generation}"))
         # The progress row is written last: a run stopped before it re-applies the batch.
-        self.spark.createDataFrame([(batch_id, gen + 1)], "batch_id int, generation int") \
+        self.spark.createDataFrame([(batch_id, generation)], "batch_id int, generation int") \
             .write.mode("append").parquet(self._path("progress"))
-        return True
 
 
 def _dimension_rows(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -210,9 +221,7 @@ def customer_scd2_merge_batches(spark: SparkSession, source: str) -> DataFrame:
     changes = read_raw(spark, source, "segment_changes")
     merge = Scd2BatchMerge(spark, job_folder(spark, "scd2_batches"), shoppers)
     batch_ids = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for batch_id in batch_ids:
-        merge.apply(changes.where(F.col("batch_id") == batch_id), batch_id)
-    return merge.dimension().select(*SCD2_COLUMNS)
+    return merge.run(changes, batch_ids).select(*SCD2_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
