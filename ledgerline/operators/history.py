@@ -12,10 +12,16 @@ pruned) and needs no ordering of the whole table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_COMMIT_SCHEMA = ("version int, parent_version int, committed_at timestamp, operation string, generation int, "
+                  "history_schema string")
 
 
 class UnknownVersion(LookupError):
@@ -67,15 +73,19 @@ class VersionedTable:
         return os.path.join(self.folder, f"history-{g:04d}")
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self._history_path())
+        """All history rows, read under the schema recorded at the last commit."""
+        schema_json = self.commits().orderBy(F.col("version").desc()).select("history_schema").first()
+        if schema_json is None:
+            raise UnknownVersion("the table has no versions")
+        schema = T.StructType.fromJson(json.loads(schema_json[0]))
+        return self.spark.read.schema(schema).parquet(self._history_path())
 
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self._commits_path()).where(
                 F.col("generation") == self._generation())
         except Exception:
-            return self.spark.createDataFrame(
-                [], "version int, parent_version int, committed_at timestamp, operation string, generation int")
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def latest_version(self) -> int | None:
         return self.commits().agg(F.max("version")).first()[0]
@@ -90,11 +100,10 @@ class VersionedTable:
             rows = new_state.withColumn("is_deleted", F.lit(False))
         else:
             rows = changed_rows(self.as_of_version(parent), new_state, self.keys)
-        rows.withColumn("version", F.lit(version).cast("int")) \
-            .write.mode("append").partitionBy("version").parquet(self._history_path())
+        rows = rows.withColumn("version", F.lit(version).cast("int"))
+        rows.write.mode("append").partitionBy("version").parquet(self._history_path())
         self.spark.createDataFrame(
-            [(version, parent, committed_at, operation, self._generation())],
-            "version int, parent_version int, committed_at timestamp, operation string, generation int") \
+            [(version, parent, committed_at, operation, self._generation(), rows.schema.json())], _COMMIT_SCHEMA) \
             .write.mode("append").parquet(self._commits_path())
 
     # -- reads
