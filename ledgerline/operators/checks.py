@@ -63,26 +63,37 @@ def _as_text(c: str, dtype: T.DataType) -> Column:
 
 
 def column_statistics(df: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, min, max (as text), max length."""
+    """Per column: rows, nulls, exact distinct values, min, max (as text), max length.
+
+    Counts, minima and maxima come from one pass.  Each column's distinct
+    count is its own aggregation over that column alone (partially
+    aggregated before the shuffle), so the data is never expanded once per
+    column as a single multi-distinct aggregate would do.
+    """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in df.schema.fields:
         c = f.name
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.count_distinct(F.col(c)).alias(f"d_{c}"),
-                 F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.max(F.char_length(F.col(c))).alias(f"len_{c}"))
     stats = df.agg(*aggs)
-    rule = "struct<column_name:string,null_count:bigint,distinct_count:bigint,min_value:string," \
-           "max_value:string,max_length:int>"
+    rule = "struct<column_name:string,null_count:bigint,min_value:string,max_value:string,max_length:int>"
     items = []
     for f in df.schema.fields:
         c = f.name
         length = F.col(f"len_{c}") if isinstance(f.dataType, T.StringType) else F.lit(None)
         items.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_count"),
-                              F.col(f"d_{c}").alias("distinct_count"), _as_text(f"lo_{c}", f.dataType).alias("min_value"),
+                              _as_text(f"lo_{c}", f.dataType).alias("min_value"),
                               _as_text(f"hi_{c}", f.dataType).alias("max_value"),
                               length.cast("int").alias("max_length")).cast(rule))
-    return stats.select("__rows", F.inline(F.array(*items))).select(
+    per_column = stats.select("__rows", F.inline(F.array(*items)))
+    distinct = None
+    for f in df.schema.fields:
+        one = (df.select(f.name).where(F.col(f.name).isNotNull()).distinct()
+               .agg(F.count(F.lit(1)).alias("distinct_count"))
+               .select(F.lit(f.name).alias("column_name"), "distinct_count"))
+        distinct = one if distinct is None else distinct.unionByName(one)
+    return per_column.join(distinct, "column_name").select(
         "column_name", F.col("__rows").alias("row_count"), "null_count", "distinct_count",
         "min_value", "max_value", "max_length")
 

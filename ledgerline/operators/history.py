@@ -206,3 +206,34 @@ def time_travel_report(table: VersionedTable, key: str, key_value, columns: list
                          *[F.when(F.col("key_present"), F.col(c)).alias(c) for c in columns])
         out = row if out is None else out.unionByName(row)
     return out
+
+
+class CommitLog:
+    """Version log of a table whose states are stored as whole folders.
+
+    Each commit records the version, its parent, time, operation, the folder
+    holding that state and the rows it added and removed; a layout change
+    such as compaction is a commit that adds and removes no rows.
+    """
+
+    SCHEMA = ("version int, parent_version int, committed_at timestamp, operation string, location string, "
+              "rows_added bigint, rows_removed bigint")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.path = os.path.join(folder, "_commits")
+
+    def entries(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:
+            return self.spark.createDataFrame([], self.SCHEMA)
+
+    def commit(self, operation: str, location: str, rows_added: int = 0, rows_removed: int = 0,
+               committed_at: dt.datetime | None = None) -> int:
+        parent = self.entries().agg(F.max("version")).first()[0]
+        version = 1 if parent is None else parent + 1
+        at = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(version, parent, at, operation, location, rows_added, rows_removed)],
+                                   self.SCHEMA).write.mode("append").parquet(self.path)
+        return version

@@ -165,9 +165,21 @@ class DashboardAggregate:
             .write.mode("append").parquet(os.path.join(self.folder, "batches"))
         return True
 
-    def rebuild(self, all_lines: DataFrame) -> DataFrame:
-        """Full rebuild from every line; gives the same rows as the refreshed table."""
-        return aggregate_groups(customer_month_totals(all_lines, self.customers, self.geography))
+    def rebuild(self, all_lines: DataFrame, batch_id: int = 0) -> DataFrame:
+        """Full rebuild from every line, stored as the next generation.
+
+        Gives the same rows as folding the same lines in batch by batch;
+        ``batch_id`` is recorded as covered by the rebuild.
+        """
+        gen = self.generation() + 1
+        totals = customer_month_totals(all_lines, self.customers, self.geography)
+        totals.select(*GROUP, "customer_key").distinct().write.mode("overwrite") \
+            .parquet(self._gen_path(gen, "members"))
+        aggregate_groups(totals).select(*AGGREGATE_COLUMNS).write.mode("overwrite") \
+            .parquet(self._gen_path(gen, "aggregate"))
+        self.spark.createDataFrame([(batch_id, gen)], "batch_id long, generation int") \
+            .write.mode("append").parquet(os.path.join(self.folder, "batches"))
+        return self.table()
 
 
 _FACT_SCHEMA = ("date_key int, customer_key bigint, geography_key int, net_revenue decimal(18,4), "

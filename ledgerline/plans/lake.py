@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.changes import apply_deletes, apply_latest_changes, latest_changes, merge_changes
+from ..operators.history import CommitLog
 from ..operators.layout import (DEFAULT_TARGET_FILE_BYTES, PartitionedTable, compact_partitions,
                                 partition_summary, scan_time_range, unique_name, write_time_partitioned)
 from ..session import job_folder
@@ -69,12 +70,15 @@ def merge_into_new_version(spark: SparkSession, table: PartitionedTable, batch:
 
 def web_sales_merge_run(spark: SparkSession, source: str) -> tuple[PartitionedTable, str]:
     folder = job_folder(spark, "web_sales_merge")
+    log = CommitLog(spark, folder)
     sales = read_raw(spark, source, "web_sales")
     write_sales_by_year(sales.where(sale_year() < 2001), os.path.join(folder, "v1"))
     base = register_sales(spark, os.path.join(folder, "v1"))
+    log.commit("append", os.path.join(folder, "v1"))
     build_change_batch(sales).write.parquet(os.path.join(folder, "batch"))
     batch = spark.read.parquet(os.path.join(folder, "batch"))
     merged = merge_into_new_version(spark, base, batch, os.path.join(folder, "v2"))
+    log.commit("merge", os.path.join(folder, "v2"))
     rows_per_year_and_warehouse(merged.read()).write.parquet(os.path.join(folder, "check"))
     return merged, folder
 
@@ -227,8 +231,13 @@ def visible_rows(table: PartitionedTable, deletes: PartitionedTable | None) -> D
 
 def compact_all(spark: SparkSession, table: PartitionedTable, deletes: PartitionedTable,
                 out: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
-    """Compact every partition into ``out`` with deletes folded in; return visible rows."""
+    """Compact every partition into ``out`` with deletes folded in; return visible rows.
+
+    The compaction is recorded in the table's commit log as a version that
+    adds and removes no rows.
+    """
     compact_partitions(table, out, table.partitions(), KEYS, deletes, target_bytes)
+    CommitLog(spark, out).commit("replace", out)
     return visible_rows(table, deletes)
 
 
@@ -250,6 +259,7 @@ def compact_selected(spark: SparkSession, table: PartitionedTable, deletes: Part
     plan = spark.read.parquet(out_plan)
     selected = [r[0] for r in plan.where(F.col("compacted")).select(YEAR).collect()]
     compact_partitions(table, os.path.join(out, "data"), selected, KEYS, deletes, target_bytes)
+    CommitLog(spark, out).commit("replace", os.path.join(out, "data"))
     visible = (visible_rows(table, deletes).groupBy(sale_year().alias(YEAR))
                .agg(F.count(F.lit(1)).alias("visible_rows")))
     return (plan.join(visible, plan[YEAR].eqNullSafe(visible[YEAR]), "left").drop(visible[YEAR])
