@@ -22,15 +22,18 @@ from .joins import broadcast_if_small
 DEFAULT_TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
-def write_time_partitioned(df: DataFrame, path: str, ts: str, columns: dict[str, Column]) -> None:
+def write_time_partitioned(df: DataFrame, path: str, ts: str, columns: dict[str, Column],
+                           tie_breakers: tuple[str, ...] = ()) -> None:
     """Write ``df`` in folders of derived time columns (e.g. the year of ``ts``).
 
-    Rows are clustered by the partition values and sorted by time inside each
-    task, so each task writes few, time-ordered files.
+    Rows are range-partitioned on the folder values and the time, so each task
+    writes few, time-ordered files.  ``tie_breakers`` (usually the key) extend
+    the range key so that even a single time value holding a large share of
+    the rows is split over several tasks.
     """
     names = list(columns)
     (df.select("*", *[c.alias(n) for n, c in columns.items()])
-     .repartitionByRange(*names, ts)
+     .repartitionByRange(*names, ts, *tie_breakers)
      .sortWithinPartitions(*names, ts)
      .write.mode("error").partitionBy(*names).parquet(path))
 
@@ -196,9 +199,16 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def recluster(df: DataFrame, dist_key: str, sort_keys: list[str], partitions: int | None = None) -> DataFrame:
-    """Distribute rows by ``dist_key`` and sort each task's rows by ``sort_keys``."""
-    spread = df.repartition(partitions, dist_key) if partitions else df.repartition(dist_key)
+def recluster(df: DataFrame, dist_key: str, sort_keys: list[str], tie_breakers: tuple[str, ...] = (),
+              partitions: int | None = None) -> DataFrame:
+    """Distribute rows by ranges of ``dist_key`` and sort each task's rows by ``sort_keys``.
+
+    Rows with the same distribution key stay together, as with a hash
+    distribution, but a key holding a large share of the rows is split over
+    several tasks by the ``tie_breakers`` instead of landing in one.
+    """
+    keys = [dist_key] + [k for k in sort_keys if k != dist_key] + list(tie_breakers)
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return spread.sortWithinPartitions(*sort_keys)
 
 

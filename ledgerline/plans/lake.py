@@ -52,7 +52,8 @@ def web_sales_change_batch(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_sales_by_year(df: DataFrame, path: str) -> None:
-    write_time_partitioned(df.select(*SALES_COLUMNS), path, "ws_sales_time", {YEAR: sale_year()})
+    write_time_partitioned(df.select(*SALES_COLUMNS), path, "ws_sales_time", {YEAR: sale_year()},
+                           tie_breakers=tuple(KEYS))
 
 
 def register_sales(spark: SparkSession, path: str, prefix: str = "web_sales") -> PartitionedTable:
@@ -211,7 +212,8 @@ def web_sales_repartition_by_month(spark: SparkSession, source: str) -> DataFram
     folder = job_folder(spark, "web_sales_by_month")
     sales = read_raw(spark, source, "web_sales")
     write_time_partitioned(sales, folder, "ws_sales_time",
-                           {YEAR: sale_year(), "sale_month": F.month("ws_sales_time").cast("int")})
+                           {YEAR: sale_year(), "sale_month": F.month("ws_sales_time").cast("int")},
+                           tie_breakers=tuple(KEYS))
     stored = spark.read.parquet(folder)
     return stored.groupBy(YEAR, "sale_month").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -58,7 +58,8 @@ def fact_recluster_swap(spark: SparkSession, source: str) -> DataFrame:
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     out = os.path.join(job_folder(spark, "fact_recluster"), "fact_sales")
     table = rebuild_and_swap(
-        spark, name, lambda df: recluster(df, "date_key", ["date_key", "geography_key"]), out)
+        spark, name, lambda df: recluster(df, "date_key", ["date_key", "geography_key"],
+                                          tie_breakers=("order_id", "line_number")), out)
     return table.select(*FACT_COLUMNS)
 
 

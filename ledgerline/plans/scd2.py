@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key
 from ..operators.checks import beside
+from ..operators.progress import ProgressLog, read_folders
 from ..operators.scd import clean_changes, scd2_versions
 from ..session import job_folder
 from ..sources.tables import read_raw
@@ -123,42 +124,41 @@ def scd2_integrity_check(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch merge
 
+_DIM_SCHEMA = ("customer_key bigint, customer_id bigint, version int, name string, segment string, "
+               "balance decimal(15,2), nation_key int, valid_from date, valid_to date, is_current boolean")
+_LOG_SCHEMA = "c_custkey bigint, mktsegment_new string, valid_from date, loaded_at timestamp_ntz, generation int"
+_PROGRESS_SCHEMA = "batch_id int, generation int, log_path string, delta_path string"
+
+
 class Scd2BatchMerge:
     """Applies segment change batches one at a time to a type 2 dimension.
 
     State lives in ``folder`` and grows with the batches, not with the
-    dimension: each applied batch (generation ``g``) appends its accepted
-    change rows to the change log and writes the re-derived versions of the
-    customers it touches as ``delta/generation=g``.  The dimension is read
-    as, per customer, the rows of the latest generation that touched it, and
-    version 1 from the shoppers for customers never touched.  Re-deriving a
-    touched customer from its whole change log places a late change by its
-    date and renumbers later versions.  A progress table records applied
-    batch ids; a batch already recorded is skipped, and a batch interrupted
-    before its progress row is re-applied into the same generation folders.
+    dimension: each applied batch (generation ``g``) writes its accepted
+    change rows and the re-derived versions of the customers it touches to
+    folders of their own, then appends a progress row naming both.  The
+    dimension is read as, per customer, the rows of the latest generation
+    that touched it, and version 1 from the shoppers for customers never
+    touched.  Re-deriving a touched customer from its whole change log
+    places a late change by its date and renumbers later versions.  A batch
+    id already in the progress log is skipped; a batch interrupted before
+    its progress row is simply applied again into new folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shoppers: DataFrame):
         self.spark = spark
         self.folder = folder
         self.shoppers = shoppers
+        self.log = ProgressLog(spark, folder, _PROGRESS_SCHEMA)
 
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.folder, *parts)
-
-    def progress(self) -> list[tuple[int, int]]:
-        """Applied (batch_id, generation) pairs; a tiny table read once per run."""
-        try:
-            rows = self.spark.read.parquet(self._path("progress")).collect()
-        except Exception:
-            return []
-        return sorted((int(r["batch_id"]), int(r["generation"])) for r in rows)
+    def progress(self) -> list:
+        return sorted(self.log.rows(), key=lambda r: r["generation"])
 
     def dimension(self) -> DataFrame:
-        try:
-            deltas = self.spark.read.parquet(self._path("delta"))
-        except Exception:
+        done = self.progress()
+        if not done:
             return _dimension_rows(self.shoppers, self._no_changes())
+        deltas = read_folders(self.spark, [r["delta_path"] for r in done], _DIM_SCHEMA + ", generation int")
         latest = deltas.groupBy("customer_id").agg(F.max("generation").alias("generation"))
         current = deltas.join(latest, ["customer_id", "generation"], "left_semi").drop("generation")
         untouched = self.shoppers.join(latest.select(F.col("customer_id").alias("c_custkey")), "c_custkey",
@@ -173,35 +173,34 @@ class Scd2BatchMerge:
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Apply one batch; returns False when the batch was applied before."""
         done = self.progress()
-        if any(b == batch_id for b, _ in done):
+        if any(r["batch_id"] == batch_id for r in done):
             return False
-        self._apply(batch, batch_id, max((g for _, g in done), default=0) + 1)
+        self._apply(batch, batch_id, done)
         return True
 
     def run(self, changes: DataFrame, batch_ids: list[int]) -> DataFrame:
         """Apply the given batches of ``changes`` in order, skipping those already applied."""
         done = self.progress()
-        applied = {b for b, _ in done}
-        generation = max((g for _, g in done), default=0)
         for batch_id in batch_ids:
-            if batch_id not in applied:
-                generation += 1
-                self._apply(changes.where(F.col("batch_id") == batch_id), batch_id, generation)
+            if not any(r["batch_id"] == batch_id for r in done):
+                done = done + [self._apply(changes.where(F.col("batch_id") == batch_id), batch_id, done)]
         return self.dimension()
 
-    def _apply(self, batch: DataFrame, batch_id: int, generation: int) -> None:
-        cleaned = clean_changes(batch, self.shoppers, "c_custkey").select(
-            "c_custkey", "mktsegment_new", "valid_from", "loaded_at")
-        cleaned.write.mode("overwrite").parquet(self._path("log", f"generation={generation}"))
-        log = (self.spark.read.parquet(self._path("log")).where(F.col("generation") <= generation)
+    def _apply(self, batch: DataFrame, batch_id: int, done: list):
+        generation = max((r["generation"] for r in done), default=0) + 1
+        log_path, delta_path = self.log.new_folder(f"log-{generation:06d}"), self.log.new_folder(f"delta-{generation:06d}")
+        (clean_changes(batch, self.shoppers, "c_custkey")
+         .select("c_custkey", "mktsegment_new", "valid_from", "loaded_at", F.lit(generation).alias("generation"))
+         .write.parquet(log_path))
+        log = (read_folders(self.spark, [r["log_path"] for r in done] + [log_path], _LOG_SCHEMA)
                .drop("generation").distinct())
-        touched = self.spark.read.parquet(self._path("log", f"generation={generation}")).select("c_custkey").distinct()
+        touched = self.spark.read.schema(_LOG_SCHEMA).parquet(log_path).select("c_custkey").distinct()
         rebuilt = _dimension_rows(self.shoppers.join(touched, "c_custkey", "left_semi"),
                                   log.join(touched, "c_custkey", "left_semi"))
-        rebuilt.write.mode("overwrite").parquet(self._path("delta", f"generation={generation}"))
-        # The progress row is written last: a run stopped before it re-applies the batch.
-        self.spark.createDataFrame([(batch_id, generation)], "batch_id int, generation int") \
-            .write.mode("append").parquet(self._path("progress"))
+        rebuilt.withColumn("generation", F.lit(generation)).write.parquet(delta_path)
+        # The progress row is written last: a run stopped before it applies the batch again.
+        self.log.append(batch_id, generation, log_path, delta_path)
+        return Row(batch_id=batch_id, generation=generation, log_path=log_path, delta_path=delta_path)
 
 
 def _dimension_rows(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -161,9 +161,13 @@ def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact in order-year folders with date-sorted files."""
+    """Store the fact in order-year folders with date-sorted files.
+
+    The range key continues past the date with the order and line, so a date
+    holding a large share of the lines is still split over several tasks.
+    """
     (fact.withColumn("order_year", year_of_key(F.col("date_key")))
-     .repartitionByRange("date_key")
+     .repartitionByRange("date_key", "order_id", "line_number")
      .sortWithinPartitions("date_key", "geography_key")
      .write.mode("error").partitionBy("order_year").parquet(path))
 
