@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_of_key, year_of_key
 from ..operators.checks import beside
+from ..operators.progress import ProgressLog, read_folders
 from ..session import job_folder
 from .star import STAR_TABLES_SQL, StarModel, star_model
 
@@ -89,12 +90,20 @@ def executive_dashboard(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refresh
 
+AGGREGATE_SCHEMA = ("year int, month int, region string, segment string, net_revenue decimal(38,4), "
+                    "final_revenue decimal(38,4), quantity decimal(38,2), line_count bigint, customer_count bigint")
+MEMBERS_SCHEMA = "year int, month int, region string, segment string, customer_key bigint"
+
+
 class DashboardAggregate:
     """A stored dashboard aggregate kept current by batches of new fact lines.
 
-    Each generation stores the aggregate, the distinct (group, customer)
-    membership and the ids of the batches folded in.  A batch id seen before
-    is ignored.  ``rebuild`` computes the same table from all lines at once.
+    Each applied batch writes a new generation (the aggregate and the
+    distinct (group, customer) membership) to folders of its own and then
+    appends a progress row with the batch id and those folders.  A batch id
+    already in the progress log is ignored, so replaying a batch never
+    counts it twice; nothing is overwritten.  ``rebuild`` stores the same
+    table computed from all lines at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, geography: DataFrame):
@@ -102,67 +111,63 @@ class DashboardAggregate:
         self.folder = folder
         self.customers = customers
         self.geography = geography
+        self.log = ProgressLog(spark, folder, "batch_id long, generation int, members_path string, "
+                                              "aggregate_path string")
 
-    def _gen_path(self, gen: int, part: str) -> str:
-        return os.path.join(self.folder, f"gen-{gen:06d}", part)
-
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(os.path.join(self.folder, "batches"))
-        except Exception:
-            return self.spark.createDataFrame([], "batch_id long, generation int")
+    def _latest(self):
+        rows = self.log.rows()
+        return max(rows, key=lambda r: r["generation"]) if rows else None
 
     def generation(self) -> int:
-        row = self._log().agg(F.max("generation")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        latest = self._latest()
+        return 0 if latest is None else int(latest["generation"])
 
     def applied(self, batch_id: int) -> bool:
-        return self._log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(r["batch_id"] == batch_id for r in self.log.rows())
 
     def table(self) -> DataFrame:
-        gen = self.generation()
-        if gen == 0:
-            return self.spark.createDataFrame([], aggregate_groups(
-                customer_month_totals(self.spark.createDataFrame([], _FACT_SCHEMA), self.customers,
-                                      self.geography)).schema)
-        return self.spark.read.parquet(self._gen_path(gen, "aggregate"))
+        latest = self._latest()
+        return read_folders(self.spark, [] if latest is None else [latest["aggregate_path"]], AGGREGATE_SCHEMA)
+
+    def _members(self) -> DataFrame:
+        latest = self._latest()
+        return read_folders(self.spark, [] if latest is None else [latest["members_path"]], MEMBERS_SCHEMA)
 
-    def _members(self, gen: int) -> DataFrame | None:
-        return None if gen == 0 else self.spark.read.parquet(self._gen_path(gen, "members"))
+    def _store(self, batch_id: int, members: DataFrame, aggregate) -> None:
+        gen = self.generation() + 1
+        members_path, aggregate_path = self.log.new_folder(f"members-{gen:06d}"), self.log.new_folder(f"aggregate-{gen:06d}")
+        members.write.parquet(members_path)
+        aggregate(self.spark.read.schema(MEMBERS_SCHEMA).parquet(members_path)).select(*AGGREGATE_COLUMNS) \
+            .write.parquet(aggregate_path)
+        # The progress row is written last: a batch stopped before it is applied again.
+        self.log.append(batch_id, gen, members_path, aggregate_path)
 
     def refresh(self, lines: DataFrame, batch_id: int) -> bool:
         """Fold one batch of fact lines in; returns False for a batch already applied."""
         if self.applied(batch_id):
             return False
-        gen = self.generation()
         totals = customer_month_totals(lines, self.customers, self.geography)
         batch_sums = totals.groupBy(*GROUP).agg(
             F.sum("net_revenue").alias("net_revenue"), F.sum("final_revenue").alias("final_revenue"),
             F.sum("quantity").alias("quantity"), F.sum("line_count").alias("line_count"))
-        new_members = totals.select(*GROUP, "customer_key").distinct()
-        old_members = self._members(gen)
-        members = new_members if old_members is None else old_members.unionByName(new_members).distinct()
-        members.write.mode("overwrite").parquet(self._gen_path(gen + 1, "members"))
-        members = self.spark.read.parquet(self._gen_path(gen + 1, "members"))
-        touched = batch_sums.select(*GROUP)
-        recount = (members.join(touched, GROUP, "left_semi")
-                   .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("__recount")))
+        members = self._members().unionByName(totals.select(*GROUP, "customer_key")).distinct()
         old = self.table()
-        summed = (old.select(*GROUP, "net_revenue", "final_revenue", "quantity", "line_count")
-                  .unionByName(batch_sums)
-                  .groupBy(*GROUP).agg(
-                      F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
-                      F.sum("final_revenue").cast("decimal(38,4)").alias("final_revenue"),
-                      F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
-                      F.sum("line_count").cast("bigint").alias("line_count")))
-        counts = old.select(*GROUP, "customer_count")
-        result = (summed.join(counts, GROUP, "left").join(recount, GROUP, "left")
-                  .withColumn("customer_count",
-                              F.coalesce(F.col("__recount"), F.col("customer_count")).cast("bigint"))
-                  .select(*AGGREGATE_COLUMNS))
-        result.write.mode("overwrite").parquet(self._gen_path(gen + 1, "aggregate"))
-        self.spark.createDataFrame([(batch_id, gen + 1)], "batch_id long, generation int") \
-            .write.mode("append").parquet(os.path.join(self.folder, "batches"))
+
+        def aggregate(stored_members: DataFrame) -> DataFrame:
+            recount = (stored_members.join(batch_sums.select(*GROUP), GROUP, "left_semi")
+                       .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("__recount")))
+            summed = (old.select(*GROUP, "net_revenue", "final_revenue", "quantity", "line_count")
+                      .unionByName(batch_sums)
+                      .groupBy(*GROUP).agg(
+                          F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
+                          F.sum("final_revenue").cast("decimal(38,4)").alias("final_revenue"),
+                          F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
+                          F.sum("line_count").cast("bigint").alias("line_count")))
+            return (summed.join(old.select(*GROUP, "customer_count"), GROUP, "left").join(recount, GROUP, "left")
+                    .withColumn("customer_count",
+                                F.coalesce(F.col("__recount"), F.col("customer_count")).cast("bigint")))
+
+        self._store(batch_id, members, aggregate)
         return True
 
     def rebuild(self, all_lines: DataFrame, batch_id: int = 0) -> DataFrame:
@@ -171,20 +176,12 @@ class DashboardAggregate:
         Gives the same rows as folding the same lines in batch by batch;
         ``batch_id`` is recorded as covered by the rebuild.
         """
-        gen = self.generation() + 1
         totals = customer_month_totals(all_lines, self.customers, self.geography)
-        totals.select(*GROUP, "customer_key").distinct().write.mode("overwrite") \
-            .parquet(self._gen_path(gen, "members"))
-        aggregate_groups(totals).select(*AGGREGATE_COLUMNS).write.mode("overwrite") \
-            .parquet(self._gen_path(gen, "aggregate"))
-        self.spark.createDataFrame([(batch_id, gen)], "batch_id long, generation int") \
-            .write.mode("append").parquet(os.path.join(self.folder, "batches"))
+        self._store(batch_id, totals.select(*GROUP, "customer_key").distinct(),
+                    lambda _: aggregate_groups(totals))
         return self.table()
 
 
-_FACT_SCHEMA = ("date_key int, customer_key bigint, geography_key int, net_revenue decimal(18,4), "
-                "final_revenue decimal(18,4), quantity decimal(15,2)")
-
 
 def aggregate_staleness(stored: DataFrame, base: DataFrame, keys: list[str] = GROUP,
                         measures: tuple[str, ...] = ("line_count", "net_revenue")) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.changes import apply_deletes, apply_latest_changes, latest_changes, merge_changes
 from ..operators.history import CommitLog
+from ..operators.progress import ProgressLog
 from ..operators.layout import (DEFAULT_TARGET_FILE_BYTES, PartitionedTable, compact_partitions,
                                 partition_summary, scan_time_range, unique_name, write_time_partitioned)
 from ..session import job_folder
@@ -114,54 +115,47 @@ class ChangeFeedTable:
     """A sales table kept current from a change feed, one run at a time.
 
     Each run applies the feed rows after the last applied ``change_seq``:
-    per key the largest sequence number decides (D removes, I and U upsert),
-    the new state is written as the next version and the run's highest
-    sequence number is recorded.  Rows with a null key are quarantined.
+    per key the largest sequence number decides (D removes, I and U upsert).
+    The new state is written as the next version to a folder of its own and
+    a progress row records the version, its folder and the run's highest
+    sequence number, so a stopped run resumes after the last applied change.
+    Rows with a null key are quarantined.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.log = ProgressLog(spark, folder, "version int, last_change_seq long, location string")
 
-    def _progress(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(os.path.join(self.folder, "progress"))
-        except Exception:
-            return self.spark.createDataFrame([], "version int, last_change_seq long")
-
-    def state(self) -> tuple[int, int | None]:
-        row = self._progress().orderBy(F.col("version").desc()).limit(1).collect()
-        return (int(row[0][0]), row[0][1]) if row else (0, None)
+    def state(self):
+        rows = self.log.rows()
+        return max(rows, key=lambda r: r["version"]) if rows else None
 
     def start(self, base: DataFrame) -> None:
-        if self.state()[0] == 0:
-            base.select(*SALES_COLUMNS).write.mode("overwrite").parquet(self._version_path(1))
-            self._record(1, None)
-
-    def _version_path(self, version: int) -> str:
-        return os.path.join(self.folder, f"v{version:06d}")
-
-    def _record(self, version: int, last_seq: int | None) -> None:
-        self.spark.createDataFrame([(version, last_seq)], "version int, last_change_seq long") \
-            .write.mode("append").parquet(os.path.join(self.folder, "progress"))
+        if self.state() is None:
+            location = self.log.new_folder("v000001")
+            base.select(*SALES_COLUMNS).write.parquet(location)
+            self.log.append(1, None, location)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._version_path(self.state()[0]))
+        return self.spark.read.schema(RAW_SCHEMAS["web_sales"]).parquet(self.state()["location"])
 
     def apply(self, feed: DataFrame) -> None:
-        version, last_seq = self.state()
+        current = self.state()
         applicable, quarantined = prepare_feed(feed)
+        last_seq = current["last_change_seq"]
         if last_seq is not None:
             applicable = applicable.where(F.col("change_seq") > last_seq)
             quarantined = quarantined.where(F.col("change_seq") > last_seq)
-        quarantined.write.mode("append").parquet(os.path.join(self.folder, "quarantine"))
+        quarantined.write.parquet(self.log.new_folder("quarantine"))
         top = applicable.agg(F.max("change_seq")).first()[0]
         if top is None:
             return
         decided = latest_changes(applicable.select("change_seq", "operation", *SALES_COLUMNS), KEYS)
-        new_state = apply_latest_changes(self.read(), decided, KEYS)
-        new_state.write.mode("overwrite").parquet(self._version_path(version + 1))
-        self._record(version + 1, top)
+        version = current["version"] + 1
+        location = self.log.new_folder(f"v{version:06d}")
+        apply_latest_changes(self.read(), decided, KEYS).write.parquet(location)
+        self.log.append(version, top, location)
 
 
 def web_sales_cdc_upsert(spark: SparkSession, source: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import END_OF_TIME, date_from_key, date_key, month_series
 from ..operators.keys import surrogate_keys
+from ..operators.progress import ProgressLog, read_folders
 from ..session import job_folder
 from .star import STAR_TABLES_SQL, StarModel, star_model
 
@@ -148,10 +149,11 @@ class StatusSnapshot:
     """Monthly status snapshot of buyers, loaded one year at a time.
 
     Each year is computed from the purchases of that year and the year
-    before (the lookback) and written with dynamic partition overwrite into
-    its ``year`` folder, so rerunning a year replaces it.  A progress table
-    records finished years; :meth:`backfill` starts at the first year not
-    recorded, which makes a stopped run resumable.
+    before (the lookback), written to a folder of its own and recorded in
+    an append-only progress log.  Reading takes, per year, the latest load,
+    so rerunning a year replaces its rows without duplicating them and
+    without deleting the earlier files; :meth:`backfill` starts at the first
+    year not recorded, which makes a stopped run resumable.
     """
 
     def __init__(self, spark: SparkSession, model: StarModel, folder: str,
@@ -161,35 +163,22 @@ class StatusSnapshot:
         self.folder = folder
         self.lookback = lookback
         self.floor = floor
-
-    @property
-    def table_path(self) -> str:
-        return os.path.join(self.folder, "status_snapshot")
-
-    @property
-    def progress_path(self) -> str:
-        return os.path.join(self.folder, "progress")
+        self.log = ProgressLog(spark, folder, "year int, load int, location string")
 
     def finished_years(self) -> set[int]:
-        try:
-            rows = self.spark.read.parquet(self.progress_path).select("year").distinct().collect()
-        except Exception:
-            return set()
-        return {int(r[0]) for r in rows}
-
-    @property
-    def buyers_path(self) -> str:
-        return os.path.join(self.folder, "buyers")
+        return {int(r["year"]) for r in self.log.rows() if r["year"] is not None}
 
     def buyers(self) -> DataFrame:
         """Customers with at least one purchase, stored once per snapshot folder."""
-        try:
-            return self.spark.read.parquet(self.buyers_path)
-        except Exception:
-            bought = self.model.fact.select("customer_key").distinct()
-            (self.model.table("dim_customer").join(bought, "customer_key", "left_semi")
-             .select("customer_key", "balance").write.parquet(self.buyers_path))
-            return self.spark.read.parquet(self.buyers_path)
+        stored = [r["location"] for r in self.log.rows() if r["year"] is None]
+        if stored:
+            return self.spark.read.parquet(stored[0])
+        location = self.log.new_folder("buyers")
+        bought = self.model.fact.select("customer_key").distinct()
+        (self.model.table("dim_customer").join(bought, "customer_key", "left_semi")
+         .select("customer_key", "balance").write.parquet(location))
+        self.log.append(None, 0, location)
+        return self.spark.read.parquet(location)
 
     def year_rows(self, year: int) -> DataFrame:
         years_back = -(-self.lookback // 12)
@@ -200,8 +189,9 @@ class StatusSnapshot:
                             "orders_12m", "revenue_12m", F.lit(year).alias("year"))
 
     def load_year(self, year: int) -> None:
-        (self.year_rows(year).write.mode("overwrite").partitionBy("year").parquet(self.table_path))
-        self.spark.createDataFrame([(year,)], "year int").write.mode("append").parquet(self.progress_path)
+        location = self.log.new_folder(f"year-{year}")
+        self.year_rows(year).write.parquet(location)
+        self.log.append(year, len(self.log.rows()) + 1, location)
 
     def backfill(self, first: int, last: int) -> DataFrame:
         done = self.finished_years()
@@ -211,7 +201,11 @@ class StatusSnapshot:
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.table_path).select(
+        latest: dict[int, tuple[int, str]] = {}
+        for r in self.log.rows():
+            if r["year"] is not None and (r["year"] not in latest or r["load"] > latest[r["year"]][0]):
+                latest[r["year"]] = (r["load"], r["location"])
+        return read_folders(self.spark, [loc for _, loc in latest.values()], SNAPSHOT_SCHEMA).select(
             "date_key", "customer_key", "is_active", "orders_12m", "revenue_12m")
 
 
