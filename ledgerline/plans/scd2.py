@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_key
 from ..operators.checks import beside
+from ..operators.joins import join_as_of
 from ..operators.progress import ProgressLog, read_folders
 from ..operators.scd import clean_changes, scd2_versions
 from ..session import job_folder
@@ -37,8 +38,7 @@ def point_fact_at_versions(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     versions = dimension.select(
         F.col("customer_id").alias("__cid"), F.col("customer_key").alias("__vkey"),
         date_key(F.col("valid_from")).alias("__from"), date_key(F.col("valid_to")).alias("__to"))
-    joined = fact.join(versions, (fact.customer_key == versions.__cid)
-                       & F.col("date_key").between(F.col("__from"), F.col("__to")), "inner")
+    joined = join_as_of(fact, versions, "customer_key", "__cid", fact.date_key, "__from", "__to")
     return joined.withColumn("customer_key", F.col("__vkey")).select(*FACT_COLUMNS)
 
 

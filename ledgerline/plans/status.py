@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import END_OF_TIME, date_from_key, date_key, month_series
+from ..operators.joins import join_as_of
 from ..operators.keys import surrogate_keys
 from ..operators.progress import ProgressLog, read_folders
 from ..session import job_folder
@@ -290,8 +291,7 @@ def active_buyers_by_ship_month(spark: SparkSession, source: str, segment: str =
     intervals = (status_intervals_model(spark, source)
                  .where(F.col("is_active") & (F.col("segment") == segment))
                  .select("customer_id", "valid_from", "valid_to"))
-    matched = lines.join(intervals, (lines.customer_key == intervals.customer_id)
-                         & (intervals.valid_from <= lines.ship_date) & (lines.ship_date <= intervals.valid_to))
+    matched = join_as_of(lines, intervals, "customer_key", "customer_id", lines.ship_date)
     return (matched.groupBy(F.trunc("ship_date", "month").alias("month_start"))
             .agg(F.count_distinct("customer_key").alias("active_customers")))
 
