@@ -94,3 +94,27 @@ def test_calendar_first_day(spark, source):
     row = star.calendar_dimension_job(spark, source).where(F.col("date_key") == 19950101).first()
     assert row["weekday"] == 0 and row["is_weekend"] and row["year_quarter"] == "1995-Q1"
     assert row["weekday_name"] == "Sunday" and row["month_name"] == "January"
+
+
+def test_dashboard_batch_interrupted_before_its_progress_row(spark, source, monkeypatch):
+    from ledgerline.functions.dates import year_of_key
+    from ledgerline.plans.dashboard import DashboardAggregate, dashboard_rows
+    from ledgerline.session import job_folder
+    model = star.star_model(spark, source)
+    agg = DashboardAggregate(spark, job_folder(spark, "interrupted"), model.table("dim_customer"),
+                             model.table("dim_geography"))
+    year = year_of_key(F.col("date_key"))
+    agg.refresh(model.fact.where(year < 1996), 0)
+    original = agg.log.append
+
+    def stop(*values):
+        raise RuntimeError("stopped before the progress row")
+
+    monkeypatch.setattr(agg.log, "append", stop)
+    with pytest.raises(RuntimeError):
+        agg.refresh(model.fact.where(year >= 1996), 1)
+    monkeypatch.setattr(agg.log, "append", original)
+    assert agg.refresh(model.fact.where(year >= 1996), 1)
+    assert not agg.refresh(model.fact.where(year >= 1996), 1)
+    expected = sorted(map(tuple, dashboard_rows(model).collect()), key=repr)
+    assert sorted(map(tuple, agg.table().collect()), key=repr) == expected

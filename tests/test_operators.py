@@ -222,3 +222,12 @@ def test_constraint_rules(spark):
            for r in constraint_rules(df, "t", ["a", "b"], {"s": 3}).collect()}
     assert got == {("a", "not_null"): 0, ("b", "not_null"): 1, ("s", "not_null"): 1,
                    ("a,b", "primary_key"): 1, ("s", "max_length"): 1}
+
+
+def test_left_range_join_keeps_unmatched_spine_rows(spark):
+    from ledgerline.operators.joins import join_left_range
+    spine = spark.createDataFrame([(1, 10), (1, 20), (2, 10)], "c int, m int")
+    rows = spark.createDataFrame([(1, 8, "a"), (1, 15, "b"), (3, 10, "z")], "rc int, pm int, tag string")
+    joined = join_left_range(spine, rows, "c", "rc", rows.pm, spine.m - 5, spine.m)
+    got = sorted(((r["c"], r["m"], r["tag"]) for r in joined.collect()), key=repr)
+    assert got == sorted([(1, 10, "a"), (1, 20, "b"), (2, 10, None)], key=repr)
