@@ -69,7 +69,13 @@ def activity_flags(customers: DataFrame, fact: DataFrame, first: dt.date = FIRST
                    last: dt.date = LAST_MONTH, lookback: int = LOOKBACK_MONTHS,
                    floor: str = BALANCE_FLOOR) -> DataFrame:
     """Per customer (``customer_key``, ``balance``) and month: trailing totals and the active flag."""
-    trailing = trailing_totals(monthly_purchases(fact), lookback)
+    return activity_from_monthly(customers, monthly_purchases(fact), first, last, lookback, floor)
+
+
+def activity_from_monthly(customers: DataFrame, monthly: DataFrame, first: dt.date, last: dt.date,
+                          lookback: int = LOOKBACK_MONTHS, floor: str = BALANCE_FLOOR) -> DataFrame:
+    """As :func:`activity_flags`, from purchases already reduced to customer and month."""
+    trailing = trailing_totals(monthly, lookback)
     spine = month_spine(customers.select("customer_key", "balance"), first, last)
     joined = spine.join(trailing, ["customer_key", "month_no"], "left")
     orders = F.coalesce(F.col("orders_12m"), F.lit(0)).cast("int")
@@ -149,9 +155,10 @@ SNAPSHOT_SCHEMA = ("date_key int, customer_key bigint, is_active boolean, orders
 class StatusSnapshot:
     """Monthly status snapshot of buyers, loaded one year at a time.
 
-    Each year is computed from the purchases of that year and the year
-    before (the lookback), written to a folder of its own and recorded in
-    an append-only progress log.  Reading takes, per year, the latest load,
+    Purchases are first reduced to one row per customer and month and
+    stored; each year is then computed from the months of that year and the
+    year before (the lookback), written to a folder of its own and recorded
+    in an append-only progress log.  Reading takes, per year, the latest load,
     so rerunning a year replaces its rows without duplicating them and
     without deleting the earlier files; :meth:`backfill` starts at the first
     year not recorded, which makes a stopped run resumable.
@@ -171,7 +178,7 @@ class StatusSnapshot:
 
     def buyers(self) -> DataFrame:
         """Customers with at least one purchase, stored once per snapshot folder."""
-        stored = [r["location"] for r in self.log.rows() if r["year"] is None]
+        stored = [r["location"] for r in self.log.rows() if r["year"] is None and r["load"] == 0]
         if stored:
             return self.spark.read.parquet(stored[0])
         location = self.log.new_folder("buyers")
@@ -181,11 +188,26 @@ class StatusSnapshot:
         self.log.append(None, 0, location)
         return self.spark.read.parquet(location)
 
+    def monthly(self) -> DataFrame:
+        """Purchases reduced to one row per customer and month, stored once in month order.
+
+        Every yearly load reads only its own months and the lookback before
+        them from this table, which is far smaller than the fact.
+        """
+        stored = [r["location"] for r in self.log.rows() if r["year"] is None and r["load"] == -1]
+        if stored:
+            return self.spark.read.parquet(stored[0])
+        location = self.log.new_folder("monthly_purchases")
+        (monthly_purchases(self.model.fact).repartitionByRange("month_no", "customer_key")
+         .sortWithinPartitions("month_no", "customer_key").write.parquet(location))
+        self.log.append(None, -1, location)
+        return self.spark.read.parquet(location)
+
     def year_rows(self, year: int) -> DataFrame:
-        years_back = -(-self.lookback // 12)
-        purchases = self.model.fact_in_years(year - years_back, year)
-        flags = activity_flags(self.buyers(), purchases, dt.date(year, 1, 1), dt.date(year, 12, 1),
-                               self.lookback, self.floor)
+        first_month = year * 12
+        purchases = self.monthly().where(F.col("month_no").between(first_month - self.lookback, first_month + 11))
+        flags = activity_from_monthly(self.buyers(), purchases, dt.date(year, 1, 1), dt.date(year, 12, 1),
+                                      self.lookback, self.floor)
         return flags.select(date_key(F.col("month_start")).alias("date_key"), "customer_key", "is_active",
                             "orders_12m", "revenue_12m", F.lit(year).alias("year"))
 
