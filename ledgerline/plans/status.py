@@ -176,51 +176,60 @@ class StatusSnapshot:
     def finished_years(self) -> set[int]:
         return {int(r["year"]) for r in self.log.rows() if r["year"] is not None}
 
-    def buyers(self) -> DataFrame:
+    def _stored(self, rows: list, load: int) -> str | None:
+        found = [r["location"] for r in rows if r["year"] is None and r["load"] == load]
+        return found[0] if found else None
+
+    def buyers(self, rows: list | None = None) -> DataFrame:
         """Customers with at least one purchase, stored once per snapshot folder."""
-        stored = [r["location"] for r in self.log.rows() if r["year"] is None and r["load"] == 0]
-        if stored:
-            return self.spark.read.parquet(stored[0])
-        location = self.log.new_folder("buyers")
-        bought = self.model.fact.select("customer_key").distinct()
-        (self.model.table("dim_customer").join(bought, "customer_key", "left_semi")
-         .select("customer_key", "balance").write.parquet(location))
-        self.log.append(None, 0, location)
+        location = self._stored(self.log.rows() if rows is None else rows, 0)
+        if location is None:
+            location = self.log.new_folder("buyers")
+            bought = self.model.fact.select("customer_key").distinct()
+            (self.model.table("dim_customer").join(bought, "customer_key", "left_semi")
+             .select("customer_key", "balance").write.parquet(location))
+            self.log.append(None, 0, location)
         return self.spark.read.parquet(location)
 
-    def monthly(self) -> DataFrame:
+    def monthly(self, rows: list | None = None) -> DataFrame:
         """Purchases reduced to one row per customer and month, stored once in month order.
 
         Every yearly load reads only its own months and the lookback before
         them from this table, which is far smaller than the fact.
         """
-        stored = [r["location"] for r in self.log.rows() if r["year"] is None and r["load"] == -1]
-        if stored:
-            return self.spark.read.parquet(stored[0])
-        location = self.log.new_folder("monthly_purchases")
-        (monthly_purchases(self.model.fact).repartitionByRange("month_no", "customer_key")
-         .sortWithinPartitions("month_no", "customer_key").write.parquet(location))
-        self.log.append(None, -1, location)
+        location = self._stored(self.log.rows() if rows is None else rows, -1)
+        if location is None:
+            location = self.log.new_folder("monthly_purchases")
+            (monthly_purchases(self.model.fact).repartitionByRange("month_no", "customer_key")
+             .sortWithinPartitions("month_no", "customer_key").write.parquet(location))
+            self.log.append(None, -1, location)
         return self.spark.read.parquet(location)
 
-    def year_rows(self, year: int) -> DataFrame:
+    def year_rows(self, year: int, buyers: DataFrame | None = None, monthly: DataFrame | None = None) -> DataFrame:
+        buyers = self.buyers() if buyers is None else buyers
+        monthly = self.monthly() if monthly is None else monthly
         first_month = year * 12
-        purchases = self.monthly().where(F.col("month_no").between(first_month - self.lookback, first_month + 11))
-        flags = activity_from_monthly(self.buyers(), purchases, dt.date(year, 1, 1), dt.date(year, 12, 1),
+        purchases = monthly.where(F.col("month_no").between(first_month - self.lookback, first_month + 11))
+        flags = activity_from_monthly(buyers, purchases, dt.date(year, 1, 1), dt.date(year, 12, 1),
                                       self.lookback, self.floor)
         return flags.select(date_key(F.col("month_start")).alias("date_key"), "customer_key", "is_active",
                             "orders_12m", "revenue_12m", F.lit(year).alias("year"))
 
-    def load_year(self, year: int) -> None:
+    def load_year(self, year: int, buyers: DataFrame | None = None, monthly: DataFrame | None = None,
+                  load: int | None = None) -> None:
         location = self.log.new_folder(f"year-{year}")
-        self.year_rows(year).write.parquet(location)
-        self.log.append(year, len(self.log.rows()) + 1, location)
+        self.year_rows(year, buyers, monthly).write.parquet(location)
+        self.log.append(year, len(self.log.rows()) + 1 if load is None else load, location)
 
     def backfill(self, first: int, last: int) -> DataFrame:
-        done = self.finished_years()
-        for year in range(first, last + 1):
-            if year not in done:
-                self.load_year(year)
+        rows = self.log.rows()
+        done = {int(r["year"]) for r in rows if r["year"] is not None}
+        todo = [y for y in range(first, last + 1) if y not in done]
+        if todo:
+            buyers, monthly = self.buyers(rows), self.monthly(rows)
+            load = max((r["load"] for r in rows), default=0) + 1
+            for offset, year in enumerate(todo):
+                self.load_year(year, buyers, monthly, load + offset)
         return self.read()
 
     def read(self) -> DataFrame:
