@@ -80,6 +80,11 @@ def dashboard_aggregate(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def dashboard_from_aggregate(spark: SparkSession, source: str, year: int = 1997) -> DataFrame:
+    """The dashboard rows of one year read from the stored aggregate, not the fact."""
+    return stored_dashboard(spark, source).where(F.col("year") == year)
+
+
 def executive_dashboard(spark: SparkSession, source: str) -> DataFrame:
     """Net revenue by year, month, region and segment straight from the fact."""
     model = star_model(spark, source)
@@ -319,6 +324,13 @@ SELECT year, month, region, segment, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS
 FROM grouped GROUP BY 1, 2, 3, 4
 """)
 
+DASHBOARD_FROM_AGGREGATE_SQL = _dashboard_sql("""
+SELECT year, month, region, segment, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue,
+       CAST(sum(final_revenue) AS DECIMAL(38,4)) AS final_revenue, CAST(sum(quantity) AS DECIMAL(38,2)) AS quantity,
+       count(*) AS line_count, count(DISTINCT customer_key) AS customer_count
+FROM grouped WHERE year = 1997 GROUP BY 1, 2, 3, 4
+""")
+
 EXECUTIVE_DASHBOARD_SQL = _dashboard_sql("""
 SELECT year, month, region, segment, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS revenue
 FROM grouped GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4

@@ -251,6 +251,15 @@ def one_pass_snapshot(model: StarModel, first: dt.date = FIRST_MONTH, last: dt.d
                         "orders_12m", "revenue_12m")
 
 
+def customer_status_snapshot_one_pass(spark: SparkSession, source: str) -> DataFrame:
+    """The monthly snapshot for 1993-1998 computed for all months at once.
+
+    Equal, row for row, to the year-by-year backfill; it serves as the check
+    that loading one year at a time with a one-year lookback loses nothing.
+    """
+    return one_pass_snapshot(star_model(spark, source))
+
+
 _SNAPSHOTS: dict[str, str] = {}
 
 
