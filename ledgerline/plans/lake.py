@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.changes import apply_deletes, apply_latest_changes, latest_changes, merge_changes
 from ..operators.history import CommitLog
+from ..operators.joins import broadcast_if_small
 from ..operators.progress import ProgressLog
 from ..operators.layout import (DEFAULT_TARGET_FILE_BYTES, PartitionedTable, compact_partitions,
                                 partition_summary, scan_time_range, unique_name, write_time_partitioned)
@@ -111,34 +112,64 @@ def prepare_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return once.where(~null_key), once.where(null_key)
 
 
+_NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
+
 class ChangeFeedTable:
     """A sales table kept current from a change feed, one run at a time.
 
-    Each run applies the feed rows after the last applied ``change_seq``:
-    per key the largest sequence number decides (D removes, I and U upsert).
-    The new state is written as the next version to a folder of its own and
-    a progress row records the version, its folder and the run's highest
+    The table is stored by sale year.  Each version is a manifest of one
+    folder per year; a run rewrites only the years it touches (those of the
+    rows whose keys change and those of the new rows) into folders of its
+    own, and the new manifest keeps every other year's folder as it was.
+    Per key the change with the largest sequence number decides (D removes,
+    I and U upsert).  Progress rows record each version's highest applied
     sequence number, so a stopped run resumes after the last applied change.
-    Rows with a null key are quarantined.
+    Rows with a null key are quarantined.  Nothing is overwritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.log = ProgressLog(spark, folder, "version int, last_change_seq long, location string")
+        self.manifest = ProgressLog(spark, os.path.join(folder, "_manifest"),
+                                    "version int, sale_year int, location string")
 
     def state(self):
         rows = self.log.rows()
         return max(rows, key=lambda r: r["version"]) if rows else None
 
+    def _locations(self, version: int) -> dict:
+        return {r["sale_year"]: r["location"] for r in self.manifest.rows() if r["version"] == version}
+
+    def _record(self, version: int, last_seq, folder: str, years: dict) -> None:
+        for year, location in years.items():
+            self.manifest.append(version, year, location)
+        # The progress row is written last: a run stopped before it is applied again.
+        self.log.append(version, last_seq, folder)
+
+    def _write_years(self, rows: DataFrame, label: str) -> tuple[str, dict]:
+        folder = self.log.new_folder(label)
+        write_sales_by_year(rows, folder)
+        written = {}
+        try:
+            for r in self.spark.read.parquet(folder).select(YEAR).distinct().collect():
+                written[r[0]] = os.path.join(folder, f"{YEAR}={_NULL_YEAR if r[0] is None else r[0]}")
+        except Exception:
+            pass
+        return folder, written
+
     def start(self, base: DataFrame) -> None:
         if self.state() is None:
-            location = self.log.new_folder("v000001")
-            base.select(*SALES_COLUMNS).write.parquet(location)
-            self.log.append(1, None, location)
+            folder, years = self._write_years(base.select(*SALES_COLUMNS), "v000001")
+            self._record(1, None, folder, years)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMAS["web_sales"]).parquet(self.state()["location"])
+    def read(self, version: int | None = None) -> DataFrame:
+        version = self.state()["version"] if version is None else version
+        locations = list(self._locations(version).values())
+        if not locations:
+            return self.spark.createDataFrame([], RAW_SCHEMAS["web_sales"])
+        return self.spark.read.schema(RAW_SCHEMAS["web_sales"]).parquet(*locations)
 
     def apply(self, feed: DataFrame) -> None:
         current = self.state()
@@ -151,11 +182,24 @@ class ChangeFeedTable:
         top = applicable.agg(F.max("change_seq")).first()[0]
         if top is None:
             return
-        decided = latest_changes(applicable.select("change_seq", "operation", *SALES_COLUMNS), KEYS)
+        decided_path = self.log.new_folder("decided")
+        latest_changes(applicable.select("change_seq", "operation", *SALES_COLUMNS), KEYS).write.parquet(decided_path)
+        decided = self.spark.read.parquet(decided_path)
+        table = self.read()
+        changed_keys = broadcast_if_small(decided.select(*KEYS))
+        touched = (table.join(changed_keys, KEYS, "left_semi").select(sale_year().alias(YEAR))
+                   .unionByName(decided.where(F.col("operation").isin("I", "U")).select(sale_year().alias(YEAR)))
+                   .distinct())
+        touched_years = {r[0] for r in touched.collect()}
+        in_touched = F.coalesce(sale_year().isin([y for y in touched_years if y is not None]), F.lit(False))
+        if None in touched_years:
+            in_touched = in_touched | sale_year().isNull()
+        rewritten = apply_latest_changes(table.where(in_touched), decided, KEYS).where(in_touched)
         version = current["version"] + 1
-        location = self.log.new_folder(f"v{version:06d}")
-        apply_latest_changes(self.read(), decided, KEYS).write.parquet(location)
-        self.log.append(version, top, location)
+        folder, written = self._write_years(rewritten, f"v{version:06d}")
+        years = {y: loc for y, loc in self._locations(current["version"]).items() if y not in touched_years}
+        years.update(written)
+        self._record(version, top, folder, years)
 
 
 def web_sales_cdc_upsert(spark: SparkSession, source: str) -> DataFrame:
