@@ -141,7 +141,7 @@ WITH split AS (
            CASE WHEN regexp_matches(f5, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(f5 AS DATE) END AS o_orderdate,
            CASE WHEN regexp_matches(f8, '^[+-]?[0-9]+$') THEN TRY_CAST(f8 AS INTEGER) END AS o_shippriority
     FROM fields
-), judged AS (
+), verdicts AS (
     SELECT *,
            CASE WHEN trim(line, ' ') = '' THEN NULL WHEN n <> 9 THEN NULL
                 WHEN f1 = '' OR o_orderkey IS NULL THEN 'o_orderkey'
@@ -162,11 +162,11 @@ WITH split AS (
 LOAD_DELIMITED_ORDERS_SQL = _PARSED_LINES_SQL + """
 SELECT o_orderkey, o_custkey, f3 AS o_orderstatus, o_totalprice, o_orderdate, f6 AS o_orderpriority,
        f7 AS o_clerk, o_shippriority, f9 AS o_comment, file_name, line_no
-FROM judged WHERE reason IS NULL
+FROM verdicts WHERE reason IS NULL
 """
 
 ORDER_LOAD_REJECTS_SQL = _PARSED_LINES_SQL + """
-SELECT file_name, line_no, column_name, reason, line FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, column_name, reason, line FROM verdicts WHERE reason IS NOT NULL
 """
 
 EXPORT_ORDERS_DELIMITED_SQL = """
