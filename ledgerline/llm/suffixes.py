@@ -14,11 +14,15 @@ the strings they leave open are merged by binary search among their sorted diges
 from __future__ import annotations
 
 import hashlib
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.llm.batches import append_columns, as_bytes
@@ -116,12 +120,14 @@ def common_prefixes(data: bytes, order: np.ndarray, length: int) -> np.ndarray:
 def _repeats_in_shard(length: int):
     """Runs of repeated strings in a shard, and the strings that other shards of a split anchor may repeat."""
 
-    def work(shard: pa.Table) -> pa.Table:
-        columns = [shard.column(name).to_numpy() for name in ("doc", "version", "first")]
-        order = np.lexsort(columns[::-1])
-        doc, version, first = (column[order] for column in columns)
-        split = shard.column("split").to_numpy(zero_copy_only=False)[order]
-        texts = shard.column("bytes").take(pa.array(order)).to_pylist()
+    def work(packets: pa.Table) -> pa.Table:
+        expand = zstandard.ZstdDecompressor().decompress
+        parts = [pickle.loads(expand(packet)) for packet in packets.column("packet").to_pylist()]
+        columns = [list(chain.from_iterable(column)) for column in zip(*parts)]
+        doc, version, first, split = map(np.array, columns[:4])
+        order = np.lexsort((first, version, doc))
+        doc, version, first, split = doc[order], version[order], first[order], split[order]
+        texts = [columns[4][at] for at in order.tolist()]
         known, owner = {}, np.zeros(len(texts), np.int64)
         for number, text in enumerate(texts):  # equal surroundings are sorted once
             owner[number] = known.setdefault(text, number)
@@ -156,11 +162,6 @@ def _repeats_in_shard(length: int):
     return work
 
 
-def _add(rows: list[list], *values) -> None:
-    for column, value in zip(rows, values, strict=True):
-        column.append(value)
-
-
 def merge_open(found: pa.Table) -> pa.Table:
     """Settled runs as they are, and of the open strings those that another shard has earlier."""
     digests = found.column("digest").combine_chunks()
@@ -188,43 +189,41 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
 
     def list_anchors(batches):
         for batch in batches:
-            docs_of, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for number, value in enumerate(as_bytes(batch.column(2))):
+            docs_of = batch.column(0).to_numpy()
+            for number, value in enumerate(as_bytes(batch.column(1))):
                 for hashes, _, _ in anchors(value, length):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes), pa.array(np.full(len(hashes), docs_of[number])),
-                         pa.array(np.full(len(hashes), versions[number]))], ["anchor", "doc", "version"])
+                        [pa.array(hashes), pa.array(np.full(len(hashes), docs_of[number]))], ["anchor", "doc"])
 
     folder = job_folder(spark, "anchors")
-    texts.where("doc is not null").mapInArrow(list_anchors, "anchor long, doc long, version long") \
+    texts.where("doc is not null").select("doc", "text").mapInArrow(list_anchors, "anchor long, doc long") \
         .write.parquet(f"{folder}/all")
     listed = spark.read.parquet(f"{folder}/all")
     counted = listed.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
-    (listed.join(counted, "anchor").groupBy("doc", "version")
+    (listed.join(counted, "anchor").groupBy("doc")
      .agg(F.collect_set(F.struct("anchor", "copies")).alias("shared")).write.parquet(f"{folder}/shared"))
     shared = spark.read.parquet(f"{folder}/shared")
     total = shared.agg(F.coalesce(F.sum(F.size("shared")), F.lit(0))).first()[0]
     shards = max(1, -(-total // SHARD_ANCHORS))
 
     def deal(batches):
+        squeeze = zstandard.ZstdCompressor().compress  # neighbouring texts overlap
         for batch in batches:
-            rows = [[] for _ in range(6)]
-            wanted = batch.column("shared").to_pylist()
+            packets = defaultdict(lambda: ([], [], [], [], []))
             for doc, version, value, pairs in zip(batch.column("doc").to_pylist(), batch.column("version").to_pylist(),
-                                                  as_bytes(batch.column("text")), wanted):
+                                                  as_bytes(batch.column("text")), batch.column("shared").to_pylist()):
                 copies = {pair["anchor"]: pair["copies"] for pair in pairs}
                 for hashes, begins, ends in anchors(value, length):
                     for anchor, begin, end in zip(hashes.tolist(), begins.tolist(), ends.tolist()):
                         if anchor in copies:
                             parts = -(-copies[anchor] // SHARD_COPIES)
-                            _add(rows, (anchor + (doc ^ version) % parts * 0x9E3779B1) % shards, doc, version, begin,
-                                 parts > 1, value[begin:end + length])
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(rows, kinds, strict=True)],
-                                             ["shard", "doc", "version", "first", "split", "bytes"])
-
-    dealt = texts.join(shared, ["doc", "version"]).mapInArrow(
-        deal, "shard long, doc long, version long, first long, split boolean, bytes binary")
+                            packet = packets[(anchor + (doc ^ version) % parts * 0x9E3779B1) % shards]
+                            for column, item in zip(packet, (doc, version, begin, parts > 1, value[begin:end + length])):
+                                column.append(item)
+            yield pa.RecordBatch.from_arrays([pa.array(list(packets), pa.int64()),
+                                              pa.array([squeeze(pickle.dumps(packet)) for packet in packets.values()], pa.binary())], ["shard", "packet"])
+
+    dealt = texts.join(shared, "doc").mapInArrow(deal, "shard long, packet binary")
     found = dealt.groupBy("shard").applyInArrow(_repeats_in_shard(length), FOUND)
     merge_key = F.pmod(F.when(F.col("digest").isNull(), F.xxhash64("doc")).otherwise(F.xxhash64("digest")), F.lit(shards))
     return found.withColumn("part", merge_key).groupBy("part").applyInArrow(
@@ -256,15 +255,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     texts are empty.  Rows without an id lose nothing and make nothing a repeat.
     Rows with equal id and text are one document: they lose the same bytes, none to each other.
     """
-    runs = (repeated_runs(docs, id_column, text, length).groupBy("doc", "version")
-            .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    joined = _keys(docs, id_column, text).join(runs, ["doc", "version"], "left")
+    runs = (repeated_runs(docs, id_column, text, length).groupBy("doc")
+            .agg(F.collect_list(F.struct("version", "first", "last")).alias("runs")))
+    # both joins of the texts are on the id, so that the texts are shuffled once
+    joined = _keys(docs, id_column, text).join(runs, "doc", "left")
 
     def start():
         def work(values):
-            texts, found = as_bytes(values.field("text")), values.field("runs").to_pylist()
-            cut = [cut_runs(value, [(run["first"], run["last"]) for run in runs or ()], length)
-                   for value, runs in zip(texts, found)]
+            texts = as_bytes(values.field("text"))
+            cut = [cut_runs(text, [(run["first"], run["last"]) for run in runs or () if run["version"] == version], length)
+                   for text, version, runs in zip(texts, values.field("version").to_pylist(),
+                                                  values.field("runs").to_pylist())]
             made = [[len(value) for value in texts], [c[0] for c in cut], [c[1] for c in cut],
                     [hashlib.sha256(c[2]).hexdigest() for c in cut]]
             return made + [[c[2] for c in cut]] * with_bytes
@@ -272,4 +273,4 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_bytes
     return append_columns(joined.select(F.col("doc").cast(docs.schema[id_column].dataType).alias(id_column),
-                                        F.struct("text", "runs").alias("input")), "input", fields, start, keep_input=False)
+                                        F.struct("text", "version", "runs").alias("input")), "input", fields, start, keep_input=False)
