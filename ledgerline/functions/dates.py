@@ -49,7 +49,9 @@ def weekday_sunday_zero(d: Column) -> Column:
 
 def duration_ms(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``, truncated toward zero."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    micros = (F.extract(F.lit("DAY"), span).cast("bigint") * 86_400_000_000 + F.extract(F.lit("HOUR"), span) * 3_600_000_000
+              + F.extract(F.lit("MINUTE"), span) * 60_000_000 + (F.extract(F.lit("SECOND"), span) * 1_000_000).cast("bigint"))
     return F.when(micros >= 0, F.floor(micros / 1000)).otherwise(-F.floor(-micros / 1000)).cast("bigint")
 
 

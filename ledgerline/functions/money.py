@@ -6,13 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def money(c: Column, precision: int = 15, scale: int = 2) -> Column:
-    return c.cast(f"decimal({precision},{scale})")
-
-
-def round_half_up(c: Column, scale: int) -> Column:
-    """Spark's ``round`` on decimals rounds half away from zero."""
-    return F.round(c, scale)
+def percent_half_up(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole``, rounded once, half away from zero, to two places; null for a whole of zero.
+
+    Decimal division cuts the quotient before it can be rounded, so whole
+    hundredths of a percent are counted instead.
+    """
+    part, whole = part.cast("decimal(30,8)"), whole.cast("decimal(30,8)")
+    hundredths = F.call_function("div", F.abs(part) * 20000 + F.abs(whole), F.abs(whole) * 2)
+    return F.when(whole != 0, F.signum(part).cast("int") * F.signum(whole).cast("int") * hundredths
+                  * F.lit("0.01").cast("decimal(3,2)"))
 
 
 def format_money_br(x: Column) -> Column:

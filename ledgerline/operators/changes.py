@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
 
 
 def update_rows(df: DataFrame, assignments: dict[str, Column], cond: Column | None = None) -> DataFrame:
@@ -56,12 +55,12 @@ def merge_changes(target: DataFrame, batch: DataFrame, keys: list[str], op: str
     the matched rows and once for the untouched ones, and never shuffled.
     """
     columns = target.columns
-    small = broadcast_if_small(batch)
+    small = batch
     matched = target.alias("t").join(small.alias("b"), _key_match(keys, "t", "b"), "inner")
     per_target = matched.groupBy(*[F.col(f"t.{k}") for k in keys]).count().where(F.col("count") > 1)
     if per_target.limit(1).count():
         raise MergeConflict("several batch rows match one target row")
-    untouched = target.alias("t").join(broadcast_if_small(batch.select(*keys)).alias("b"),
+    untouched = target.alias("t").join(batch.select(*keys).alias("b"),
                                        _key_match(keys, "t", "b"), "left_anti")
     label = F.col(f"b.{op}")
     resolved = (matched.where(label != "D")
@@ -85,7 +84,7 @@ def apply_latest_changes(table: DataFrame, changes: DataFrame, keys: list[str],
                          op: str = "operation") -> DataFrame:
     """Upsert or delete by key: the given change rows are one per key and decide."""
     columns = table.columns
-    kept = table.join(broadcast_if_small(changes.select(*keys)), keys, "left_anti")
+    kept = table.join(changes.select(*keys), keys, "left_anti")
     upserts = changes.where(F.col(op).isin("I", "U")).select(*columns)
     return kept.unionByName(upserts)
 
@@ -93,5 +92,5 @@ def apply_latest_changes(table: DataFrame, changes: DataFrame, keys: list[str],
 def apply_deletes(data: DataFrame, deletes: DataFrame, keys: list[str],
                   new_rows: DataFrame | None = None) -> DataFrame:
     """Merge-on-read: rows net of pending deletes, plus pending new rows."""
-    visible = data.join(broadcast_if_small(deletes.select(*keys).distinct()), keys, "left_anti")
+    visible = data.join(deletes.select(*keys).distinct(), keys, "left_anti")
     return visible if new_rows is None else visible.unionByName(new_rows.select(*data.columns))

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .progress import read_or_default
+
 
 _COMMIT_SCHEMA = ("version int, parent_version int, committed_at timestamp, operation string, generation int, "
                   "history_schema string")
@@ -62,11 +64,8 @@ class VersionedTable:
         return os.path.join(self.folder, "commits")
 
     def _generation(self) -> int:
-        try:
-            row = self.spark.read.parquet(os.path.join(self.folder, "generation")).agg(F.max("g")).first()
-            return int(row[0]) if row[0] is not None else 0
-        except Exception:
-            return 0
+        path = os.path.join(self.folder, "generation")
+        return read_or_default(lambda: self.spark.read.parquet(path).agg(F.max("g")).first()[0], None) or 0
 
     def _history_path(self, generation: int | None = None) -> str:
         g = self._generation() if generation is None else generation
@@ -81,11 +80,9 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(self._history_path())
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._commits_path()).where(
-                F.col("generation") == self._generation())
-        except Exception:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        commits = read_or_default(lambda: self.spark.read.parquet(self._commits_path()),
+                                  self.spark.createDataFrame([], _COMMIT_SCHEMA))
+        return commits.where(F.col("generation") == self._generation())
 
     def latest_version(self) -> int | None:
         return self.commits().agg(F.max("version")).first()[0]
@@ -224,10 +221,7 @@ class CommitLog:
         self.path = os.path.join(folder, "_commits")
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], self.SCHEMA)
+        return read_or_default(lambda: self.spark.read.parquet(self.path), self.spark.createDataFrame([], self.SCHEMA))
 
     def commit(self, operation: str, location: str, rows_added: int = 0, rows_removed: int = 0,
                committed_at: dt.datetime | None = None) -> int:

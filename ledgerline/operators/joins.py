@@ -1,22 +1,8 @@
-"""Join helpers: size-checked broadcast and the as-of (validity interval) join."""
+"""Join helpers: the as-of (validity interval) join and the left range join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Dimensions at or under this many rows are replicated to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows.
-
-    The count is one cheap action on a stored dimension.  Larger inputs are
-    returned unchanged and joined by shuffle, where adaptive execution can
-    still switch to a broadcast at run time.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, fact_key: str, version_key: str,

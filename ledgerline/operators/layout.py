@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import broadcast_if_small
+from .progress import read_or_default
+
 
 DEFAULT_TARGET_FILE_BYTES = 512 * 1024 * 1024
 
@@ -48,7 +49,8 @@ def scan_time_range(df: DataFrame, ts: str, lo: dt.datetime, hi: dt.datetime,
                     partition_column: str | None = None) -> DataFrame:
     """Rows with ``lo <= ts < hi``; with a year partition column the filter
     also names the years the range touches, so only those folders are read."""
-    cond = (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
+    # bounds without a zone, so that the session's time zone does not move them
+    cond = (F.col(ts) >= F.lit(str(lo)).cast("timestamp_ntz")) & (F.col(ts) < F.lit(str(hi)).cast("timestamp_ntz"))
     if partition_column is not None:
         cond = year_bounds_filter(partition_column, lo, hi) & cond
         return df.where(cond).drop(partition_column)
@@ -143,7 +145,7 @@ def compact_partitions(table: PartitionedTable, out: str, selected: list, keys:
         in_selection = in_selection | F.col(part).isNull()
     chosen = data.where(in_selection)
     if deletes is not None:
-        chosen = chosen.join(broadcast_if_small(deletes.read().select(*keys).distinct()), keys, "left_anti")
+        chosen = chosen.join(deletes.read().select(*keys).distinct(), keys, "left_anti")
     sizes = (partition_summary(table.inventory().where(in_selection), [part])
              .select(part, files_needed(F.col("bytes"), target_bytes).alias("__files")))
     total = sizes.agg(F.sum("__files")).first()[0] or 1
@@ -188,10 +190,7 @@ def _fold_delete_records(table: PartitionedTable, deletes: PartitionedTable, out
 
 def _written_partitions(spark: SparkSession, path: str, part: str) -> set:
     """Partition values that received files (every row may have been deleted)."""
-    try:
-        return {r[0] for r in spark.read.parquet(path).select(part).distinct().collect()}
-    except Exception:
-        return set()
+    return {r[0] for r in read_or_default(lambda: spark.read.parquet(path).select(part).distinct().collect(), [])}
 
 
 def unique_name(prefix: str) -> str:

@@ -11,8 +11,28 @@ from __future__ import annotations
 import os
 import uuid
 
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+Read = TypeVar("Read")
+
+
+def read_or_default(read: Callable[[], Read], default: Read) -> Read:
+    """What ``read`` returns, or ``default`` where nothing has been written yet.
+
+    Only a missing path and a folder without data files count as nothing
+    written; any other failure is raised, so a broken read never looks like an empty table.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return default
+
 
 class ProgressLog:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -26,10 +46,7 @@ class ProgressLog:
 
     def rows(self) -> list[Row]:
         """All recorded steps; the log holds one small row per step."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path).collect()
-        except Exception:
-            return []
+        return read_or_default(lambda: self.spark.read.schema(self.schema).parquet(self.path).collect(), [])
 
     def append(self, *values) -> None:
         self.spark.createDataFrame([tuple(values)], self.schema).write.mode("append").parquet(self.path)

@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .progress import read_or_default
+
 
 class EvolvingTable:
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,10 +28,7 @@ class EvolvingTable:
         return os.path.join(self.folder, "_schema_log")
 
     def _log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.parquet(self._log_path()).orderBy("seq").collect()
-        except Exception:
-            return []
+        rows = read_or_default(lambda: self.spark.read.parquet(self._log_path()).orderBy("seq").collect(), [])
         return [dict(json.loads(r["change"]), seq=r["seq"]) for r in rows]
 
     def _append_log(self, change: dict) -> int:
@@ -47,10 +46,8 @@ class EvolvingTable:
             .write.mode("append").parquet(os.path.join(self.folder, "_batch_log"))
 
     def _batches(self) -> list[tuple[str, int]]:
-        try:
-            rows = self.spark.read.parquet(os.path.join(self.folder, "_batch_log")).orderBy("name").collect()
-        except Exception:
-            return []
+        path = os.path.join(self.folder, "_batch_log")
+        rows = read_or_default(lambda: self.spark.read.parquet(path).orderBy("name").collect(), [])
         return [(r["name"], r["written_at"]) for r in rows]
 
     def rename_column(self, old: str, new: str) -> None:

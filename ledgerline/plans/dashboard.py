@@ -17,6 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import percent_half_up
 from ..functions.dates import month_of_key, year_of_key
 from ..operators.checks import beside
 from ..operators.progress import ProgressLog, read_folders
@@ -100,6 +101,10 @@ AGGREGATE_SCHEMA = ("year int, month int, region string, segment string, net_rev
 MEMBERS_SCHEMA = "year int, month int, region string, segment string, customer_key bigint"
 
 
+#: Batch id of a full rebuild; streams count their batches from 0.
+REBUILD = -1
+
+
 class DashboardAggregate:
     """A stored dashboard aggregate kept current by batches of new fact lines.
 
@@ -175,7 +180,7 @@ class DashboardAggregate:
         self._store(batch_id, members, aggregate)
         return True
 
-    def rebuild(self, all_lines: DataFrame, batch_id: int = 0) -> DataFrame:
+    def rebuild(self, all_lines: DataFrame, batch_id: int = REBUILD) -> DataFrame:
         """Full rebuild from every line, stored as the next generation.
 
         Gives the same rows as folding the same lines in batch by batch;
@@ -263,8 +268,7 @@ def revenue_year_over_year(spark: SparkSession, source: str) -> DataFrame:
               .groupBy("region", "year").agg(F.sum("net").cast("decimal(38,4)").alias("net_revenue")))
     prev = yearly.select("region", (F.col("year") + 1).alias("year"), F.col("net_revenue").alias("previous_net"))
     change = (F.col("net_revenue") - F.col("previous_net")).cast("decimal(38,4)")
-    pct = F.when(F.col("previous_net") != 0,
-                 F.round(change.cast("decimal(30,4)") * 100 / F.col("previous_net").cast("decimal(30,4)"), 2))
+    pct = percent_half_up(change, F.col("previous_net"))
     return (yearly.join(prev, ["region", "year"], "left")
             .select("region", "year", "net_revenue", "previous_net", change.alias("change"),
                     pct.cast("decimal(38,2)").alias("change_pct")))

@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.changes import apply_deletes, apply_latest_changes, latest_changes, merge_changes
 from ..operators.history import CommitLog
-from ..operators.joins import broadcast_if_small
-from ..operators.progress import ProgressLog
+from ..operators.progress import ProgressLog, read_or_default
 from ..operators.layout import (DEFAULT_TARGET_FILE_BYTES, PartitionedTable, compact_partitions,
                                 partition_summary, scan_time_range, unique_name, write_time_partitioned)
 from ..session import job_folder
@@ -152,11 +151,8 @@ class ChangeFeedTable:
         folder = self.log.new_folder(label)
         write_sales_by_year(rows, folder)
         written = {}
-        try:
-            for r in self.spark.read.parquet(folder).select(YEAR).distinct().collect():
-                written[r[0]] = os.path.join(folder, f"{YEAR}={_NULL_YEAR if r[0] is None else r[0]}")
-        except Exception:
-            pass
+        for r in read_or_default(lambda: self.spark.read.parquet(folder).select(YEAR).distinct().collect(), []):
+            written[r[0]] = os.path.join(folder, f"{YEAR}={_NULL_YEAR if r[0] is None else r[0]}")
         return folder, written
 
     def start(self, base: DataFrame) -> None:
@@ -186,7 +182,7 @@ class ChangeFeedTable:
         latest_changes(applicable.select("change_seq", "operation", *SALES_COLUMNS), KEYS).write.parquet(decided_path)
         decided = self.spark.read.parquet(decided_path)
         table = self.read()
-        changed_keys = broadcast_if_small(decided.select(*KEYS))
+        changed_keys = decided.select(*KEYS)
         touched = (table.join(changed_keys, KEYS, "left_semi").select(sale_year().alias(YEAR))
                    .unionByName(decided.where(F.col("operation").isin("I", "U")).select(sale_year().alias(YEAR)))
                    .distinct())
@@ -202,9 +198,12 @@ class ChangeFeedTable:
         self._record(version, top, folder, years)
 
 
-def web_sales_cdc_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Apply the whole change feed to the sales table and return the new version."""
-    table = ChangeFeedTable(spark, job_folder(spark, "web_sales_cdc"))
+def web_sales_cdc_upsert(spark: SparkSession, source: str, state_folder: str | None = None) -> DataFrame:
+    """Apply the whole change feed to the sales table and return the new version.
+
+    Called again with the same ``state_folder``, it goes on after the last applied change.
+    """
+    table = ChangeFeedTable(spark, state_folder or job_folder(spark, "web_sales_cdc"))
     table.start(read_raw(spark, source, "web_sales"))
     table.apply(read_raw(spark, source, "web_sales_changes"))
     return table.read()

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.money import percent_half_up
 from ..functions.dates import month_of_key, year_of_key
-from ..operators.joins import broadcast_if_small
 from ..session import job_folder
 from .star import STAR_TABLES_SQL, StarModel, star_model, supplier_dimension_commission
 
@@ -30,7 +30,7 @@ def v2_revenue(net: Column, commission: Column) -> Column:
 
 
 def with_commission(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
-    rates = broadcast_if_small(suppliers.select("supplier_key", "commission"))
+    rates = suppliers.select("supplier_key", "commission")
     return fact.join(rates, "supplier_key", "inner")
 
 
@@ -84,8 +84,7 @@ def metric_impact_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Yearly v1 and v2 revenue, the loss and its percentage of v1."""
     sums = _sums(star_model(spark, source), [year_of_key(F.col("date_key")).alias("year")])
     diff = (F.col("sum_v1") - F.col("sum_v2")).cast("decimal(30,8)")
-    pct = F.when(F.col("sum_v1") != 0,
-                 F.round(diff * 100 / F.col("sum_v1").cast("decimal(26,8)"), 2))
+    pct = percent_half_up(diff, F.col("sum_v1"))
     return sums.select(
         "year",
         F.round(F.col("sum_v1"), 2).cast("decimal(38,2)").alias("revenue_v1"),

@@ -27,25 +27,27 @@ def fact_totals(df: DataFrame) -> DataFrame:
 def rebuild_and_swap(spark: SparkSession, name: str, rebuild, out: str) -> DataFrame:
     """Rebuild catalog table ``name`` with ``rebuild(df) -> df`` and swap it in.
 
-    The current table is renamed to a backup, the rebuilt rows are written
-    to ``out`` and registered under ``name``; if row count or revenue totals
-    changed, the new table is dropped and the backup renamed back.  The
-    backup entry is dropped only after the check passes (its files stay).
+    The rebuilt rows are written to ``out`` and their count and revenue totals
+    compared first.  Only then is the current table renamed to a backup and the
+    new one registered under its name; if that fails, the name goes back to
+    the old table.  The backup entry is dropped at the end (its files stay).
     """
     backup = f"{name}_backup"
-    spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
-    old = spark.table(backup)
+    old = spark.table(name)
     rebuild(old).write.mode("error").parquet(out)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{out}'")
     before = fact_totals(old).select(*[F.col(c).alias(f"old_{c}") for c in ("rows", "net", "final")])
-    after = fact_totals(spark.table(name))
+    after = fact_totals(spark.read.parquet(out))
     same = beside(before, after).select(
         (F.col("rows").eqNullSafe(F.col("old_rows")) & F.col("net").eqNullSafe(F.col("old_net"))
          & F.col("final").eqNullSafe(F.col("old_final"))).alias("same")).first()[0]
     if not same:
-        spark.sql(f"DROP TABLE {name}")
+        raise SwapCheckFailed(f"rebuilt {name} differs from the original, which stays in place")
+    spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
+    try:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{out}'")
+    except Exception:
         spark.sql(f"ALTER TABLE {backup} RENAME TO {name}")
-        raise SwapCheckFailed(f"rebuilt {name} differs from the original; rolled back")
+        raise
     spark.sql(f"DROP TABLE {backup}")
     return spark.table(name)
 

@@ -22,7 +22,7 @@ from ..operators.progress import ProgressLog, read_folders
 from ..operators.scd import clean_changes, scd2_versions
 from ..session import job_folder
 from ..sources.tables import read_raw
-from .star import FACT_COLUMNS, STAR_TABLES_SQL, read_fact, star_model, write_fact
+from .star import FACT_COLUMNS, STAR_TABLES_SQL, read_fact, source_state, star_model, write_fact
 
 SCD2_COLUMNS = ["customer_key", "customer_id", "version", "name", "segment", "balance",
                 "nation_key", "valid_from", "valid_to", "is_current"]
@@ -81,11 +81,12 @@ class Scd2Model:
         return self.spark.read.parquet(os.path.join(self.folder, "checks"))
 
 
-_BUILT: dict[tuple[str, str], Scd2Model] = {}
+_BUILT: dict[tuple, Scd2Model] = {}
 
 
 def build_scd2_star(spark: SparkSession, source: str) -> Scd2Model:
     """Write the type 2 dimension and fact, then check the type 2 invariants."""
+    state = source_state(spark, source)
     star = star_model(spark, source)
     model = Scd2Model(spark, job_folder(spark, "scd2_star"))
     shoppers = read_raw(spark, source, "shoppers")
@@ -102,13 +103,12 @@ def build_scd2_star(spark: SparkSession, source: str) -> Scd2Model:
                              | (F.col("type1_rows") != F.col("type2_rows"))).limit(1).count()
     if bad:
         raise ValueError("type 2 customer star breaks its invariants")
-    _BUILT[(spark.sparkContext.applicationId, os.path.abspath(source))] = model
+    _BUILT[state] = model
     return model
 
 
 def scd2_star_model(spark: SparkSession, source: str) -> Scd2Model:
-    key = (spark.sparkContext.applicationId, os.path.abspath(source))
-    return _BUILT.get(key) or build_scd2_star(spark, source)
+    return _BUILT.get(source_state(spark, source)) or build_scd2_star(spark, source)
 
 
 def build_scd2_customer_star(spark: SparkSession, source: str) -> DataFrame:
@@ -214,11 +214,14 @@ def _dimension_rows(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:
         "valid_from", "valid_to", "is_current")
 
 
-def customer_scd2_merge_batches(spark: SparkSession, source: str) -> DataFrame:
-    """Apply every segment change batch in batch id order, resuming after the last applied."""
+def customer_scd2_merge_batches(spark: SparkSession, source: str, state_folder: str | None = None) -> DataFrame:
+    """Apply every segment change batch in batch id order.
+
+    Called again with the same ``state_folder``, it goes on after the last applied batch.
+    """
     shoppers = read_raw(spark, source, "shoppers")
     changes = read_raw(spark, source, "segment_changes")
-    merge = Scd2BatchMerge(spark, job_folder(spark, "scd2_batches"), shoppers)
+    merge = Scd2BatchMerge(spark, state_folder or job_folder(spark, "scd2_batches"), shoppers)
     batch_ids = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
     return merge.run(changes, batch_ids).select(*SCD2_COLUMNS)
 

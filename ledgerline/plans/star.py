@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, date_series, weekday_sunday_zero, year_of_key
 from ..operators.checks import beside
-from ..operators.joins import broadcast_if_small
 from ..operators.scd import clean_changes, latest_values, scd1_overwrite
 from ..session import job_folder
 from ..sources.tables import read_raw
@@ -133,7 +132,7 @@ def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                             "nation_key", "left_semi"))
     joined = (lines.join(order_customer, lines.l_orderkey == order_customer.o_orderkey, "inner")
               .join(products.select(F.col("product_key").alias("l_partkey")), "l_partkey", "left_semi")
-              .join(broadcast_if_small(suppliers.select(F.col("supplier_key").alias("l_suppkey"))),
+              .join(suppliers.select(F.col("supplier_key").alias("l_suppkey")),
                     "l_suppkey", "left_semi"))
     net = (F.col("l_extendedprice") * (1 - F.col("l_discount"))).cast("decimal(18,4)")
     final = F.round(net * (1 + F.col("l_tax")), 4).cast("decimal(18,4)")
@@ -217,11 +216,20 @@ class StarModel:
         return read_raw(self.spark, self.source, name)
 
 
-_BUILT: dict[tuple[str, str], StarModel] = {}
+_BUILT: dict[tuple, StarModel] = {}
+
+
+def source_state(spark: SparkSession, source: str) -> tuple:
+    """Session, folder and a checksum of the listing of its files, which changes with any of them."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(source))
+    state = files.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return spark.sparkContext.applicationId, source, *state
 
 
 def build_star(spark: SparkSession, source: str) -> StarModel:
     """Build and store the five dimensions and the fact from a source folder."""
+    state = source_state(spark, source)
     folder = job_folder(spark, "star")
     model = StarModel(spark, source, folder)
     shoppers = model.raw("shoppers")
@@ -239,14 +247,13 @@ def build_star(spark: SparkSession, source: str) -> StarModel:
                            model.table("dim_supplier"), model.table("dim_geography"))
     write_fact(fact, model.path("fact_sales"))
     grain_check(model).write.mode("error").parquet(model.path("grain_check"))
-    _BUILT[(spark.sparkContext.applicationId, os.path.abspath(source))] = model
+    _BUILT[state] = model
     return model
 
 
 def star_model(spark: SparkSession, source: str) -> StarModel:
-    """The star built from ``source`` in this application, building it once."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source))
-    return _BUILT.get(key) or build_star(spark, source)
+    """The star built from ``source`` in this application, built anew once a source file changes."""
+    return _BUILT.get(source_state(spark, source)) or build_star(spark, source)
 
 
 def grain_check(model: StarModel) -> DataFrame:

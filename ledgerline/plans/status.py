@@ -274,10 +274,13 @@ def snapshot_model(spark: SparkSession, source: str) -> DataFrame:
     return StatusSnapshot(spark, model, folder).read()
 
 
-def customer_status_snapshot_backfill(spark: SparkSession, source: str) -> DataFrame:
-    """Backfill the snapshot year by year (1993-1998) into a new folder."""
+def customer_status_snapshot_backfill(spark: SparkSession, source: str, state_folder: str | None = None) -> DataFrame:
+    """Backfill the snapshot year by year (1993-1998).
+
+    Called again with the same ``state_folder``, it goes on with the first unfinished year.
+    """
     model = star_model(spark, source)
-    folder = job_folder(spark, "status_snapshot")
+    folder = state_folder or job_folder(spark, "status_snapshot")
     result = StatusSnapshot(spark, model, folder).backfill(FIRST_MONTH.year, LAST_MONTH.year)
     _SNAPSHOTS[model.folder] = folder
     return result
@@ -361,15 +364,17 @@ STATUS_TABLES_SQL = """
            customer_id AS customer_key, is_active, CAST(orders_12m AS INTEGER) AS orders_12m,
            CAST(round(revenue_12m, 2) AS DECIMAL(18,2)) AS revenue_12m
     FROM flags WHERE customer_id IN (SELECT customer_key FROM fact_sales)
-), run_starts AS (
-    SELECT customer_id, is_active, month_start AS valid_from
-    FROM (SELECT *, lag(is_active) OVER (PARTITION BY customer_id ORDER BY month_start) AS previous FROM flags)
-    WHERE previous IS NULL OR previous <> is_active
+), numbered AS (
+    -- within an unbroken run, the month number less the count of months in that state so far stays the same
+    SELECT *, year(month_start) * 12 + month(month_start)
+              - row_number() OVER (PARTITION BY customer_id, is_active ORDER BY month_start) AS run
+    FROM flags
 ), runs AS (
-    SELECT customer_id, is_active, valid_from,
-           coalesce(CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS valid_to,
-           lead(valid_from) OVER w IS NULL AS is_current
-    FROM run_starts WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+    SELECT customer_id, is_active, min(month_start) AS valid_from,
+           max(month_start) = (SELECT max(month_start) FROM flags) AS is_current,
+           CASE WHEN max(month_start) = (SELECT max(month_start) FROM flags) THEN DATE '9999-12-31'
+                ELSE last_day(max(month_start)) END AS valid_to
+    FROM numbered GROUP BY customer_id, is_active, run
 ), intervals AS (
     SELECT row_number() OVER (ORDER BY r.customer_id, r.valid_from) AS status_key, r.customer_id, c.name,
            c.segment, c.balance, c.nation_key, r.is_active, r.valid_from, r.valid_to, r.is_current

@@ -9,6 +9,7 @@ tables, from per-file aggregates that never gather a file's lines in one place.
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Path relative to ``folder``, size and SHA-256 of every file under it."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    root = re.escape(folder.rstrip("/").split("/")[-1])
-    return files.select(F.regexp_extract(F.col("path"), f"/{root}/(.*)$", 1).alias("path"),
+    root = re.escape(urlparse(folder).path.rstrip("/"))
+    return files.select(F.regexp_extract(F.col("path"), f"^(?:[a-z0-9]+:(?://[^/]*)?)?{root}/(.*)$", 1).alias("path"),
                         F.col("length").alias("size"), F.sha2(F.col("content"), 256).alias("checksum"))
 
 
