@@ -32,7 +32,8 @@ LENGTH = 100
 ANCHOR_BYTES = 24
 #: Bytes of one text looked at in one go, places of one anchor in one shard, and anchors per shard on average.
 CHUNK, SHARD_COPIES, SHARD_ANCHORS = 1 << 20, 10_000, 10_000
-FOUND = "doc long, version long, first long, last long, digest binary"
+RUNS = "doc long, version long, first long, last long"
+FOUND = f"{RUNS}, digest binary"
 
 
 def anchors(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -163,7 +164,7 @@ def _repeats_in_shard(length: int):
 
 
 def merge_open(found: pa.Table) -> pa.Table:
-    """Settled runs as they are, and of the open strings those that another shard has earlier."""
+    """Settled runs, and of the open strings those that another shard has earlier, united where they touch."""
     digests = found.column("digest").combine_chunks()
     settled = found.filter(digests.is_null())
     asked = found.filter(digests.is_valid())
@@ -173,7 +174,21 @@ def merge_open(found: pa.Table) -> pa.Table:
         runs = np.flatnonzero(np.append(True, (halves[1:] != halves[:-1]).any(axis=1)))
         head = runs[np.searchsorted(runs, np.arange(len(halves)), side="right") - 1]
         asked = asked.filter(pa.array(head != np.arange(len(halves))))
-    return pa.concat_tables([settled, asked.set_column(4, "digest", pa.nulls(asked.num_rows, pa.binary()))])
+    return unite(pa.concat_tables([settled, asked]).drop_columns(["digest"]))
+
+
+def unite(runs: pa.Table) -> pa.Table:
+    """The same starts in as few runs as possible."""
+    if not runs.num_rows:
+        return runs
+    runs = runs.sort_by([(name, "ascending") for name in ("doc", "version", "first")])
+    doc, version, first, last = (column.to_numpy() for column in runs.columns)
+    # texts are laid out one after the other, so that no run reaches into the next text
+    text = np.cumsum(np.append(False, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1]))) * (int(last.max()) + 2)
+    reach = np.maximum.accumulate(text + last)
+    heads = np.flatnonzero(np.append(True, (text + first)[1:] > reach[:-1] + 1))
+    ends = np.append(heads[1:], len(doc)) - 1
+    return pa.table({"doc": doc[heads], "version": version[heads], "first": first[heads], "last": (reach - text)[ends]})
 
 
 def _keys(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -196,13 +211,12 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
                         [pa.array(hashes), pa.array(np.full(len(hashes), docs_of[number]))], ["anchor", "doc"])
 
     folder = job_folder(spark, "anchors")
-    texts.where("doc is not null").select("doc", "text").mapInArrow(list_anchors, "anchor long, doc long") \
-        .write.parquet(f"{folder}/all")
-    listed = spark.read.parquet(f"{folder}/all")
+    # listed twice, for the count and for the join: that takes less than keeping the list on disk
+    listed = texts.where("doc is not null").select("doc", "text").mapInArrow(list_anchors, "anchor long, doc long")
     counted = listed.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
     (listed.join(counted, "anchor").groupBy("doc")
-     .agg(F.collect_set(F.struct("anchor", "copies")).alias("shared")).write.parquet(f"{folder}/shared"))
-    shared = spark.read.parquet(f"{folder}/shared")
+     .agg(F.collect_set(F.struct("anchor", "copies")).alias("shared")).write.parquet(folder))
+    shared = spark.read.parquet(folder)
     total = shared.agg(F.coalesce(F.sum(F.size("shared")), F.lit(0))).first()[0]
     shards = max(1, -(-total // SHARD_ANCHORS))
 
@@ -227,7 +241,7 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     found = dealt.groupBy("shard").applyInArrow(_repeats_in_shard(length), FOUND)
     merge_key = F.pmod(F.when(F.col("digest").isNull(), F.xxhash64("doc")).otherwise(F.xxhash64("digest")), F.lit(shards))
     return found.withColumn("part", merge_key).groupBy("part").applyInArrow(
-        lambda part: merge_open(part.drop_columns(["part"])), FOUND).drop("digest")
+        lambda part: merge_open(part.drop_columns(["part"])), RUNS)
 
 
 def cut_runs(text: bytes, runs: list[tuple[int, int]], length: int) -> tuple[int, int, bytes]:
