@@ -3,8 +3,8 @@
 The type 2 dimension keeps one row per customer version with a closed
 validity interval; ``customer_key = customer_id * 10 + version``.  The type 2
 fact is the type 1 fact with its customer key replaced by the version valid
-on the order date, found by an equi-join on the customer with the interval
-test as a residual predicate (integer date keys on both sides).
+on the order date, found once per order by an equi-join on the customer with
+the interval test as a residual predicate (integer date keys on both sides).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_key
+from ..functions.dates import date_key, year_of_key
 from ..operators.checks import beside
 from ..operators.joins import join_as_of
 from ..operators.progress import ProgressLog, read_folders
@@ -34,12 +34,19 @@ def scd2_dimension_from(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def point_fact_at_versions(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Replace each fact line's customer key by the version valid on its order date."""
+    """Replace each fact line's customer key by the version valid on its order date.
+
+    The version is found once per order.  Lines then meet it on their order, so
+    that those of a customer with very many are not brought together.
+    """
+    order = ["order_id", "customer_key", "date_key"]
+    orders = fact.select(*order).distinct()
     versions = dimension.select(
         F.col("customer_id").alias("__cid"), F.col("customer_key").alias("__vkey"),
         date_key(F.col("valid_from")).alias("__from"), date_key(F.col("valid_to")).alias("__to"))
-    joined = join_as_of(fact, versions, "customer_key", "__cid", fact.date_key, "__from", "__to")
-    return joined.withColumn("customer_key", F.col("__vkey")).select(*FACT_COLUMNS)
+    dated = join_as_of(orders, versions, "customer_key", "__cid", orders.date_key, "__from", "__to")
+    return (fact.join(dated.select(*order, "__vkey"), order)
+            .withColumn("customer_key", F.col("__vkey")).select(*FACT_COLUMNS))
 
 
 def scd2_integrity(dimension: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -122,6 +129,28 @@ def scd2_integrity_check(spark: SparkSession, source: str) -> DataFrame:
     return scd2_integrity(model.dimension, read_raw(spark, source, "shoppers"))
 
 
+def segment_bridge(fact: DataFrame, versions: DataFrame, customers: DataFrame, geography: DataFrame) -> DataFrame:
+    """Revenue by the segment a customer had at the sale and the one it has now.
+
+    ``fact`` points at ``versions``; lines are summed per version before they meet the dimensions.
+    """
+    per_version = (fact.groupBy(year_of_key(F.col("date_key")).alias("order_year"), "geography_key", "customer_key")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("net")))
+    at_sale = versions.select("customer_key", "customer_id", F.col("segment").alias("segment_at_sale"))
+    now = customers.select(F.col("customer_key").alias("customer_id"), F.col("segment").alias("segment_now"))
+    return (per_version.join(at_sale, "customer_key").join(now, "customer_id")
+            .join(F.broadcast(geography.select("geography_key", "region")), "geography_key")
+            .groupBy("order_year", "region", "segment_at_sale", "segment_now")
+            .agg(F.sum("lines").alias("line_count"), F.count_distinct("customer_id").alias("customer_count"),
+                 F.sum("net").cast("decimal(38,4)").alias("net_revenue")))
+
+
+def segment_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Why the type 1 and type 2 stars answer differently, per order year and region."""
+    star, model = star_model(spark, source), scd2_star_model(spark, source)
+    return segment_bridge(model.fact, model.dimension, star.table("dim_customer"), star.table("dim_geography"))
+
+
 # ---------------------------------------------------------------- batch merge
 
 _DIM_SCHEMA = ("customer_key bigint, customer_id bigint, version int, name string, segment string, "
@@ -268,6 +297,15 @@ def _scd2_sql(select: str) -> str:
 
 BUILD_SCD2_CUSTOMER_STAR_SQL = _scd2_sql("SELECT * FROM dim_customer_scd2")
 
+SEGMENT_REVENUE_BRIDGE_SQL = _scd2_sql("""
+SELECT CAST(f.date_key // 10000 AS INTEGER) AS order_year, g.region, v.segment AS segment_at_sale,
+       c.segment AS segment_now, count(*) AS line_count, count(DISTINCT c.customer_key) AS customer_count,
+       CAST(sum(f.net_revenue) AS DECIMAL(38,4)) AS net_revenue
+FROM fact_sales_scd2 f JOIN dim_customer_scd2 v ON v.customer_key = f.customer_key
+JOIN dim_customer c ON c.customer_key = v.customer_id JOIN dim_geography g ON g.geography_key = f.geography_key
+GROUP BY 1, 2, 3, 4
+""")
+
 SCD2_INTEGRITY_CHECK_SQL = _scd2_sql("""
 , flagged AS (
     SELECT *, CASE WHEN valid_from <= lag(valid_to) OVER (PARTITION BY customer_id ORDER BY valid_from, version)

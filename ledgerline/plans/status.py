@@ -319,6 +319,31 @@ def active_customer_trend(spark: SparkSession, source: str, first: dt.date = dt.
                     F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint").alias("active_customers")))
 
 
+def movements(snapshot: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month and segment: active customers before, gained, returned, lost and now.
+
+    ``snapshot`` has a row for every customer and month.  The windows hold one
+    customer's months.
+    """
+    months = Window.partitionBy("customer_key").orderBy("date_key")
+    now, before, earlier = F.col("is_active"), F.col("before"), F.col("earlier")
+    flagged = snapshot.select(
+        "customer_key", "date_key", "is_active",
+        F.lag("is_active", 1, False).over(months).alias("before"),
+        F.coalesce(F.max("is_active").over(months.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+        .alias("earlier"))
+    return (flagged.join(customers.select("customer_key", "segment"), "customer_key")
+            .groupBy(F.date_format(date_from_key(F.col("date_key")), "yyyy-MM").alias("year_month"), "segment")
+            .agg(F.count_if(before).alias("opening"), F.count_if(now & ~before).alias("gained"),
+                 F.count_if(now & ~before & earlier).alias("returned"), F.count_if(before & ~now).alias("lost"),
+                 F.count_if(now).alias("closing")))
+
+
+def active_customer_movements(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly churn of active customers by segment, 1993-1998."""
+    return movements(snapshot_model(spark, source), star_model(spark, source).table("dim_customer"))
+
+
 def long_active_customers(spark: SparkSession, source: str, min_months: int = 24) -> DataFrame:
     """Customers active in at least ``min_months`` snapshot months."""
     per_customer = (snapshot_model(spark, source).where(F.col("is_active"))
@@ -330,7 +355,9 @@ def active_buyers_by_ship_month(spark: SparkSession, source: str, segment: str =
                                 year: int = 1997) -> DataFrame:
     """Distinct customers of a segment active on a line's ship date, by ship month."""
     model = star_model(spark, source)
-    lines = model.fact.where(F.col("ship_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
+    # one row per customer and day, so that a customer with many lines does not weigh on the join
+    lines = (model.fact.where(F.col("ship_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
+             .select("customer_key", "ship_date").distinct())
     intervals = (status_intervals_model(spark, source)
                  .where(F.col("is_active") & (F.col("segment") == segment))
                  .select("customer_id", "valid_from", "valid_to"))
@@ -411,6 +438,21 @@ LEFT JOIN snapshot s ON s.date_key = year(m.month_start) * 10000 + month(m.month
 GROUP BY 1
 """)
 
+ACTIVE_CUSTOMER_MOVEMENTS_SQL = _status_sql("""
+, first_active AS (SELECT customer_key, min(date_key) AS since FROM snapshot WHERE is_active GROUP BY 1)
+SELECT (s.date_key // 10000) || '-' || lpad(CAST((s.date_key // 100) % 100 AS VARCHAR), 2, '0') AS year_month, c.segment,
+       count(*) FILTER (WHERE p.is_active) AS opening,
+       count(*) FILTER (WHERE s.is_active AND p.is_active IS NOT TRUE) AS gained,
+       count(*) FILTER (WHERE s.is_active AND p.is_active IS NOT TRUE AND f.since < s.date_key) AS returned,
+       count(*) FILTER (WHERE p.is_active AND NOT s.is_active) AS lost,
+       count(*) FILTER (WHERE s.is_active) AS closing
+FROM snapshot s JOIN dim_customer c ON c.customer_key = s.customer_key
+LEFT JOIN snapshot p ON p.customer_key = s.customer_key
+ AND p.date_key = s.date_key - CASE WHEN s.date_key % 10000 = 101 THEN 8900 ELSE 100 END
+LEFT JOIN first_active f ON f.customer_key = s.customer_key
+GROUP BY 1, 2
+""")
+
 LONG_ACTIVE_CUSTOMERS_SQL = _status_sql("""
 SELECT count(*) AS customers FROM (
     SELECT customer_key FROM snapshot WHERE is_active GROUP BY customer_key HAVING count(*) >= 24)
