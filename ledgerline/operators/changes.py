@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def update_rows(df: DataFrame, assignments: dict[str, Column], cond: Column | None = None) -> DataFrame:
     """Set columns where ``cond`` is true (all rows when it is None).
 
@@ -50,27 +49,20 @@ def merge_changes(target: DataFrame, batch: DataFrame, keys: list[str], op: str
     Null keys never match.  Raises :class:`MergeConflict` when several batch
     rows match one target row.
 
-    The batch is usually far smaller than the target, so it is joined by
-    broadcast when its size allows: the target is then streamed once for
-    the matched rows and once for the untouched ones, and never shuffled.
+    Repeated keys are looked for in the batch, so the target is read once unless there are any.
     """
-    columns = target.columns
-    small = batch
-    matched = target.alias("t").join(small.alias("b"), _key_match(keys, "t", "b"), "inner")
-    per_target = matched.groupBy(*[F.col(f"t.{k}") for k in keys]).count().where(F.col("count") > 1)
-    if per_target.limit(1).count():
+    several = batch.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    if several.limit(1).count() and target.join(several, keys, "left_semi").limit(1).count():
         raise MergeConflict("several batch rows match one target row")
-    untouched = target.alias("t").join(batch.select(*keys).alias("b"),
-                                       _key_match(keys, "t", "b"), "left_anti")
+    joined = (target.withColumn("__stored", F.lit(True)).alias("t")
+              .join(batch.withColumn("__given", F.lit(True)).alias("b"), _key_match(keys, "t", "b"), "full_outer"))
+    matched = F.col("t.__stored").isNotNull() & F.col("b.__given").isNotNull()
     label = F.col(f"b.{op}")
-    resolved = (matched.where(label != "D")
-                .select(*[F.when(label == "U", F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                          for c in columns]))
-    matched_keys = matched.select(*[F.col(f"b.{k}").alias(k) for k in keys]).distinct()
-    inserted = batch.alias("b").join(matched_keys.alias("m"), _key_match(keys, "b", "m"), "left_anti")
-    if strict:
-        inserted = inserted.where(F.col(op) == "I")
-    return untouched.unionByName(resolved).unionByName(inserted.select(*columns))
+    new = F.col("t.__stored").isNull()
+    kept = F.when(matched, ~label.eqNullSafe("D")).when(new & F.lit(strict), label.eqNullSafe("I")).otherwise(True)
+    replaced = new | (matched & label.eqNullSafe("U"))
+    return joined.where(kept).select(
+        *[F.when(replaced, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in target.columns])
 
 
 def latest_changes(feed: DataFrame, keys: list[str], seq: str = "change_seq") -> DataFrame:

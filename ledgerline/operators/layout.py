@@ -46,14 +46,19 @@ def year_bounds_filter(column: str, lo: dt.datetime, hi: dt.datetime) -> Column:
 
 
 def scan_time_range(df: DataFrame, ts: str, lo: dt.datetime, hi: dt.datetime,
-                    partition_column: str | None = None) -> DataFrame:
+                    partition_column: str | None = None, month_column: str | None = None) -> DataFrame:
     """Rows with ``lo <= ts < hi``; with a year partition column the filter
-    also names the years the range touches, so only those folders are read."""
+    also names the years the range touches, and with a month column below it
+    the months, so only those folders are read."""
     # bounds without a zone, so that the session's time zone does not move them
     cond = (F.col(ts) >= F.lit(str(lo)).cast("timestamp_ntz")) & (F.col(ts) < F.lit(str(hi)).cast("timestamp_ntz"))
     if partition_column is not None:
         cond = year_bounds_filter(partition_column, lo, hi) & cond
-        return df.where(cond).drop(partition_column)
+        if month_column is not None:
+            last = hi - dt.timedelta(microseconds=1)
+            cond = (F.col(partition_column) * 12 + F.col(month_column)).between(
+                lo.year * 12 + lo.month, last.year * 12 + last.month) & cond
+        return df.where(cond).drop(partition_column, *[month_column] * (month_column is not None))
     return df.where(cond)
 
 
@@ -113,6 +118,16 @@ class PartitionedTable:
         self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({self.partition_column}={_sql_literal(value)}) "
                        f"SET LOCATION '{path}'")
 
+    def location(self, value) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} "
+                                 f"PARTITION ({self.partition_column}={_sql_literal(value)})")
+        return details.where(F.col("col_name") == "Location").first()["data_type"]
+
+    def add_partition(self, value, path: str) -> None:
+        """Make existing files a partition of this table."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.partition_column}={_sql_literal(value)}) "
+                       f"LOCATION '{path}'")
+
     def drop_partition(self, value) -> None:
         """Forget a partition in the catalog; its files are left where they are."""
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION "

@@ -4,10 +4,9 @@ The dashboard groups fact lines by order year and month, the region of the
 customer's nation and the customer's current segment.  Lines are first
 reduced to one row per (year, month, nation, customer) on the map side, and
 only that much smaller set meets the customer dimension.  The distinct
-customer count of a group is not additive, so the stored aggregate keeps a
-membership table of distinct (group, customer) pairs next to the sums; an
-incremental refresh adds the new sums and recounts customers only for the
-groups a batch touches.
+customer count of a group is not additive, so the stored aggregate keeps the
+distinct (group, customer) pairs next to the sums; an incremental refresh
+stores only the pairs not seen before and adds their number to the count.
 """
 
 from __future__ import annotations
@@ -109,8 +108,8 @@ class DashboardAggregate:
     """A stored dashboard aggregate kept current by batches of new fact lines.
 
     Each applied batch writes a new generation (the aggregate and the
-    distinct (group, customer) membership) to folders of its own and then
-    appends a progress row with the batch id and those folders.  A batch id
+    (group, customer) pairs it is the first to hold) to folders of its own and
+    then appends a progress row with the batch id and those folders.  A batch id
     already in the progress log is ignored, so replaying a batch never
     counts it twice; nothing is overwritten.  ``rebuild`` stores the same
     table computed from all lines at once.
@@ -122,7 +121,7 @@ class DashboardAggregate:
         self.customers = customers
         self.geography = geography
         self.log = ProgressLog(spark, folder, "batch_id long, generation int, members_path string, "
-                                              "aggregate_path string")
+                                              "aggregate_path string, rebuilt boolean")
 
     def _latest(self):
         rows = self.log.rows()
@@ -140,17 +139,20 @@ class DashboardAggregate:
         return read_folders(self.spark, [] if latest is None else [latest["aggregate_path"]], AGGREGATE_SCHEMA)
 
     def _members(self) -> DataFrame:
-        latest = self._latest()
-        return read_folders(self.spark, [] if latest is None else [latest["members_path"]], MEMBERS_SCHEMA)
+        """Pairs stored by the latest rebuild and every batch since."""
+        rows = self.log.rows()
+        first = max((row["generation"] for row in rows if row["rebuilt"]), default=0)
+        return read_folders(self.spark, [row["members_path"] for row in rows if row["generation"] >= first],
+                            MEMBERS_SCHEMA)
 
-    def _store(self, batch_id: int, members: DataFrame, aggregate) -> None:
+    def _store(self, batch_id: int, members: DataFrame, aggregate, rebuilt: bool = False) -> None:
         gen = self.generation() + 1
         members_path, aggregate_path = self.log.new_folder(f"members-{gen:06d}"), self.log.new_folder(f"aggregate-{gen:06d}")
         members.write.parquet(members_path)
         aggregate(self.spark.read.schema(MEMBERS_SCHEMA).parquet(members_path)).select(*AGGREGATE_COLUMNS) \
             .write.parquet(aggregate_path)
         # The progress row is written last: a batch stopped before it is applied again.
-        self.log.append(batch_id, gen, members_path, aggregate_path)
+        self.log.append(batch_id, gen, members_path, aggregate_path, rebuilt)
 
     def refresh(self, lines: DataFrame, batch_id: int) -> bool:
         """Fold one batch of fact lines in; returns False for a batch already applied."""
@@ -160,24 +162,21 @@ class DashboardAggregate:
         batch_sums = totals.groupBy(*GROUP).agg(
             F.sum("net_revenue").alias("net_revenue"), F.sum("final_revenue").alias("final_revenue"),
             F.sum("quantity").alias("quantity"), F.sum("line_count").alias("line_count"))
-        members = self._members().unionByName(totals.select(*GROUP, "customer_key")).distinct()
+        pair = [*GROUP, "customer_key"]
+        unseen = totals.select(*pair).distinct().join(self._members(), pair, "left_anti")
         old = self.table()
 
         def aggregate(stored_members: DataFrame) -> DataFrame:
-            recount = (stored_members.join(batch_sums.select(*GROUP), GROUP, "left_semi")
-                       .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("__recount")))
-            summed = (old.select(*GROUP, "net_revenue", "final_revenue", "quantity", "line_count")
-                      .unionByName(batch_sums)
-                      .groupBy(*GROUP).agg(
-                          F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
-                          F.sum("final_revenue").cast("decimal(38,4)").alias("final_revenue"),
-                          F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
-                          F.sum("line_count").cast("bigint").alias("line_count")))
-            return (summed.join(old.select(*GROUP, "customer_count"), GROUP, "left").join(recount, GROUP, "left")
-                    .withColumn("customer_count",
-                                F.coalesce(F.col("__recount"), F.col("customer_count")).cast("bigint")))
-
-        self._store(batch_id, members, aggregate)
+            gained = stored_members.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("customer_count"))
+            return (old.unionByName(batch_sums, allowMissingColumns=True).unionByName(gained, allowMissingColumns=True)
+                    .groupBy(*GROUP).agg(
+                        F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
+                        F.sum("final_revenue").cast("decimal(38,4)").alias("final_revenue"),
+                        F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
+                        F.sum("line_count").cast("bigint").alias("line_count"),
+                        F.sum("customer_count").cast("bigint").alias("customer_count")))
+
+        self._store(batch_id, unseen, aggregate)
         return True
 
     def rebuild(self, all_lines: DataFrame, batch_id: int = REBUILD) -> DataFrame:
@@ -188,11 +187,10 @@ class DashboardAggregate:
         """
         totals = customer_month_totals(all_lines, self.customers, self.geography)
         self._store(batch_id, totals.select(*GROUP, "customer_key").distinct(),
-                    lambda _: aggregate_groups(totals))
+                    lambda _: aggregate_groups(totals), rebuilt=True)
         return self.table()
 
 
-
 def aggregate_staleness(stored: DataFrame, base: DataFrame, keys: list[str] = GROUP,
                         measures: tuple[str, ...] = ("line_count", "net_revenue")) -> DataFrame:
     """Groups where a stored aggregate differs from one recomputed from its base."""

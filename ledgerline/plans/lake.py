@@ -63,11 +63,27 @@ def register_sales(spark: SparkSession, path: str, prefix: str = "web_sales") ->
 
 
 def merge_into_new_version(spark: SparkSession, table: PartitionedTable, batch: DataFrame,
-                           out: str) -> PartitionedTable:
-    """Merge ``batch`` into ``table`` and register the result as a new table version."""
-    merged = merge_changes(table.read().select(*SALES_COLUMNS), batch, KEYS)
-    write_sales_by_year(merged, out)
-    return register_sales(spark, out)
+                           out: str) -> tuple[PartitionedTable, int, int]:
+    """Merge ``batch`` into ``table``; returns the new version and the rows it added and removed.
+
+    Only the sale years that the batch touches are written anew; the new
+    version takes over the other years' files.  Sales without a time are few
+    and always written anew.
+    """
+    stored = table.read()
+    found = stored.select(*KEYS, F.col(YEAR).alias("old_year"), F.lit(True).alias("matched"))
+    tally = (batch.select(*KEYS, "operation", sale_year().alias("new_year")).join(found, KEYS, "left")
+             .groupBy("operation", "matched", "old_year", "new_year").count().collect())
+    touched = {r["old_year"] for r in tally} | {r["new_year"] for r in tally} | {None}
+    added = sum(r["count"] for r in tally if not r["matched"] or r["operation"] == "U")
+    removed = sum(r["count"] for r in tally if r["matched"] and r["operation"] in ("U", "D"))
+    in_touched = F.col(YEAR).isNull() | F.col(YEAR).isin([year for year in touched if year is not None])
+    write_sales_by_year(merge_changes(stored.where(in_touched).select(*SALES_COLUMNS), batch, KEYS), out)
+    merged = register_sales(spark, out)
+    for year in table.partitions():
+        if year not in touched:
+            merged.add_partition(year, table.location(year))
+    return merged, added, removed
 
 
 def web_sales_merge_run(spark: SparkSession, source: str) -> tuple[PartitionedTable, str]:
@@ -76,11 +92,11 @@ def web_sales_merge_run(spark: SparkSession, source: str) -> tuple[PartitionedTa
     sales = read_raw(spark, source, "web_sales")
     write_sales_by_year(sales.where(sale_year() < 2001), os.path.join(folder, "v1"))
     base = register_sales(spark, os.path.join(folder, "v1"))
-    log.commit("append", os.path.join(folder, "v1"))
+    log.commit("append", os.path.join(folder, "v1"), rows_added=base.read().count())
     build_change_batch(sales).write.parquet(os.path.join(folder, "batch"))
     batch = spark.read.parquet(os.path.join(folder, "batch"))
-    merged = merge_into_new_version(spark, base, batch, os.path.join(folder, "v2"))
-    log.commit("merge", os.path.join(folder, "v2"))
+    merged, added, removed = merge_into_new_version(spark, base, batch, os.path.join(folder, "v2"))
+    log.commit("merge", os.path.join(folder, "v2"), added, removed)
     rows_per_year_and_warehouse(merged.read()).write.parquet(os.path.join(folder, "check"))
     return merged, folder
 

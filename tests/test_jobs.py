@@ -94,3 +94,29 @@ def test_change_feed_runs_rewrite_only_touched_years(spark, medium):
     split.apply(one)
     final = split._locations(4)
     assert {y for y in final if final[y] != later.get(y)} == {1999}
+
+
+def test_merge_keeps_files_of_untouched_years(spark, medium):
+    from ledgerline.operators.history import CommitLog
+    from ledgerline.plans import lake
+
+    merged, folder = lake.web_sales_merge_run(spark, medium)
+    assert os.path.join(folder, "v1") in merged.location(1998)
+    assert os.path.join(folder, "v2") in merged.location(2000)
+    load, merge = CommitLog(spark, folder).entries().orderBy("version").collect()
+    assert load["rows_added"] > 0 and merge["rows_added"] > 0 and merge["rows_removed"] > 0
+    assert merged.read().count() == load["rows_added"] + merge["rows_added"] - merge["rows_removed"]
+
+
+def test_mart_year_inserted_again_replaces_its_rows(spark, medium):
+    from ledgerline.plans.mart import MonthlyMart
+
+    sales = read_raw(spark, medium, "web_sales")
+    mart = MonthlyMart(spark, job_folder(spark, "mart"))
+    mart.insert(sales, 0, 2000)
+    mart.insert(sales, 2001, 9999)
+    once = mart.read().select("sale_month", "sales").collect()
+    mart.insert(sales, 2000, 2000)
+    assert sorted(mart.read().select("sale_month", "sales").collect()) == sorted(once)
+    mart.insert(sales.limit(0), 2000, 2000)
+    assert not mart.read().where(F.year("sale_month") == 2000).count()

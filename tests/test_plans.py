@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from ledgerline.operators.layout import scan_time_range, write_time_partitioned
 from ledgerline.plans import lake, operations, star
+from ledgerline.session import job_folder
+from ledgerline.sources.tables import read_raw
 
 
 def plan_of(df, capsys) -> str:
@@ -30,3 +38,14 @@ def test_year_bounded_fact_read_prunes_folders(spark, small, capsys):
     text = plan_of(model.fact_in_years(1995).select("date_key", "net_revenue"), capsys)
     assert "order_year" in text and "PartitionFilters: [isnotnull(order_year" in text
     assert "ReadSchema: struct<date_key:int,net_revenue:decimal(18,4)>" in text
+
+
+def test_one_month_filter_reads_one_month_folder(spark, medium, capsys):
+    folder = os.path.join(job_folder(spark, "by_month"), "sales")
+    write_time_partitioned(read_raw(spark, medium, "web_sales"), folder, "ws_sales_time",
+                           {"sale_year": F.year("ws_sales_time"), "sale_month": F.month("ws_sales_time")})
+    month = scan_time_range(spark.read.parquet(folder), "ws_sales_time", dt.datetime(2000, 3, 1),
+                            dt.datetime(2000, 4, 1), "sale_year", "sale_month")
+    filters = [line for line in plan_of(month, capsys).splitlines() if "PartitionFilters" in line]
+    assert filters and "sale_month" in filters[0]
+    assert {r[0] for r in month.select(F.month("ws_sales_time")).distinct().collect()} == {3}
