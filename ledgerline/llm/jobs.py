@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import (chat, decontamination, fertility, licences, packing, ranking, secrets, simhash, suffixes,
+from ledgerline.llm import (decontamination, fertility, licences, packing, ranking, secrets, simhash, suffixes,
                             toxicity)
 
 
