@@ -127,6 +127,12 @@ def _repeats_in_shard(length: int):
         columns = [list(chain.from_iterable(column)) for column in zip(*parts)]
         doc, version, first, split = map(np.array, columns[:4])
         order = np.lexsort((first, version, doc))
+        # the same place of the same text comes twice if its row does, and does not repeat itself
+        fresh = np.zeros(len(order), bool)
+        fresh[:1] = True
+        for column in (doc, version, first):
+            fresh[1:] |= column[order[1:]] != column[order[:-1]]
+        order = order[fresh]
         doc, version, first, split = doc[order], version[order], first[order], split[order]
         texts = [columns[4][at] for at in order.tolist()]
         known, owner = {}, np.zeros(len(texts), np.int64)
@@ -222,10 +228,16 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
 
     def deal(batches):
         squeeze = zstandard.ZstdCompressor().compress  # neighbouring texts overlap
+        current, dealt_versions = None, set()
         for batch in batches:
             packets = defaultdict(lambda: ([], [], [], [], []))
             for doc, version, value, pairs in zip(batch.column("doc").to_pylist(), batch.column("version").to_pylist(),
                                                   as_bytes(batch.column("text")), batch.column("shared").to_pylist()):
+                if doc != current:
+                    current, dealt_versions = doc, set()
+                if version in dealt_versions:  # a repeated row; those that are not neighbours meet in their shards
+                    continue
+                dealt_versions.add(version)
                 copies = {pair["anchor"]: pair["copies"] for pair in pairs}
                 for hashes, begins, ends in anchors(value, length):
                     for anchor, begin, end in zip(hashes.tolist(), begins.tolist(), ends.tolist()):
