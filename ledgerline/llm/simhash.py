@@ -229,10 +229,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3,
                        max_bits: int = 2) -> DataFrame:
-    """``docs`` without near duplicates: of each group the document with the smallest id stays.
+    """``docs`` without near duplicates: each group leaves one row, that of the smallest id.
 
-    Rows that share an id are one document and leave one row.  All columns pass through.
+    Groups are made of texts, not of ids: different texts that share an id, or
+    have none, are documents of their own.  A row without an id stays only if
+    no row of its group has one.  All columns pass through.
     """
-    found = near_duplicates(docs, id_column, text, shingle_words, max_bits)
-    dropped = found.where(F.col("component_id") != F.col(id_column)).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns).dropDuplicates([id_column])
+    folder = job_folder(docs.sparkSession, "fingerprints")
+    version, number = "__version", "__number"
+    marked = (docs.withColumn(version, F.xxhash64(text))
+              .withColumn(number, F.coalesce(F.col(id_column).cast("long"), F.col(version))))
+    first = F.struct(F.col(id_column).isNull().alias("unnamed"), number, version)
+    (add_fingerprints(marked.select(first.alias("first"), text), text, shingle_words)
+     .groupBy("fingerprint").agg(F.min("first").alias("first")).write.parquet(folder))
+    classes = docs.sparkSession.read.parquet(folder)
+    groups = connected_components(fingerprint_links(
+        classes.select("fingerprint", F.col("fingerprint").alias("first_id")), max_bits))
+    kept = (classes.join(groups, classes.fingerprint == groups.node, "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+            .select(f"first.{number}", f"first.{version}"))
+    return marked.join(kept, [number, version], "left_semi").dropDuplicates([number, version]).select(*docs.columns)
