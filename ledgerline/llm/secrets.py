@@ -24,10 +24,14 @@ KINDS = ("assign", "access", "hex", "random")
 
 LONG = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Digests by length in hex digits (MD5, SHA-1, SHA-2), UUIDs, and names made of words and numbers.
-DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
-UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+#: UUIDs, digests by length in hex digits (MD5, SHA-1, SHA-2), and names made of words and numbers.
+KNOWN_FORM = re.compile(r"""(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}
+                        |[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})(?![0-9a-z])""",
+                        re.IGNORECASE | re.VERBOSE)
 IDENTIFIER = re.compile(r"[_/+=-]*(?:(?:[A-Za-z]{3,}\d{0,4}|[A-Za-z]{1,2}|\d+)(?:[_/+=-]+|$))+")
+WORD, PART, SEPARATORS = re.compile(r"[A-Za-z]{3,}"), re.compile(r"[A-Za-z0-9]+"), "_/+=-"
+#: Characters that words may save on tokens before they end a random string among them.
+WORDS_BETWEEN = 8
 MIN_CHARS_PER_TOKEN = 2.0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 MASK = "[secret]"
@@ -38,7 +42,7 @@ def find_secrets(text: str, encoding, min_chars_per_token: float = MIN_CHARS_PER
 
     The patterns match leftmost and without overlap within their kind.  A value
     assigned to a secret's name counts from 6 characters.  Random strings are
-    reported where no pattern matched.
+    looked for in what the patterns leave, also among the words of a path.
     """
     found = []
     lower = text.lower()
@@ -48,22 +52,58 @@ def find_secrets(text: str, encoding, min_chars_per_token: float = MIN_CHARS_PER
         found += [(*m.span(), 1) for m in ACCESS.finditer(text)]
     if any(len(word) >= LONG for word in text.split()):
         found += [(*m.span(), 2) for m in HEX.finditer(text)]
-        known = list(found)
+        known = sorted(span[:2] for span in found)
         for match in CANDIDATE.finditer(text):
-            start, end = match.span()
-            if _looks_random(match.group(), encoding, min_chars_per_token) \
-                    and not any(a < end and start < b for a, b, _ in known):
-                found.append((start, end, 3))
+            for start, end in _left_over(match, known):
+                found += [(start + a, start + b, 3) for a, b in _random_strings(text[start:end], encoding, min_chars_per_token)]
     found.sort(key=lambda span: (span[0], span[2]))
     return found
 
 
-def _looks_random(word: str, encoding, min_chars_per_token: float) -> bool:
-    if word.isalpha() or not any(map(str.isdigit, word)) or not any(map(str.isalpha, word)):
-        return False
-    if DIGEST.fullmatch(word) or UUID.fullmatch(word) or IDENTIFIER.fullmatch(word):
+def _left_over(run: re.Match, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Long pieces of a run outside ``known`` spans, UUIDs and digests, without separators in front."""
+    at, last = run.span()
+    forms = [(at + m.start(), at + m.end()) for m in KNOWN_FORM.finditer(run.group())]
+    inside = sorted([span for span in known if span[0] < last and at < span[1]] + forms)
+    pieces = []
+    for start, end in [*inside, (last, last)]:
+        piece = run.string[at:start].lstrip(SEPARATORS)
+        if len(piece) >= LONG:
+            pieces.append((start - len(piece), start))
+        at = max(at, end)
+    return pieces
+
+
+def _random_strings(piece: str, encoding, min_chars_per_token: float) -> list[tuple[int, int]]:
+    """The whole piece if it looks random, or else the stretches of its parts that do."""
+    if _looks_random(piece, encoding, min_chars_per_token):
+        return [(0, len(piece))]
+    parts = [match.span() for match in PART.finditer(piece)]
+    excess = [min_chars_per_token * len(encoding.encode_ordinary(piece[a:b])) - (b - a) for a, b in parts]
+    found, at = [], 0
+    while at < len(parts):
+        total, most, after = 0.0, 0.0, at
+        for place in range(at, len(parts)):
+            total += excess[place]
+            if total > most:
+                most, after = total, place + 1
+            if total <= max(0.0, most - WORDS_BETWEEN):
+                break
+        if after > at:
+            start, end = parts[at][0], parts[after - 1][1]
+            if end - start >= LONG and _looks_random(piece[start:end], encoding, min_chars_per_token):
+                found.append((start, end))
+        at = max(after, at + 1)
+    return found
+
+
+def _looks_random(piece: str, encoding, min_chars_per_token: float) -> bool:
+    """Whether a piece yields few characters per token; of a name, only its words count."""
+    if not any(map(str.isalpha, piece)):
         return False
-    return len(word) < min_chars_per_token * len(encoding.encode_ordinary(word))
+    words = WORD.findall(piece) if IDENTIFIER.fullmatch(piece) else [piece]
+    tokens = sum(len(encoding.encode_ordinary(word.lower() if word.isupper() else word)) for word in words)
+    return sum(map(len, words)) < min_chars_per_token * tokens
 
 
 def _listed(spans) -> str:
