@@ -8,14 +8,19 @@ looked up: a licence file is a licence, a notice line names one.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-#: Spellings that count as the same, by the licence matching guidelines of SPDX.
+#: Spellings that count as the same, by the licence matching guidelines of SPDX; applied in this order.
 SPELLINGS = {
+    "sub license": "sublicence", "sub licence": "sublicence",
     "acknowledgment": "acknowledgement", "analog ": "analogue ", "analyze": "analyse", "artifact": "artefact",
     "authorization": "authorisation", "authorized": "authorised", "favor": "favour", "fulfill ": "fulfil ",
     "initialize": "initialise", "license": "licence", "noncommercial": "non commercial",
-    "organization": "organisation", "percent ": "per cent ", "recognize": "recognise", "sub license": "sublicence",
+    "organization": "organisation", "percent ": "per cent ", "recognize": "recognise",
     "utilization": "utilisation", "while ": "whilst ", "wilful": "willful", "https": "http",
 }
 
@@ -26,18 +31,36 @@ The above copyright notice and this permission notice shall be included in all c
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
 ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ISC = f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{ISC_DISCLAIMER}"
+
+#: Short licences by SPDX identifier, with the headings that their files usually have.
+SHORT = [
+    ("MIT", MIT, ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"]),
+    ("ISC", ISC, ["ISC License", "The ISC License", "ISC License (ISC)"]),
+    ("0BSD", f"{ISC_GRANT}.\n\n{ISC_DISCLAIMER}", ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"]),
+    ("BSD-2-Clause", f"{BSD_TERMS}\n\n{BSD_DISCLAIMER}",
+     ["BSD 2-Clause License", "The 2-Clause BSD License", "BSD License", "The BSD License"]),
+    ("BSD-3-Clause", f"{BSD_TERMS}\n\n{BSD_NAMES}\n\n{BSD_DISCLAIMER}",
+     ["BSD 3-Clause License", "The 3-Clause BSD License", "BSD License", "The BSD License"]),
+]
+#: Long licences, a file each, named by SPDX identifier.  What follows the terms, on how to apply them, may be left out.
+LONG_TEXTS = Path(__file__).parent / "licence_texts"
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-#: Licence texts and common notices, by SPDX identifier.
-KNOWN = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
+#: Common notices, by SPDX identifier.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{ISC_DISCLAIMER}"),
     ("ISC", "SPDX-License-Identifier: ISC"),
-    ("0BSD", f"{ISC_GRANT}.\n\n{ISC_DISCLAIMER}"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -69,8 +92,17 @@ def beginning(body: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licences as ``(licence, text)``."""
-    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in KNOWN])
-    return spark.range(1).select(F.inline(rows))
+    rows = list(NOTICES)
+    for name, text, headings in SHORT:
+        for terms in {text, re.sub(r"(?m)^\d\. ", "* ", text)}:  # lists are numbered or have bullets
+            for heading in ["", *headings]:
+                rows += [(name, f"{heading}\n\n{terms}"), (name, f"{heading}\n\nAll rights reserved.\n\n{terms}")]
+    for file in sorted(LONG_TEXTS.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        rows += [(file.stem, text), (file.stem, terms), (file.stem, terms + end)]
+    names, texts = zip(*rows)
+    return spark.createDataFrame(pa.table({"licence": names, "text": texts}))
 
 
 def find_licences(docs: DataFrame, licences: DataFrame | None = None, id_column: str = "doc_id",
