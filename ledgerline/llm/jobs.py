@@ -1,15 +1,15 @@
 """The corpus operators applied to whole stored tables.
 
 Every job takes a session and the folder with ``documents.parquet``,
-``labels.parquet``, ``benchmark.parquet`` and ``conversations.parquet``.
+``labels.parquet``, ``benchmark.parquet``, ``embeddings.parquet`` and ``conversations.parquet``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import (decontamination, fertility, licences, packing, ranking, secrets, simhash, suffixes,
-                            toxicity)
+from ledgerline.llm import (alignment, centroids, decontamination, fertility, licences, packing, pieces, ranking,
+                            secrets, simhash, suffixes, toxicity)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,3 +67,24 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
                         (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the inertia and a digest of its centroid."""
+    return centroids.cluster_report(*centroids.cluster_vectors(_read(spark, folder, "embeddings")))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of the SentencePiece pieces of every document, the bytes they cover, and what they spell."""
+    encoded = pieces.encode_pieces(_read(spark, folder, "documents").select("doc_id", "text"))
+    return pieces.decode_pieces(encoded.drop("text")).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.element_at("piece_ends", -1).cast("long").alias("covered_bytes"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    found = alignment.align_tokens(_read(spark, folder, "documents"))
+    return found.withColumn("groups_sha256", F.coalesce(F.sha2("groups", 256), F.lit(""))).drop("groups")
