@@ -12,6 +12,7 @@ summed per document.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,10 +25,9 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from ledgerline.llm.pieces import CACHED_LENGTH, CACHED_WORDS, MODEL, SPACE, WHITE, PieceEncoder, words_between
-from ledgerline.llm.tokens import vocabulary_path
+from ledgerline.llm.pieces import MODEL, SPACE, piece_encoder
+from ledgerline.llm.tokens import byte_encoding, vocabulary_path
 from ledgerline.session import job_folder
 
 BYTE_MODEL = "byte_bpe_50k.json"
@@ -36,77 +36,77 @@ BYTE_MODEL = "byte_bpe_50k.json"
 PARTS, RUN_LINKS, FRAME_PAIRS, FAN_IN = 16, 1 << 20, 1 << 16, 32
 #: A pair is one number: the token of the second vocabulary above this bit, that of the first below.
 SIDE_BITS = 32
+#: Characters of text that are linked in one go.
+SLICE_CHARS = 1 << 20
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write bytes: visible Latin-1 letters as they are, the rest from U+0100."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
-
-
-class WordLinks(dict):
-    """Tokens and links of a word: numbers of tokens in both vocabularies, groups as text, and linked pairs.
-
-    The text of the groups is None if the tokens of one vocabulary do not spell the word.
-    """
+class TokenLinks:
+    """Tokens of texts in two vocabularies, and where they end together."""
 
     def __init__(self, byte_model: str, piece_model: str):
-        self.first = Tokenizer.from_file(byte_model)
-        self.first.encode_special_tokens = True
-        letters = byte_letters()
-        self.first_bytes = {number: bytes(letters[letter] for letter in token)
-                            for token, number in self.first.get_vocab(with_added_tokens=False).items()
-                            if all(letter in letters for letter in token)}
-        pieces = PieceEncoder(piece_model)
-        self.cutter, self.breaks = pieces.known.cutter, pieces.breaks
-        self.second_bytes = [bytes([int(name[3:5], 16)]) if self.cutter.is_byte(number) else name.replace(SPACE, " ").encode()
-                             for number, name in enumerate(map(self.cutter.id_to_piece, range(self.cutter.vocab_size())))]
-        self.words, self.odd = words_between(self.breaks), set(WHITE) - set(self.breaks)
-
-    def of_text(self, text: str) -> list[tuple]:
-        """Links of each word, with the space that both vocabularies see before the text."""
-        text = " " + text
-        # white space that pieces join to letters may also join words in the other vocabulary
-        return [self[text]] if not self.odd.isdisjoint(text) else list(map(self.__getitem__, self.words.findall(text)))
-
-    def __missing__(self, word: str) -> tuple[int, int, str | None, bytes]:
-        first, second = self.first.encode(word, add_special_tokens=False).ids, self.cutter.encode(word)
-        made = (len(first), len(second), *self._grouped(word.encode(), first, second))
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = made
-        return made
-
-    def _grouped(self, data: bytes, first: list[int], second: list[int]) -> tuple[str | None, bytes]:
-        spelt = [self.first_bytes[number] for number in first], [self.second_bytes[number] for number in second]
-        if b"".join(spelt[0]) != data or b"".join(spelt[1]) != data:
-            return None, b""
-        ends = [np.cumsum([len(token) for token in side]) for side in spelt]
-        _, *cuts = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        groups, pairs, at, to = [], [], 0, 0
-        for one, two in zip(*(cut.tolist() for cut in cuts)):
-            groups.append(f"{','.join(map(str, first[at:one + 1]))}|{','.join(map(str, second[to:two + 1]))}")
-            pairs.append(second[two] << SIDE_BITS | first[one])
-            at, to = one + 1, two + 1
-        return ";".join(groups), np.array(pairs, np.int64).tobytes()
+        self.first, self.second = byte_encoding(byte_model), piece_encoder(piece_model)
+        count = self.first.max_token_value + 1
+        first_sizes = np.zeros(count, np.int64)
+        for token in self.first.token_byte_values():
+            first_sizes[self.first.encode_single_token(token)] = len(token)
+        self.sizes = first_sizes, self.second.sizes
+        # how a token is written in the text of the groups: within a group, and at the end of its side
+        marks = zip(map(len, (first_sizes, first_sizes, self.second.sizes, self.second.sizes)), ",|,;")
+        self.written = [f"{number}{mark}" for size, mark in marks for number in range(size)]
+
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """Tokens of both vocabularies, which both see a space before the text, or None if either does not spell it.
+
+        Byte-level tokens always do.  Pieces do unless the text is rewritten, holds the mark of a space, or has unknown letters.
+        """
+        written = self.second.normalise(text)[0] if text else ""
+        if not text or written != " " + text or SPACE in text:
+            return None
+        pieces = self.second.cut(written)
+        return None if (pieces == self.second.cutter.unk_id()).any() else (np.array(self.first.encode_ordinary(written)), pieces)
+
+    def link(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups of each text as text, the number of its links, and the linked pairs of all texts.
+
+        Texts are linked as if they were one: both vocabularies have a token that ends where a text ends.
+        """
+        sides = [np.concatenate(side).astype(np.int64) for side in zip(*texts)]
+        ends = [np.cumsum(sizes[side]) for sizes, side in zip(self.sizes, sides)]
+        partner = np.searchsorted(ends[1], ends[0])
+        linked = [ends[1][partner] == ends[0], np.zeros(len(sides[1]), bool)]
+        linked[1][partner[linked[0]]] = True
+        group = [np.cumsum(side) - side for side in linked]
+        count, second_count = map(len, self.sizes)
+        codes = np.concatenate([sides[0] + count * linked[0], sides[1] + 2 * count + second_count * linked[1]])
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        written = list(map(self.written.__getitem__, codes[order].tolist()))
+        last = np.cumsum([[len(side) for side in text] for text in texts], axis=0)
+        bounds = [0, *last.sum(axis=1).tolist()]
+        groups = ["".join(written[begin:end])[:-1] for begin, end in zip(bounds, bounds[1:])]
+        links = np.diff(np.append(0, np.cumsum(linked[0]))[np.append(0, last[:, 0])])
+        return groups, links, sides[1][partner[linked[0]]] << SIDE_BITS | sides[0][linked[0]]
 
 
 @lru_cache(maxsize=1)
-def word_links(byte_model: str, piece_model: str) -> WordLinks:
-    return WordLinks(byte_model, piece_model)
+def token_links(byte_model: str, piece_model: str) -> TokenLinks:
+    return TokenLinks(byte_model, piece_model)
 
 
 def _packed(*columns: np.ndarray) -> list[bytes]:
-    """Columns of equal length as compressed frames of bounded size."""
-    squeeze, table = zstandard.ZstdCompressor().compress, np.stack(columns).astype(np.int64)
-    return [squeeze(table[:, at:at + FRAME_PAIRS].tobytes()) for at in range(0, table.shape[1], FRAME_PAIRS)]
+    """Columns of equal length as compressed frames of bounded size: steps from value to value, byte by byte."""
+    squeeze, table, frames = zstandard.ZstdCompressor().compress, np.stack(columns).astype(np.int64), []
+    for at in range(0, table.shape[1], FRAME_PAIRS):
+        steps = np.diff(table[:, at:at + FRAME_PAIRS], axis=1, prepend=0)
+        small = steps << 1 ^ steps >> 63  # the sign in the lowest bit
+        frames.append(squeeze(small.reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()))
+    return frames
 
 
 def _unpacked(frames: Iterable[bytes], columns: int) -> Iterator[np.ndarray]:
     expand = zstandard.ZstdDecompressor().decompress
-    return (np.frombuffer(expand(frame), np.int64).reshape(columns, -1) for frame in frames)
+    for frame in frames:
+        small = np.ascontiguousarray(np.frombuffer(expand(frame), np.uint8).reshape(8, -1).T).view(np.int64).reshape(columns, -1)
+        yield np.cumsum(small >> 1 ^ -(small & 1), axis=1)
 
 
 def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -121,7 +121,7 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
 def spilled(pairs: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, list[bytes], list[bytes]]]:
     """For each part, the sorted pairs of a run with their counts, and its records of pair, document and number of links."""
     part = (pairs >> SIDE_BITS) % PARTS
-    order = np.lexsort((docs, pairs, part))
+    order = np.argsort(part << 58 | pairs, kind="stable")  # links come by document, and stay so
     part, pairs, docs = part[order], pairs[order], docs[order]
     heads = _starts(pairs, docs)
     links = np.diff(heads, append=len(pairs))
@@ -196,56 +196,70 @@ def _weigh(records: pa.Table, counted: pa.Table) -> pa.Table:
     return pa.table({"number": doc, "count_sum": sums[0], "n_best": sums[1]})
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str | None]]]:
+    """Ids and texts of the batches in slices of bounded size; a longer text comes alone."""
+    for batch in batches:
+        names, texts, size = [], [], 0
+        for name, text in zip(*batch.columns):
+            names.append(name.as_py())
+            texts.append(text.as_py())
+            size += len(texts[-1] or "")
+            if size >= SLICE_CHARS:
+                yield names, texts
+                names, texts, size = [], [], 0
+        if names:
+            yield names, texts
+
+
 def align_tokens(docs: DataFrame, id_column: str = "doc_id", text: str = "text", tokenizers: str | None = None,
-                 byte_model: str = BYTE_MODEL, piece_model: str = MODEL) -> DataFrame:
+                 byte_model: str = BYTE_MODEL, piece_model: str = MODEL, with_groups: bool = False) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary meet in every row of ``docs``.
 
     Both see one space before the text.  Returns the id and ``n_a``, ``n_b``
-    (tokens), ``groups`` (the shortest runs of tokens of both that cover the same
-    bytes, as ``a1,a2|b1;a3|b2``), ``n_groups``, ``n_links`` (tokens that end
-    together, one link at the end of each group), ``n_best`` (links whose pair is
-    the most frequent of its second token, ties included) and ``count_sum`` (links
-    of the same pair in the whole table, over all links).  Null and empty texts,
-    and texts that the tokens of a vocabulary do not spell exactly, have no tokens
-    and null ``groups``.  Repeated rows count and are returned as often as they come.
+    (tokens), ``n_groups`` (the shortest runs of tokens of both that cover the same
+    bytes), ``n_links`` (tokens that end together, one link at the end of each
+    group), ``n_best`` (links whose pair is the most frequent of its second token,
+    ties included), ``count_sum`` (links of the same pair in the whole table, over
+    all links) and ``groups_sha256``, a digest of the groups written as
+    ``a1,a2|b1;a3|b2``; ``with_groups`` adds that text as ``groups``.  Null and
+    empty texts, and texts that the tokens of a vocabulary do not spell exactly,
+    have no tokens and an empty digest.  Repeated rows count and are returned as often as they come.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "token-links")
     id_type = docs.schema[id_column].dataType.simpleString()
-    schema = (f"id {id_type}, number long, n_a long, n_b long, n_groups long, groups string, part int, "
+    schema = (f"id {id_type}, number long, n_a long, n_b long, n_groups long, groups_sha256 string, groups string, part int, "
               "pairs array<binary>, records array<binary>")
     shape = to_arrow_schema(StructType.fromDDL(schema))
 
     def cut(batches):
         from pyspark import TaskContext
-        links = word_links(vocabulary_path(byte_model, tokenizers), vocabulary_path(piece_model, tokenizers))
-        number, held, owners, size = TaskContext.get().partitionId() << 32, [], [], 0
+        links = token_links(vocabulary_path(byte_model, tokenizers), vocabulary_path(piece_model, tokenizers))
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def run() -> pa.RecordBatch:
-            pairs = np.frombuffer(b"".join(held), np.int64)
-            docs_of = np.repeat([owner for owner, _ in owners], [count for _, count in owners])
+            pairs, docs_of = map(np.concatenate, zip(*held))
             rows = [{"part": part, "pairs": counts, "records": records} for part, counts, records in spilled(pairs, docs_of)]
             return pa.RecordBatch.from_pylist(rows, shape)
 
-        for batch in batches:
-            rows = []
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                first, second, groups, pairs = zip(*links.of_text(value)) if value else ((), (), (None,), ())
-                number += 1
-                if None in groups:
-                    rows.append((name, number, 0, 0, 0, None))
-                    continue
-                pairs = b"".join(pairs)
-                rows.append((name, number, sum(first), sum(second), len(pairs) // 8, ";".join(groups)))
-                held.append(pairs)
-                owners.append((number, len(pairs) // 8))
-                size += len(pairs) // 8
-                if size >= RUN_LINKS:
-                    yield run()
-                    held, owners, size = [], [], 0
-            columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), shape)] if rows else []
-            if rows:
-                yield pa.RecordBatch.from_arrays(columns + [pa.nulls(len(rows), field.type) for field in list(shape)[6:]], schema=shape)
+        for names, texts in _slices(batches):
+            tokens = list(map(links.tokens, texts))
+            rows = [{"id": name, "number": number + at, "n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": ""}
+                    for at, name in enumerate(names)]
+            spelt = [at for at, sides in enumerate(tokens) if sides]
+            if spelt:
+                groups, counts, pairs = links.link([tokens[at] for at in spelt])
+                for at, written, count in zip(spelt, groups, counts.tolist()):
+                    rows[at] |= {"n_a": len(tokens[at][0]), "n_b": len(tokens[at][1]), "n_groups": count,
+                                 "groups_sha256": hashlib.sha256(written.encode()).hexdigest(),
+                                 "groups": written if with_groups else None}
+                held.append((pairs, np.repeat(number + np.array(spelt), counts)))
+                size += len(pairs)
+            number += len(rows)
+            yield pa.RecordBatch.from_pylist(rows, shape)
+            if size >= RUN_LINKS:
+                yield run()
+                held, size = [], 0
         if held:
             yield run()
 
@@ -259,6 +273,8 @@ def align_tokens(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                .cogroup(counted.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).groupBy("part", "slice"))
                .applyInArrow(_weigh, "number long, count_sum long, n_best long")
                .groupBy("number").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best")))
-    return (stored.where("part is null").join(weighed, "number", "left")
-            .select(F.col("id").alias(id_column), "n_a", "n_b", "groups", "n_groups", F.col("n_groups").alias("n_links"),
-                    F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum")))
+    found = stored.where("part is null").join(weighed, "number", "left").select(
+        F.col("id").alias(id_column), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        "groups_sha256", "groups")
+    return found if with_groups else found.drop("groups")

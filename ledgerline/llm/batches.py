@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 
 def append_columns(frame: DataFrame, column: str, fields: str, start: Callable[[], Callable],
-                   keep_input: bool = True) -> DataFrame:
+                   keep_input: bool = True, rows: int | None = None) -> DataFrame:
     """``frame`` with the columns that ``fields`` declares, computed from ``column``.
 
     ``start`` runs once per task and returns a function from an Arrow array of
     values to one list (or Arrow array) per declared field.  Columns of
     ``frame`` that carry a declared name are replaced; all others pass through,
-    but for ``column`` itself without ``keep_input``.
+    but for ``column`` itself without ``keep_input``.  ``rows`` bounds how many
+    values are worked on, and returned, at a time.
     """
     added = StructType.fromDDL(fields)
     names = {name.lower() for name in added.fieldNames()}
@@ -30,7 +31,7 @@ def append_columns(frame: DataFrame, column: str, fields: str, start: Callable[[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in (whole.slice(at, rows) for whole in batches for at in range(0, whole.num_rows, rows or whole.num_rows)):
             made = work(batch.column(batch.num_columns - 1))
             made = [value if isinstance(value, pa.Array) else pa.array(value, kind)
                     for value, kind in zip(made, arrow_types, strict=True)]

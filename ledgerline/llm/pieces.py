@@ -9,10 +9,8 @@ pieces, and each piece is projected back to a span of bytes of the original text
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +27,8 @@ SPACE = "▁"
 WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Normaliser settings, added to a model, that make it take texts as they are: no map, no space in front, all spaces kept.
 AS_IT_IS = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
-#: Words remembered with their pieces, and the longest of them in characters.
-CACHED_WORDS, CACHED_LENGTH = 300_000, 40
+#: Characters after which a long text is cut at the next word, and texts encoded at a time.
+PART_CHARS, BATCH_ROWS = 1 << 16, 500
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -149,59 +147,50 @@ def word_breaks(names: Iterable[str]) -> str:
     return "".join(sorted(breaks))
 
 
-def words_between(breaks: str) -> re.Pattern:
-    """Words with the white space before them, and white space at the end of a text."""
-    return re.compile(f"[{breaks}]*[^{breaks}]+|[{breaks}]+" if breaks else "(?s:.+)")
-
-
 class PieceEncoder:
-    """Cuts texts into the pieces of a model, word by word, and remembers the words."""
+    """Cuts texts into the pieces of a model and finds the bytes of each piece."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             model = file.read()
         self.normalise = Normaliser(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        cutter = sentencepiece.SentencePieceProcessor(model_proto=model + AS_IT_IS)
-        self.breaks = word_breaks(name.replace(SPACE, " ") for name in map(cutter.id_to_piece, range(cutter.vocab_size())))
-        self.words = words_between(self.breaks)
-        self.known = KnownWords(cutter)
+        self.cutter = sentencepiece.SentencePieceProcessor(model_proto=model + AS_IT_IS)
+        #: What each piece spells; the unknown piece spells whatever it stands for.
+        self.spelt = [bytes([int(name[3:5], 16)]) if self.cutter.is_byte(number) else name.replace(SPACE, " ").encode()
+                      for number, name in enumerate(map(self.cutter.id_to_piece, range(self.cutter.vocab_size())))]
+        self.sizes = np.array(list(map(len, self.spelt)))
+        breaks = re.escape(word_breaks(name.decode(errors="replace") for name in self.spelt))
+        self.next_word = re.compile(f"(?<=[^{breaks}])(?=[{breaks}])" if breaks else r"\Z")
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces, and where in the UTF-8 bytes of ``text`` each ends; the next one starts there."""
         written, source = self.normalise(text)
-        found = np.frombuffer(b"".join(map(self.known.__getitem__, self.words.findall(written))), np.int32).reshape(-1, 2)
-        ends = np.cumsum(found[:, 1], dtype=np.int64)
-        if source is None:
-            return found[:, 0], np.maximum(ends - self.normalise.leading_space, 0)
-        return found[:, 0], source[ends]
-
-
-class KnownWords(dict):
-    """Id and length in bytes of each piece of a word, as the bytes of a table of 32-bit numbers."""
+        ids = self.cut(written)
+        if SPACE in written or (ids == self.cutter.unk_id()).any():
+            sizes = np.array([size for part in self._parts(written) for size in self._measured(part)])
+        else:
+            sizes = self.sizes[ids]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        return ids, source[ends] if source is not None else np.maximum(ends - self.normalise.leading_space, 0)
 
-    def __init__(self, cutter: sentencepiece.SentencePieceProcessor):
-        self.cutter = cutter
-        self.sizes = [1 if cutter.is_byte(number) else len(cutter.id_to_piece(number).replace(SPACE, " ").encode())
-                      for number in range(cutter.vocab_size())]
+    def cut(self, written: str) -> np.ndarray:
+        """Ids of the pieces of a text that is normalised already."""
+        return np.concatenate([np.zeros(0, np.int32), *map(self.cutter.encode_as_numpy, self._parts(written))])
 
-    def __missing__(self, word: str) -> bytes:
-        numbers = self.cutter.encode(word)
-        if SPACE in word or self.cutter.unk_id() in numbers:
-            sizes = self._measured(word, numbers)
-        else:
-            sizes = [self.sizes[number] for number in numbers]
-        made = array("i", chain.from_iterable(zip(numbers, sizes))).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = made
-        return made
-
-    def _measured(self, word: str, numbers: list[int]) -> Iterator[int]:
-        """Sizes where they depend on the word: of unknown letters, and of a letter that looks like the mark of a space."""
-        data, at = word.encode(), 0
-        for number, name in zip(numbers, self.cutter.encode(word, out_type=str), strict=True):
+    def _parts(self, text: str) -> Iterator[str]:
+        """The text in parts of bounded size, cut between words, where no piece reaches across."""
+        at = 0
+        while at < len(text):
+            cut = self.next_word.search(text, at + PART_CHARS) if len(text) - at > PART_CHARS else None
+            end = cut.start() if cut else len(text)
+            yield text[at:end]
+            at = end
+
+    def _measured(self, text: str) -> Iterator[int]:
+        """Sizes where they depend on the text: of unknown letters, and of a letter that looks like the mark of a space."""
+        data, at = text.encode(), 0
+        for number, name in zip(self.cutter.encode(text), self.cutter.encode(text, out_type=str), strict=True):
             start = at
             for letter in "." if self.cutter.is_byte(number) else name:
                 at += 1 if letter == SPACE and data[at] == 32 else len(letter.encode())
@@ -244,7 +233,7 @@ def encode_pieces(docs: DataFrame, text: str = "text", tokenizers: str | None =
             return [_lists(ids), _lists(ends)]
         return work
 
-    return append_columns(docs, text, "piece_ids array<int>, piece_ends array<int>", start)
+    return append_columns(docs, text, "piece_ids array<int>, piece_ends array<int>", start, rows=BATCH_ROWS)
 
 
 def decode_pieces(frame: DataFrame, ids: str = "piece_ids", tokenizers: str | None = None, model: str = MODEL) -> DataFrame:
@@ -252,6 +241,11 @@ def decode_pieces(frame: DataFrame, ids: str = "piece_ids", tokenizers: str | No
 
     def start():
         library = piece_encoder(vocabulary_path(model, tokenizers)).library
-        return lambda values: [[library.decode(value) if value else "" for value in values.to_pylist()]]
 
-    return append_columns(frame, ids, "decoded string", start)
+        def work(values):
+            bounds, numbers = values.offsets.to_numpy(), values.values.to_numpy()
+            return [[library.decode(numbers[begin:end].tolist()) if end > begin else ""
+                     for begin, end in zip(bounds, bounds[1:])]]
+        return work
+
+    return append_columns(frame, ids, "decoded string", start, rows=BATCH_ROWS)

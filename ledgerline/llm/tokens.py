@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -18,11 +19,24 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters by which JSON vocabularies write bytes: visible Latin-1 letters as they are, the rest from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
+
+
 @lru_cache(maxsize=4)
 def byte_encoding(path: str) -> tiktoken.Encoding:
-    """Byte-level encoding of a file of base64 tokens and ranks."""
+    """Byte-level encoding of a file of base64 tokens and ranks, or of a JSON file whose tokens are numbered by rank."""
     with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        if path.endswith(".json"):
+            model, letters = json.load(lines), byte_letters()
+            special = {token["content"] for token in model["added_tokens"]}
+            ranks = {bytes(map(letters.__getitem__, token)): rank
+                     for token, rank in model["model"]["vocab"].items() if token not in special}
+        else:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 

@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from ledgerline.llm import alignment, centroids, pieces
-from ledgerline.llm.tokens import vocabulary_path
+from ledgerline.llm.tokens import byte_letters, vocabulary_path
 
 TEXTS = ["", None, " ", "one two", "one two", "  two  spaces\n\n  and lines ", "odd▁mark ▁", "nul\x00 and </s> <0x41> <unk>",
          "crlf\r\nline  x", "中文字符 и кириллица \U0001F600", "it's 3,141 'll  don't", "tab\tand　wide\xa0space",
@@ -62,6 +62,13 @@ def test_few_and_no_vectors(spark):
         centroids.on_grid(np.array([1e30]), 64)
 
 
+def test_long_texts_are_cut_between_words(monkeypatch):
+    monkeypatch.setattr(pieces, "PART_CHARS", 7)
+    encode = pieces.PieceEncoder(vocabulary_path(pieces.MODEL))
+    for text in filter(None, TEXTS):
+        assert encode(text)[0].tolist() == encode.library.encode(text)
+
+
 def test_pieces_equal_the_library_and_cover_the_text(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path(pieces.MODEL))
     docs = spark.createDataFrame([(text, "kept", "old") for text in TEXTS], "text string, source string, piece_ids string")
@@ -99,7 +106,7 @@ def brute_force_alignment(texts):
     first = Tokenizer.from_file(vocabulary_path(alignment.BYTE_MODEL))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path(pieces.MODEL))
-    letters, counts, made = alignment.byte_letters(), Counter(), []
+    letters, counts, made = byte_letters(), Counter(), []
     for text in texts:
         data = (" " + (text or "")).encode()
         a, b = first.encode(" " + (text or ""), add_special_tokens=False).ids, second.encode(text or "")
@@ -107,7 +114,7 @@ def brute_force_alignment(texts):
         spelt_b = [bytes([int(second.id_to_piece(n)[3:5], 16)]) if second.is_byte(n)
                    else second.id_to_piece(n).replace("▁", " ").encode() for n in b]
         if not text or b"".join(spelt_a) != data or b"".join(spelt_b) != data:
-            made.append((0, 0, None, []))
+            made.append((0, 0, "", None, []))
             continue
         ends_a, ends_b = ({sum(map(len, side[:at + 1])): at for at in range(len(side))} for side in (spelt_a, spelt_b))
         groups, links, at, to = [], [], 0, 0
@@ -116,12 +123,13 @@ def brute_force_alignment(texts):
             at, to = ends_a[end] + 1, ends_b[end] + 1
             links.append((b[to - 1], a[at - 1]))
         counts.update(links)
-        made.append((len(a), len(b), ";".join(groups), links))
+        groups = ";".join(groups)
+        made.append((len(a), len(b), hashlib.sha256(groups.encode()).hexdigest(), groups, links))
     best = defaultdict(int)
     for (token, _), count in counts.items():
         best[token] = max(best[token], count)
-    return [(a, b, groups, len(links), len(links), sum(counts[link] == best[link[0]] for link in links),
-             sum(counts[link] for link in links)) for a, b, groups, links in made]
+    return [(a, b, len(links), len(links), sum(counts[link] == best[link[0]] for link in links),
+             sum(counts[link] for link in links), digest, groups) for a, b, digest, groups, links in made]
 
 
 @pytest.mark.parametrize("run_links, fan_in", [(1 << 20, 32), (50, 2)])
@@ -130,6 +138,7 @@ def test_alignment_matches_brute_force(spark, monkeypatch, run_links, fan_in):
     monkeypatch.setattr(alignment, "FAN_IN", fan_in)
     texts = [text and text[:600] for text in TEXTS]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = alignment.align_tokens(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(alignment, "SLICE_CHARS", run_links)
+    found = alignment.align_tokens(docs, with_groups=True).orderBy("doc_id").collect()
     assert [tuple(row)[1:] for row in found] == brute_force_alignment(texts)
     assert alignment.align_tokens(docs.where("false")).count() == 0
