@@ -76,15 +76,11 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of the SentencePiece pieces of every document, the bytes they cover, and what they spell."""
-    encoded = pieces.encode_pieces(_read(spark, folder, "documents").select("doc_id", "text"))
-    return pieces.decode_pieces(encoded.drop("text")).select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.element_at("piece_ends", -1).cast("long").alias("covered_bytes"))
+    encoded = pieces.encode_pieces(_read(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "piece_ids", F.element_at("piece_ends", -1).cast("long").alias("covered_bytes"))
+    return pieces.digest_pieces(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "covered_bytes")
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies meet in every document."""
-    found = alignment.align_tokens(_read(spark, folder, "documents"))
-    return found.withColumn("groups_sha256", F.coalesce(F.sha2("groups", 256), F.lit(""))).drop("groups")
+    return alignment.align_tokens(_read(spark, folder, "documents"))

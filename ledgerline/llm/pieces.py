@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -236,16 +237,29 @@ def encode_pieces(docs: DataFrame, text: str = "text", tokenizers: str | None =
     return append_columns(docs, text, "piece_ids array<int>, piece_ends array<int>", start, rows=BATCH_ROWS)
 
 
-def decode_pieces(frame: DataFrame, ids: str = "piece_ids", tokenizers: str | None = None, model: str = MODEL) -> DataFrame:
-    """``frame`` with ``decoded``, the text that the pieces in ``ids`` spell; null and empty lists spell an empty one."""
+def _read_back(frame: DataFrame, ids: str, tokenizers: str | None, model: str, fields: str, describe) -> DataFrame:
+    """``frame`` with what ``describe`` makes of each list of ids and the text that it spells."""
 
     def start():
         library = piece_encoder(vocabulary_path(model, tokenizers)).library
 
         def work(values):
             bounds, numbers = values.offsets.to_numpy(), values.values.to_numpy()
-            return [[library.decode(numbers[begin:end].tolist()) if end > begin else ""
-                     for begin, end in zip(bounds, bounds[1:])]]
+            lists = [numbers[begin:end].tolist() for begin, end in zip(bounds, bounds[1:])]
+            return [*zip(*[describe(listed, library.decode(listed) if listed else "") for listed in lists])]
         return work
 
-    return append_columns(frame, ids, "decoded string", start, rows=BATCH_ROWS)
+    return append_columns(frame, ids, fields, start, rows=BATCH_ROWS)
+
+
+def decode_pieces(frame: DataFrame, ids: str = "piece_ids", tokenizers: str | None = None, model: str = MODEL) -> DataFrame:
+    """``frame`` with ``decoded``, the text that the pieces in ``ids`` spell; null and empty lists spell an empty one."""
+    return _read_back(frame, ids, tokenizers, model, "decoded string", lambda listed, text: (text,))
+
+
+def digest_pieces(frame: DataFrame, ids: str = "piece_ids", tokenizers: str | None = None, model: str = MODEL) -> DataFrame:
+    """``frame`` with ``n_tokens`` and digests of the ids, joined by spaces, and of the text that they spell."""
+    def digests(listed: list[int], text: str) -> tuple[int, str, str]:
+        return len(listed), sha256(" ".join(map(str, listed)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+
+    return _read_back(frame, ids, tokenizers, model, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)

@@ -85,6 +85,8 @@ def test_pieces_equal_the_library_and_cover_the_text(spark):
                 assert library.id_to_piece(number) == f"<0x{data[begin]:02X}>" and end == begin + 1
             elif "▁" not in text:
                 assert data[begin:end].decode().replace(" ", "▁") in (library.id_to_piece(number), library.id_to_piece(number)[1:], "")
+    digests = pieces.digest_pieces(pieces.encode_pieces(docs.where("text is null"))).first()
+    assert (digests.n_tokens, digests.ids_sha256) == (1, hashlib.sha256(b"2").hexdigest())
     assert pieces.decode_pieces(pieces.encode_pieces(docs.where("false"))).count() == 0
 
 
