@@ -49,7 +49,11 @@ class ProgressLog:
         return read_or_default(lambda: self.spark.read.schema(self.schema).parquet(self.path).collect(), [])
 
     def append(self, *values) -> None:
-        self.spark.createDataFrame([tuple(values)], self.schema).write.mode("append").parquet(self.path)
+        self.extend([tuple(values)])
+
+    def extend(self, rows: list[tuple]) -> None:
+        """Record several steps in one file: all of them or none."""
+        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
 
     def new_folder(self, label: str) -> str:
         """A folder no earlier attempt has used."""

@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.checks import column_statistics, constraint_rules, count_check
 from ..session import job_folder
 from ..sources.catalog import external_table, namespace_for
-from ..sources.delimited import (good_orders, orders_as_delimited, parse_order_lines, rejected_lines,
-                                 export_delimited)
+from ..sources.delimited import (good_orders, orders_as_delimited, parse_delimited, parse_order_lines,
+                                 rejected_lines, export_delimited)
 from ..sources.tables import RAW_SCHEMAS, RAW_TABLES, read_raw, table_path
 
 
@@ -79,6 +80,55 @@ def register_external_tables(spark: SparkSession, source: str) -> DataFrame:
     return counted
 
 
+class LoadIncomplete(RuntimeError):
+    """A loaded table does not have the rows that were sent."""
+
+
+def load_folders(spark: SparkSession, folder: str, schemas: dict[str, T.StructType], out: str,
+                 expected: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Load every table in ``schemas`` from its folder of delimited text, ``folder/<table>``.
+
+    A line is read, parsed and written once: good rows go to ``out/<table>/rejected=false``
+    in the types of the schema, the others with their file and reason to
+    ``rejected=true``.  ``out`` must be new, so a repeated load never doubles a
+    row.  Fails if a table's rows differ from ``expected``.
+    """
+    tables = {}
+    for name, schema in schemas.items():
+        path = os.path.join(out, name)
+        lines = spark.read.option("lineSep", "\n").text(os.path.join(folder, name)).select(
+            F.col("value").alias("__line"), F.col("_metadata.file_name").alias("__file"))
+        parsed = parse_delimited(lines, schema, "__line").withColumn("rejected", F.col("reason").isNotNull())
+        kept = [F.when(F.col("rejected"), F.col(c)).alias(c) for c in ("__line", "__file", "reason")]
+        parsed.select(*schema.fieldNames(), *kept, "rejected").write.mode("error").partitionBy("rejected").parquet(path)
+        stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("rejected", T.BooleanType())])).parquet(path)
+        tables[name] = stored.where(~F.col("rejected")).drop("rejected")
+        if expected is not None and (rows := tables[name].count()) != expected[name]:
+            raise LoadIncomplete(f"{name}: {rows} rows loaded, {expected[name]} sent")
+    return tables
+
+
+def rejected_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The lines of a table that did not load: file, reason and line."""
+    stored = spark.read.schema("__file string, reason string, __line string, rejected boolean").parquet(os.path.join(out, table))
+    return stored.where("rejected").select(F.col("__file").alias("file_name"), "reason", F.col("__line").alias("line"))
+
+
+def control_totals(table: DataFrame, name: str) -> DataFrame:
+    """One row of figures to compare a loaded table with its source: rows, nulls, characters of text and sum of amounts."""
+    def total(kind, value, dtype: str, empty=0) -> Column:
+        parts = [F.coalesce(F.sum(value(F.col(f.name))), F.lit(0)) for f in table.schema.fields if isinstance(f.dataType, kind)]
+        return sum(parts[1:], parts[0]).cast(dtype) if parts else F.lit(empty).cast(dtype)
+
+    amounts = [F.col(f.name) for f in table.schema.fields if isinstance(f.dataType, T.DecimalType)]
+    any_amount = F.count_if(F.coalesce(*amounts).isNotNull()) > 0 if amounts else F.lit(False)
+    return table.agg(F.count(F.lit(1)).alias("loaded_rows"),
+                     total(T.DataType, lambda c: c.isNull().cast("int"), "bigint").alias("null_values"),
+                     total(T.StringType, F.length, "bigint").alias("text_characters"),
+                     F.when(any_amount, total(T.DecimalType, lambda c: c, "decimal(38,2)")).alias("amount_total")
+                     ).select(F.lit(name).alias("table_name"), "*")
+
+
 LOADED_TABLES = ("shoppers", "suppliers", "products", "purchase_orders", "order_lines", "segment_changes")
 
 

@@ -117,15 +117,16 @@ def supplier_dimension_from(suppliers: DataFrame, with_commission: bool = True)
 def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                     products: DataFrame, suppliers: DataFrame, geography: DataFrame,
                     start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                    customer_version=None) -> DataFrame:
+                    customer_version=None, order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact rows; see the module docstring for grain and measures.
 
     ``customers`` needs ``customer_key`` and ``nation_key``.  The optional
     ``customer_version`` replaces the customer key by another column computed
-    on the joined order row (used by the type 2 star).
+    on the joined order row (used by the type 2 star); ``order_columns`` are
+    columns of the order that each line keeps.
     """
     in_calendar = orders.where(F.col("o_orderdate").between(F.lit(start), F.lit(end)))
-    order_customer = (in_calendar.select("o_orderkey", "o_custkey", "o_orderdate")
+    order_customer = (in_calendar.select("o_orderkey", "o_custkey", "o_orderdate", *order_columns)
                       .join(customers.select(F.col("customer_key").alias("o_custkey"), "nation_key"),
                             "o_custkey", "inner")
                       .join(F.broadcast(geography.select(F.col("geography_key").alias("nation_key"))),
@@ -156,6 +157,7 @@ def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         F.col("l_linestatus").alias("line_status"),
         F.col("l_shipdate").alias("ship_date"),
         F.col("l_receiptdate").alias("receipt_date"),
+        *order_columns,
     )
 
 

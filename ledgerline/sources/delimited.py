@@ -99,16 +99,49 @@ def export_delimited(df: DataFrame, path: str, text_column: str = "line") -> Non
     df.select(text_column).write.mode("error").text(path)
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|",
-                   trailing_separator: bool = True) -> DataFrame:
-    """Read headerless delimited files by position under a declared schema.
+# ---------------------------------------------------------------- tables as text, without loss
 
-    A trailing separator makes each line one field longer; a spare string
-    column absorbs it so that well-formed lines are not marked corrupt.
+#: What stands for a null, and for characters that would break a line or a field; the text form of common COPY commands.
+NULL_MARK = "\\N"
+ESCAPES = {"\n": "\\n", "\r": "\\r", "|": "\\x7c"}
+
+
+def _escaped(c: Column) -> Column:
+    text = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    for character, written in ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(written))
+    return text
+
+
+def _unescaped(c: Column) -> Column:
+    """Parts between doubled backslashes are taken back one by one, so that no escape is read across two of them."""
+    def part(text: Column) -> Column:
+        for character, written in ESCAPES.items():
+            text = F.replace(text, F.lit(written), F.lit(character))
+        return text
+    whole = F.array_join(F.transform(F.split(c, r"\\\\", -1), part), "\\")
+    return F.when(F.contains(c, F.lit("\\")), whole).otherwise(c)
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Write a table as headerless text that gives back every value.
+
+    One line per row and ``|`` between fields.  A null is ``\\N``, so an empty text
+    stays empty; backslashes, line breaks and delimiters within texts are escaped.
+    """
+    fields = [F.coalesce(_escaped(F.col(f.name).cast("string")), F.lit(NULL_MARK)) for f in df.schema.fields]
+    df.select(F.concat_ws("|", *fields).alias("value")).write.mode("error").text(path, lineSep="\n")
+
+
+def parse_delimited(lines: DataFrame, schema: T.StructType, text: str = "value") -> DataFrame:
+    """The fields of each line under ``schema``, and ``reason`` where a line does not parse.
+
+    ``reason`` is null for a good line, else ``field_count`` or the name of the first field that is not of its type.
     """
-    read_schema = schema
-    if trailing_separator:
-        read_schema = T.StructType(schema.fields + [T.StructField("__spare", T.StringType())])
-    df = (spark.read.schema(read_schema).option("sep", sep).option("header", "false")
-          .option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd").csv(path))
-    return df.drop("__spare") if trailing_separator else df
+    fields = [(f.name, f.dataType, F.get("__fields", F.lit(at))) for at, f in enumerate(schema.fields)]
+    typed = {name: F.when(field != NULL_MARK, _unescaped(field) if dtype == T.StringType() else field.try_cast(dtype)) for name, dtype, field in fields}
+    split = lines.withColumn("__fields", F.split(text, r"\|", -1)).select(
+        "*", *[typed[name].alias(name) for name, _, _ in fields])
+    bad = [F.when((field != NULL_MARK) & F.col(name).isNull(), F.lit(name)) for name, _, field in fields]
+    reason = F.when(F.size("__fields") != len(fields), F.lit("field_count")).otherwise(F.coalesce(*bad))
+    return split.withColumn("reason", reason).drop("__fields")

@@ -93,7 +93,3 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder`` under its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
-
-def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read Parquet files under a declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(path)
