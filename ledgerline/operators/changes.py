@@ -39,6 +39,13 @@ def _key_match(keys: list[str], left: str, right: str) -> Column:
     return cond
 
 
+def check_matches(target: DataFrame, batch: DataFrame, keys: list[str]) -> None:
+    """Raise :class:`MergeConflict` if several batch rows match one target row."""
+    several = batch.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    if several.limit(1).count() and target.join(several, keys, "left_semi").limit(1).count():
+        raise MergeConflict("several batch rows match one target row")
+
+
 def merge_changes(target: DataFrame, batch: DataFrame, keys: list[str], op: str = "operation",
                   strict: bool = False) -> DataFrame:
     """Merge a labelled change batch into a target table.
@@ -51,9 +58,7 @@ def merge_changes(target: DataFrame, batch: DataFrame, keys: list[str], op: str
 
     Repeated keys are looked for in the batch, so the target is read once unless there are any.
     """
-    several = batch.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    if several.limit(1).count() and target.join(several, keys, "left_semi").limit(1).count():
-        raise MergeConflict("several batch rows match one target row")
+    check_matches(target, batch, keys)
     joined = (target.withColumn("__stored", F.lit(True)).alias("t")
               .join(batch.withColumn("__given", F.lit(True)).alias("b"), _key_match(keys, "t", "b"), "full_outer"))
     matched = F.col("t.__stored").isNotNull() & F.col("b.__given").isNotNull()

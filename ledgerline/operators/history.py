@@ -1,29 +1,27 @@
 """Versioned tables kept as an append-only history on ordinary Parquet.
 
-The history holds the business columns plus ``is_deleted``, in one folder
-per ``version``, with one row per key changed in that version (a removed key gets a tombstone
-row carrying its last values).  A separate commit log holds one row per
-version: parent, commit time and operation.  The state as of a version is
-the latest history row per key at or before it, minus tombstones; that is a
-grouped ``max_by`` over the version folders up to it (later folders are
-pruned) and needs no ordering of the whole table.
+Each version adds one folder with the rows of the keys it changed; a removed key
+gets a tombstone row with its last values.  A log entry names the folder, the
+parent, the commit time and the operation.  It is written last, so a commit that
+stops before it leaves no trace in any version.  The state as of a version is the
+latest row per key at or before it, minus tombstones: a grouped ``max_by`` over the
+folders up to it, which needs no ordering of the whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .progress import read_or_default
+from .changes import update_rows
+from .progress import ProgressLog
 
-
-_COMMIT_SCHEMA = ("version int, parent_version int, committed_at timestamp, operation string, generation int, "
-                  "history_schema string")
+_LOG = ("version int, parent_version int, committed_at timestamp, operation string, rows_path string, schema string, "
+        "keep_from int")
 
 
 class UnknownVersion(LookupError):
@@ -56,52 +54,63 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, folder: str, keys: list[str]):
         self.spark = spark
-        self.folder = folder
         self.keys = keys
+        self.log = ProgressLog(spark, folder, _LOG)
 
-    # -- storage
-    def _commits_path(self) -> str:
-        return os.path.join(self.folder, "commits")
-
-    def _generation(self) -> int:
-        path = os.path.join(self.folder, "generation")
-        return read_or_default(lambda: self.spark.read.parquet(path).agg(F.max("g")).first()[0], None) or 0
-
-    def _history_path(self, generation: int | None = None) -> str:
-        g = self._generation() if generation is None else generation
-        return os.path.join(self.folder, f"history-{g:04d}")
-
-    def history(self) -> DataFrame:
-        """All history rows, read under the schema recorded at the last commit."""
-        schema_json = self.commits().orderBy(F.col("version").desc()).select("history_schema").first()
-        if schema_json is None:
-            raise UnknownVersion("the table has no versions")
-        schema = T.StructType.fromJson(json.loads(schema_json[0]))
-        return self.spark.read.schema(schema).parquet(self._history_path())
+    def _entries(self) -> list:
+        """Log entries of the readable versions, oldest first; after an expiry the first one holds a whole state."""
+        entries = self.log.rows()
+        first = max((entry["keep_from"] for entry in entries if entry["keep_from"] is not None), default=None)
+        if first is not None:
+            entries = [entry for entry in entries if entry["version"] > first or entry["keep_from"] == first]
+        return sorted(entries, key=lambda entry: entry["version"])
 
     def commits(self) -> DataFrame:
-        commits = read_or_default(lambda: self.spark.read.parquet(self._commits_path()),
-                                  self.spark.createDataFrame([], _COMMIT_SCHEMA))
-        return commits.where(F.col("generation") == self._generation())
+        """One row per readable version: version, parent, commit time and operation."""
+        return self.spark.createDataFrame([tuple(entry)[:4] for entry in self._entries()], _LOG.split(", rows_path")[0])
 
     def latest_version(self) -> int | None:
-        return self.commits().agg(F.max("version")).first()[0]
+        return self._entries()[-1]["version"] if self._entries() else None
+
+    def history(self, after: int | None = None, until: int | None = None) -> DataFrame:
+        """The changed rows of the versions after ``after`` and up to ``until``, under the latest schema."""
+        entries = self._entries()
+        if not entries:
+            raise UnknownVersion("the table has no versions")
+        schema = T.StructType.fromJson(json.loads(entries[-1]["schema"]))
+        paths = [entry["rows_path"] for entry in entries
+                 if (after is None or entry["version"] > after) and (until is None or entry["version"] <= until)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # -- writes
-    def commit(self, new_state: DataFrame, version: int, committed_at: dt.datetime, operation: str) -> None:
-        """Record ``new_state`` as ``version``: append the changed rows and a commit row."""
+    def _record(self, changed: DataFrame, version: int, committed_at: dt.datetime, operation: str) -> None:
         parent = self.latest_version()
         if parent is not None and version <= parent:
             raise ValueError(f"version {version} is not after {parent}")
-        if parent is None:
-            rows = new_state.withColumn("is_deleted", F.lit(False))
-        else:
-            rows = changed_rows(self.as_of_version(parent), new_state, self.keys)
-        rows = rows.withColumn("version", F.lit(version).cast("int"))
-        rows.write.mode("append").partitionBy("version").parquet(self._history_path())
-        self.spark.createDataFrame(
-            [(version, parent, committed_at, operation, self._generation(), rows.schema.json())], _COMMIT_SCHEMA) \
-            .write.mode("append").parquet(self._commits_path())
+        rows = changed.withColumn("version", F.lit(version).cast("int"))
+        path = self.log.new_folder(f"version-{version:06d}")
+        rows.write.parquet(path)
+        self.log.append(version, parent, committed_at, operation, path, rows.schema.json(), None)
+
+    def commit(self, new_state: DataFrame, version: int, committed_at: dt.datetime, operation: str) -> None:
+        """Record ``new_state`` as ``version``.  The whole table is compared; ``update`` and ``delete`` do without."""
+        rows = new_state.withColumn("is_deleted", F.lit(False)) if self.latest_version() is None else \
+            changed_rows(self.as_of_version(self.latest_version()), new_state, self.keys)
+        self._record(rows, version, committed_at, operation)
+
+    def update(self, assignments: dict[str, Column], cond: Column, version: int, committed_at: dt.datetime) -> None:
+        """Set columns other than keys where ``cond`` holds.  Only those rows are looked at, and a condition on the keys reaches the files."""
+        if set(assignments) & set(self.keys):
+            raise ValueError("keys cannot be updated")
+        rows = self.as_of_version(self.latest_version()).where(cond)
+        old = F.struct(*rows.columns)
+        changed = update_rows(rows.withColumn("__old", old), assignments).where(~old.eqNullSafe(F.col("__old"))).drop("__old")
+        self._record(changed.withColumn("is_deleted", F.lit(False)), version, committed_at, "overwrite")
+
+    def delete(self, cond: Column, version: int, committed_at: dt.datetime) -> None:
+        """Remove the rows where ``cond`` holds; rows where it is null stay."""
+        rows = self.as_of_version(self.latest_version()).where(cond)
+        self._record(rows.withColumn("is_deleted", F.lit(True)), version, committed_at, "delete")
 
     # -- reads
     def _state(self, history: DataFrame, version: int) -> DataFrame:
@@ -112,10 +121,9 @@ class VersionedTable:
         return latest.select(*self.keys, "__row.*").where(~F.col("is_deleted")).drop("is_deleted")
 
     def as_of_version(self, version: int) -> DataFrame:
-        known = self.commits().where(F.col("version") == version).limit(1).count()
-        if not known:
+        if all(entry["version"] != version for entry in self._entries()):
             raise UnknownVersion(f"no readable version {version}")
-        return self._state(self.history(), version)
+        return self._state(self.history(until=version), version)
 
     def version_at(self, instant: dt.datetime) -> int:
         row = self.commits().where(F.col("committed_at") <= F.lit(instant)).agg(F.max("version")).first()
@@ -158,33 +166,29 @@ class VersionedTable:
         return joined.withColumn("change_type", kind).where(F.col("change_type").isNotNull()).drop("__o", "__n")
 
     def restore(self, version: int, new_version: int, committed_at: dt.datetime) -> None:
-        """Roll back to ``version`` by committing its state as ``new_version``."""
-        self.commit(self.as_of_version(version), new_version, committed_at, "replace")
+        """Roll back to ``version`` as ``new_version``; only keys changed since then are compared."""
+        touched = self.history(after=version).select(*self.keys).distinct()
+        now, then = (self.as_of_version(v).join(touched, self.keys, "left_semi") for v in (self.latest_version(), version))
+        self._record(changed_rows(now, then, self.keys), new_version, committed_at, "replace")
 
-    def expire(self, keep_from: int) -> None:
-        """Drop history that no version from ``keep_from`` on needs.
+    def expire(self, keep_from: int) -> list[str]:
+        """Forget the versions before ``keep_from``, and history that no later version needs.
 
-        Kept: the rows that make up the state at ``keep_from`` and every later
-        row.  Earlier versions stop being readable.
+        The state at ``keep_from`` takes the place of the rows that led to it.
+        The folders of those rows are removed if this object wrote them; the
+        others are returned, for whoever owns them to remove.
         """
-        history = self.history()
-        base = self._state(history, keep_from)
-        base_rows = (history.where(F.col("version") <= keep_from)
-                     .join(base.select(*self.keys), self.keys, "left_semi"))
-        payload = [c for c in history.columns if c not in self.keys and c != "version"]
-        latest_base = (base_rows.groupBy(*self.keys)
-                       .agg(F.max_by(F.struct(*payload, "version"), F.col("version")).alias("__r"))
-                       .select(*self.keys, "__r.*"))
-        kept = latest_base.unionByName(history.where(F.col("version") > keep_from))
-        g = self._generation() + 1
-        kept.write.partitionBy("version").parquet(self._history_path(g))
-        (self.commits().where(F.col("version") >= keep_from)
-         .withColumn("parent_version", F.when(F.col("version") == keep_from, F.lit(None).cast("int"))
-                     .otherwise(F.col("parent_version")))
-         .withColumn("generation", F.lit(g))
-         .write.mode("append").parquet(self._commits_path()))
-        self.spark.createDataFrame([(g,)], "g int").write.mode("append").parquet(
-            os.path.join(self.folder, "generation"))
+        entry = next((entry for entry in self._entries() if entry["version"] == keep_from), None)
+        if entry is None:
+            raise UnknownVersion(f"no readable version {keep_from}")
+        replaced = [old["rows_path"] for old in self._entries() if old["version"] <= keep_from]
+        history = self.history(until=keep_from)
+        payload = [c for c in history.columns if c not in self.keys]
+        path = self.log.new_folder(f"state-{keep_from:06d}")
+        (history.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), F.col("version")).alias("__row"))
+         .select(*self.keys, "__row.*").where(~F.col("is_deleted")).write.parquet(path))
+        self.log.append(keep_from, None, entry["committed_at"], entry["operation"], path, entry["schema"], keep_from)
+        return [old for old in replaced if not self.log.remove(old)]
 
 
 def time_travel_report(table: VersionedTable, key: str, key_value, columns: list[str],
@@ -203,31 +207,3 @@ def time_travel_report(table: VersionedTable, key: str, key_value, columns: list
                          *[F.when(F.col("key_present"), F.col(c)).alias(c) for c in columns])
         out = row if out is None else out.unionByName(row)
     return out
-
-
-class CommitLog:
-    """Version log of a table whose states are stored as whole folders.
-
-    Each commit records the version, its parent, time, operation, the folder
-    holding that state and the rows it added and removed; a layout change
-    such as compaction is a commit that adds and removes no rows.
-    """
-
-    SCHEMA = ("version int, parent_version int, committed_at timestamp, operation string, location string, "
-              "rows_added bigint, rows_removed bigint")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = os.path.join(folder, "_commits")
-
-    def entries(self) -> DataFrame:
-        return read_or_default(lambda: self.spark.read.parquet(self.path), self.spark.createDataFrame([], self.SCHEMA))
-
-    def commit(self, operation: str, location: str, rows_added: int = 0, rows_removed: int = 0,
-               committed_at: dt.datetime | None = None) -> int:
-        parent = self.entries().agg(F.max("version")).first()[0]
-        version = 1 if parent is None else parent + 1
-        at = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(version, parent, at, operation, location, rows_added, rows_removed)],
-                                   self.SCHEMA).write.mode("append").parquet(self.path)
-        return version

@@ -39,6 +39,7 @@ class ProgressLog:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.made: list[str] = []
 
     @property
     def path(self) -> str:
@@ -57,7 +58,17 @@ class ProgressLog:
 
     def new_folder(self, label: str) -> str:
         """A folder no earlier attempt has used."""
-        return os.path.join(self.folder, f"{label}-{uuid.uuid4().hex[:12]}")
+        self.made.append(os.path.join(self.folder, f"{label}-{uuid.uuid4().hex[:12]}"))
+        return self.made[-1]
+
+    def remove(self, path: str) -> bool:
+        """Delete a file or folder that this object wrote itself; anything else is left and gives false."""
+        jvm = self.spark.sparkContext._jvm
+        wanted = jvm.org.apache.hadoop.fs.Path(path)
+        own = [jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath() for folder in self.made]
+        if not any(f"{wanted.toUri().getPath()}/".startswith(f"{folder}/") for folder in own):
+            return False
+        return wanted.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(wanted, True)
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:

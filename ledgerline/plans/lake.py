@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.changes import apply_deletes, apply_latest_changes, latest_changes, merge_changes
-from ..operators.history import CommitLog
-from ..operators.progress import ProgressLog, read_or_default
+from ..operators.changes import apply_deletes, apply_latest_changes, check_matches, latest_changes, merge_changes
+from ..operators.manifest import ManifestTable
 from ..operators.layout import (DEFAULT_TARGET_FILE_BYTES, PartitionedTable, compact_partitions,
                                 partition_summary, scan_time_range, unique_name, write_time_partitioned)
 from ..session import job_folder
@@ -62,49 +61,44 @@ def register_sales(spark: SparkSession, path: str, prefix: str = "web_sales") ->
     return PartitionedTable.register(spark, unique_name(prefix), path, schema, YEAR)
 
 
-def merge_into_new_version(spark: SparkSession, table: PartitionedTable, batch: DataFrame,
-                           out: str) -> tuple[PartitionedTable, int, int]:
-    """Merge ``batch`` into ``table``; returns the new version and the rows it added and removed.
+def sales_versions(spark: SparkSession, folder: str) -> ManifestTable:
+    """The versions of a sales table stored by sale year."""
+    return ManifestTable(spark, folder, RAW_SCHEMAS["web_sales"], YEAR, write_sales_by_year)
 
-    Only the sale years that the batch touches are written anew; the new
-    version takes over the other years' files.  Sales without a time are few
-    and always written anew.
-    """
-    stored = table.read()
-    found = stored.select(*KEYS, F.col(YEAR).alias("old_year"), F.lit(True).alias("matched"))
-    tally = (batch.select(*KEYS, "operation", sale_year().alias("new_year")).join(found, KEYS, "left")
-             .groupBy("operation", "matched", "old_year", "new_year").count().collect())
-    touched = {r["old_year"] for r in tally} | {r["new_year"] for r in tally} | {None}
-    added = sum(r["count"] for r in tally if not r["matched"] or r["operation"] == "U")
-    removed = sum(r["count"] for r in tally if r["matched"] and r["operation"] in ("U", "D"))
-    in_touched = F.col(YEAR).isNull() | F.col(YEAR).isin([year for year in touched if year is not None])
-    write_sales_by_year(merge_changes(stored.where(in_touched).select(*SALES_COLUMNS), batch, KEYS), out)
-    merged = register_sales(spark, out)
-    for year in table.partitions():
-        if year not in touched:
-            merged.add_partition(year, table.location(year))
-    return merged, added, removed
-
-
-def web_sales_merge_run(spark: SparkSession, source: str) -> tuple[PartitionedTable, str]:
-    folder = job_folder(spark, "web_sales_merge")
-    log = CommitLog(spark, folder)
+
+def years_of(rows: DataFrame) -> set:
+    """Sale years of some rows, null included."""
+    return {row[0] for row in rows.select(sale_year().alias(YEAR)).distinct().collect()}
+
+
+def merge_sales(table: ManifestTable, batch: DataFrame) -> int:
+    """Merge ``batch`` into the latest version; only years in which a row changes, comes or goes are written anew."""
+    check_matches(table.read(), batch, KEYS)
+    found = table.read().select(*KEYS, sale_year().alias("old_year"), F.lit(True).alias("matched"))
+    changes = (batch.join(found, KEYS, "left").where(F.col("matched").isNull() | (F.col("operation") != "I"))
+               .select("operation", "matched", "old_year", sale_year().alias("new_year")).distinct().collect())
+    touched = {row.old_year for row in changes if row.matched}
+    touched |= {row.new_year for row in changes if row.operation != "D" or not row.matched}
+    # a matched insert leaves its row alone, in whatever year that is
+    kept = batch.where(F.col("operation") != "I").unionByName(
+        batch.where(F.col("operation") == "I").join(found.select(*KEYS), KEYS, "left_anti"))
+    return table.replace("merge", merge_changes(table.read(parts=touched), kept, KEYS), touched)
+
+
+def web_sales_merge_run(spark: SparkSession, source: str) -> ManifestTable:
+    """Version 1: the sales before 2001; version 2: with the change batch merged in."""
+    table = sales_versions(spark, job_folder(spark, "web_sales_merge"))
     sales = read_raw(spark, source, "web_sales")
-    write_sales_by_year(sales.where(sale_year() < 2001), os.path.join(folder, "v1"))
-    base = register_sales(spark, os.path.join(folder, "v1"))
-    log.commit("append", os.path.join(folder, "v1"), rows_added=base.read().count())
-    build_change_batch(sales).write.parquet(os.path.join(folder, "batch"))
-    batch = spark.read.parquet(os.path.join(folder, "batch"))
-    merged, added, removed = merge_into_new_version(spark, base, batch, os.path.join(folder, "v2"))
-    log.commit("merge", os.path.join(folder, "v2"), added, removed)
-    rows_per_year_and_warehouse(merged.read()).write.parquet(os.path.join(folder, "check"))
-    return merged, folder
+    table.commit("append", table.store(sales.where(sale_year() < 2001)))
+    batch_path = table.log.new_folder("batch")
+    build_change_batch(sales).write.parquet(batch_path)
+    merge_sales(table, spark.read.parquet(batch_path))
+    return table
 
 
 def web_sales_merge(spark: SparkSession, source: str) -> DataFrame:
     """Load the base sales by year, merge the batch as a new version, return it."""
-    merged, _ = web_sales_merge_run(spark, source)
-    return merged.read().select(*SALES_COLUMNS)
+    return web_sales_merge_run(spark, source).read()
 
 
 def rows_per_year_and_warehouse(sales: DataFrame) -> DataFrame:
@@ -114,8 +108,7 @@ def rows_per_year_and_warehouse(sales: DataFrame) -> DataFrame:
 
 def merge_result_check(spark: SparkSession, source: str) -> DataFrame:
     """Rows per sale year and warehouse after the merge."""
-    _, folder = web_sales_merge_run(spark, source)
-    return spark.read.parquet(os.path.join(folder, "check"))
+    return rows_per_year_and_warehouse(web_sales_merge_run(spark, source).read())
 
 
 # ---------------------------------------------------------------- change feed
@@ -127,91 +120,43 @@ def prepare_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return once.where(~null_key), once.where(null_key)
 
 
-_NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
-
-
 class ChangeFeedTable:
     """A sales table kept current from a change feed, one run at a time.
 
-    The table is stored by sale year.  Each version is a manifest of one
-    folder per year; a run rewrites only the years it touches (those of the
-    rows whose keys change and those of the new rows) into folders of its
-    own, and the new manifest keeps every other year's folder as it was.
-    Per key the change with the largest sequence number decides (D removes,
-    I and U upsert).  Progress rows record each version's highest applied
-    sequence number, so a stopped run resumes after the last applied change.
-    Rows with a null key are quarantined.  Nothing is overwritten.
+    Per key the change with the largest sequence number decides (D removes, I
+    and U upsert).  A run rewrites only the years it touches: those of the rows
+    whose keys change and those of the new rows.  Each version records the
+    highest applied sequence number, so a stopped run resumes after the last
+    applied change.  Rows with a null key are quarantined.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
-        self.log = ProgressLog(spark, folder, "version int, last_change_seq long, location string")
-        self.manifest = ProgressLog(spark, os.path.join(folder, "_manifest"),
-                                    "version int, sale_year int, location string")
-
-    def state(self):
-        rows = self.log.rows()
-        return max(rows, key=lambda r: r["version"]) if rows else None
-
-    def _locations(self, version: int) -> dict:
-        return {r["sale_year"]: r["location"] for r in self.manifest.rows() if r["version"] == version}
-
-    def _record(self, version: int, last_seq, folder: str, years: dict) -> None:
-        for year, location in years.items():
-            self.manifest.append(version, year, location)
-        # The progress row is written last: a run stopped before it is applied again.
-        self.log.append(version, last_seq, folder)
-
-    def _write_years(self, rows: DataFrame, label: str) -> tuple[str, dict]:
-        folder = self.log.new_folder(label)
-        write_sales_by_year(rows, folder)
-        written = {}
-        for r in read_or_default(lambda: self.spark.read.parquet(folder).select(YEAR).distinct().collect(), []):
-            written[r[0]] = os.path.join(folder, f"{YEAR}={_NULL_YEAR if r[0] is None else r[0]}")
-        return folder, written
+        self.table = sales_versions(spark, folder)
 
     def start(self, base: DataFrame) -> None:
-        if self.state() is None:
-            folder, years = self._write_years(base.select(*SALES_COLUMNS), "v000001")
-            self._record(1, None, folder, years)
+        if self.table.latest() is None:
+            self.table.commit("append", self.table.store(base.select(*SALES_COLUMNS)))
 
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.state()["version"] if version is None else version
-        locations = list(self._locations(version).values())
-        if not locations:
-            return self.spark.createDataFrame([], RAW_SCHEMAS["web_sales"])
-        return self.spark.read.schema(RAW_SCHEMAS["web_sales"]).parquet(*locations)
+        return self.table.read(version)
 
     def apply(self, feed: DataFrame) -> None:
-        current = self.state()
         applicable, quarantined = prepare_feed(feed)
-        last_seq = current["last_change_seq"]
+        last_seq = self.table.latest()["marker"]
         if last_seq is not None:
             applicable = applicable.where(F.col("change_seq") > last_seq)
             quarantined = quarantined.where(F.col("change_seq") > last_seq)
-        quarantined.write.parquet(self.log.new_folder("quarantine"))
+        quarantined.write.parquet(self.table.log.new_folder("quarantine"))
         top = applicable.agg(F.max("change_seq")).first()[0]
         if top is None:
             return
-        decided_path = self.log.new_folder("decided")
+        decided_path = self.table.log.new_folder("decided")
         latest_changes(applicable.select("change_seq", "operation", *SALES_COLUMNS), KEYS).write.parquet(decided_path)
         decided = self.spark.read.parquet(decided_path)
-        table = self.read()
-        changed_keys = decided.select(*KEYS)
-        touched = (table.join(changed_keys, KEYS, "left_semi").select(sale_year().alias(YEAR))
-                   .unionByName(decided.where(F.col("operation").isin("I", "U")).select(sale_year().alias(YEAR)))
-                   .distinct())
-        touched_years = {r[0] for r in touched.collect()}
-        in_touched = F.coalesce(sale_year().isin([y for y in touched_years if y is not None]), F.lit(False))
-        if None in touched_years:
-            in_touched = in_touched | sale_year().isNull()
-        rewritten = apply_latest_changes(table.where(in_touched), decided, KEYS).where(in_touched)
-        version = current["version"] + 1
-        folder, written = self._write_years(rewritten, f"v{version:06d}")
-        years = {y: loc for y, loc in self._locations(current["version"]).items() if y not in touched_years}
-        years.update(written)
-        self._record(version, top, folder, years)
+        touched = (years_of(self.read().join(decided.select(*KEYS), KEYS, "left_semi"))
+                   | years_of(decided.where(F.col("operation").isin("I", "U"))))
+        self.table.replace("upsert", apply_latest_changes(self.table.read(parts=touched), decided, KEYS), touched, top)
 
 
 def web_sales_cdc_upsert(spark: SparkSession, source: str, state_folder: str | None = None) -> DataFrame:
@@ -284,18 +229,6 @@ def visible_rows(table: PartitionedTable, deletes: PartitionedTable | None) -> D
     return data if deletes is None else apply_deletes(data, deletes.read(), KEYS)
 
 
-def compact_all(spark: SparkSession, table: PartitionedTable, deletes: PartitionedTable,
-                out: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
-    """Compact every partition into ``out`` with deletes folded in; return visible rows.
-
-    The compaction is recorded in the table's commit log as a version that
-    adds and removes no rows.
-    """
-    compact_partitions(table, out, table.partitions(), KEYS, deletes, target_bytes)
-    CommitLog(spark, out).commit("replace", out)
-    return visible_rows(table, deletes)
-
-
 def compact_selected(spark: SparkSession, table: PartitionedTable, deletes: PartitionedTable, out: str,
                      min_year: int = 2000, min_files: int = 5, min_delete_files: int = 2,
                      target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
@@ -314,7 +247,6 @@ def compact_selected(spark: SparkSession, table: PartitionedTable, deletes: Part
     plan = spark.read.parquet(out_plan)
     selected = [r[0] for r in plan.where(F.col("compacted")).select(YEAR).collect()]
     compact_partitions(table, os.path.join(out, "data"), selected, KEYS, deletes, target_bytes)
-    CommitLog(spark, out).commit("replace", os.path.join(out, "data"))
     visible = (visible_rows(table, deletes).groupBy(sale_year().alias(YEAR))
                .agg(F.count(F.lit(1)).alias("visible_rows")))
     return (plan.join(visible, plan[YEAR].eqNullSafe(visible[YEAR]), "left").drop(visible[YEAR])

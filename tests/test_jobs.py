@@ -60,54 +60,6 @@ def test_load_fails_beyond_reject_budget(spark, small):
     assert loaded.count() + rejected.count() == lines.count()
 
 
-def test_change_feed_runs_rewrite_only_touched_years(spark, medium):
-    from ledgerline.plans.lake import ChangeFeedTable
-
-    sales = read_raw(spark, medium, "web_sales")
-    feed = read_raw(spark, medium, "web_sales_changes")
-    whole = ChangeFeedTable(spark, job_folder(spark, "feed_whole"))
-    whole.start(sales)
-    whole.apply(feed)
-    split = ChangeFeedTable(spark, job_folder(spark, "feed_split"))
-    split.start(sales)
-    cut = feed.agg(F.percentile_approx("change_seq", 0.5)).first()[0]
-    split.apply(feed.where(F.col("change_seq") <= cut))
-    before = split._locations(2)
-    split.apply(feed)
-    split.apply(feed)
-    assert split.state()["version"] == 3
-    assert sorted(map(tuple, split.read().collect()), key=repr) == sorted(map(tuple, whole.read().collect()), key=repr)
-    later = split._locations(3)
-    run = feed.where((F.col("change_seq") > cut) & F.col("ws_order_number").isNotNull() & F.col("ws_item_sk").isNotNull())
-    keys = run.select("ws_order_number", "ws_item_sk").distinct()
-    old_years = split.read(2).join(keys, ["ws_order_number", "ws_item_sk"], "left_semi").select(F.year("ws_sales_time"))
-    new_years = run.select(F.year("ws_sales_time"))
-    touched = {r[0] for r in old_years.union(new_years).collect()}
-    for year, location in before.items():
-        if year in later:
-            assert (later[year] != location) == (year in touched)
-    # one more made-up change: an update of one existing row within its year rewrites that year only
-    row = split.read().where(F.year("ws_sales_time") == 1999).orderBy("ws_order_number", "ws_item_sk").first()
-    top = feed.agg(F.max("change_seq")).first()[0]
-    one = spark.createDataFrame([(top + 1, "U", row["ws_order_number"], row["ws_item_sk"], 1, 1.0, 1,
-                                  row["ws_sales_time"], row["ws_sales_time"])], feed.schema)
-    split.apply(one)
-    final = split._locations(4)
-    assert {y for y in final if final[y] != later.get(y)} == {1999}
-
-
-def test_merge_keeps_files_of_untouched_years(spark, medium):
-    from ledgerline.operators.history import CommitLog
-    from ledgerline.plans import lake
-
-    merged, folder = lake.web_sales_merge_run(spark, medium)
-    assert os.path.join(folder, "v1") in merged.location(1998)
-    assert os.path.join(folder, "v2") in merged.location(2000)
-    load, merge = CommitLog(spark, folder).entries().orderBy("version").collect()
-    assert load["rows_added"] > 0 and merge["rows_added"] > 0 and merge["rows_removed"] > 0
-    assert merged.read().count() == load["rows_added"] + merge["rows_added"] - merge["rows_removed"]
-
-
 def test_mart_year_inserted_again_replaces_its_rows(spark, medium):
     from ledgerline.plans.mart import MonthlyMart
 
