@@ -1,8 +1,9 @@
 """Conversations as training texts of limited length, with a loss mask.
 
-Prefix sums of turn lengths cut a conversation into spans of whole turns.  Each
-span becomes one text: the system turn, some of the turns before the span as
-history, and its own turns.  Only the assistant's own turns of the span are under
+Prefix sums of turn tokens cut a conversation into spans of whole turns.  Each
+span becomes one text: the system turn, the turns just before the span as
+history, and its own turns.  A very long turn is a span of its own; the other
+cuts and their history are as if it were not there.  Only the assistant's own turns of the span are under
 the loss mask, so every answer is learnt once however often it is repeated.
 
 A turn is written ``<|start|>role<|text|>content<|end|>``.  In roles and contents
@@ -15,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BUDGET_TOKENS, HISTORY_TOKENS = 2048, 256
-CHARS_PER_TOKEN, MARK_TOKENS = 4, 4
+MARK_TOKENS = 4
+#: A turn of more than this share of the room for new turns is a span of its own.
+LONG_TURN = 0.25
+#: About what byte-level vocabularies make one token of: five letters of a word, an ideograph, three digits, a sign.
+TOKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]|[\p{IsLatin}]{1,5}|\p{L}{1,3}|\p{N}{1,3}|[^\s\p{L}\p{N}]|\s{2,}"
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 
 
@@ -32,36 +37,39 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
 
     Returns ``conv_id``, ``part`` (from 0), ``text``, ``n_repeated`` (leading
     turns that an earlier part has too) and ``loss_spans`` (start and end of each learnt
-    content in code points, end exclusive).  Tokens are estimated from
-    characters.  Texts with more than one new turn keep to ``budget``; a turn that is longer
-    stands alone.  Null texts and roles are empty; turns with equal numbers are
+    content in code points, end exclusive).  Tokens are taken from a column ``n_tokens`` if
+    there is one, and else estimated from the text.  Texts keep to ``budget`` unless one
+    turn alone is longer.  Null texts and roles are empty; turns with equal numbers are
     ordered by role and text; repeated rows are repeated turns.
     """
-    by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    whole = Window.partitionBy("conv_id")
-    numbered = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                             F.coalesce("text", F.lit("")).alias("text"))
+    conversation = Window.partitionBy("conv_id")
+    by_turn = conversation.orderBy("turn", "role", "text")
+    counted = F.col("n_tokens") if "n_tokens" in turns.columns else F.regexp_count("text", F.lit(TOKEN))
+    numbered = (turns.withColumns({"role": F.coalesce("role", F.lit("")), "text": F.coalesce("text", F.lit(""))})
+                .select("conv_id", "turn", "role", "text", (F.coalesce(counted, F.lit(0)) + MARK_TOKENS).alias("tokens"))
                 .withColumn("number", F.row_number().over(by_turn))
-                .withColumn("tokens", F.ceil(F.length("text") / CHARS_PER_TOKEN) + MARK_TOKENS)
                 .withColumn("system", (F.col("number") == 1) & (F.col("role") == "system"))
-                .withColumn("body", F.when(F.col("system"), 0).otherwise(F.col("tokens"))))
-    # spans end at multiples of the step; the longest turn is the most that a span can exceed it by
-    room = budget - history - F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole)
-    placed = (numbered.withColumn("until", F.sum("body").over(by_turn.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("step", F.greatest(F.lit(1), room - F.max("body").over(whole)))
-              .withColumn("part", F.expr("greatest(until - 1, 0) div step")))
-    spans = (placed.groupBy("conv_id", "part")
-             .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text", "until", "body", "system"))).alias("own")))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    empty = F.slice("own", 1, 0)
-    before = F.coalesce(F.lag("own").over(in_order), empty)
-    parts = (spans.withColumn("before", before).withColumn("first", F.first("own").over(in_order))
-             .withColumn("place", F.row_number().over(in_order) - 1)
-             .withColumn("begin", F.col("own")[0]["until"] - F.col("own")[0]["body"])
+                .withColumn("body", F.when(F.col("system"), 0).otherwise(F.col("tokens")).cast("long")))
+    room = F.greatest(F.lit(8), budget - history - F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(conversation))
+    so_far = by_turn.rowsBetween(Window.unboundedPreceding, 0)
+    # a span ends where the sum of its turns passes a multiple of the step; the last one exceeds it by a short turn at most
+    placed = (numbered.withColumn("room", room).withColumn("long", F.col("body") > LONG_TURN * F.col("room"))
+              .withColumn("short", F.when(F.col("long"), 0).otherwise(F.col("body")))
+              .withColumn("until", F.sum("short").over(so_far)).withColumn("begin", F.col("until") - F.col("short"))
+              .withColumn("part", F.struct(
+                  F.sum(F.col("long").cast("int")).over(so_far).alias("after_long"), (~F.col("long")).alias("own"),
+                  F.when(F.col("long"), 0).otherwise(F.floor(F.greatest(F.col("until") - 1, F.lit(0)) / (
+                      (1 - LONG_TURN) * F.col("room")))).alias("span"))))
+    turn = F.struct("number", "role", "text", "system")
+    # every short turn has tokens, so this list is bounded by the history's budget; long turns fit into no history
+    earlier = F.collect_list(F.when(~F.col("system") & ~F.col("long"), turn)).over(conversation.orderBy("begin").rangeBetween(-history, -1))
+    spans = (placed.withColumn("earlier", earlier).groupBy("conv_id", "part")
+             .agg(F.array_sort(F.collect_list(turn)).alias("own"), F.min_by("earlier", "number").alias("earlier")))
+    in_order = conversation.orderBy("part")
+    parts = (spans.withColumn("first", F.first("own").over(in_order)).withColumn("place", F.row_number().over(in_order) - 1)
              .withColumn("repeated", F.concat(
-                 F.when(F.col("place") > 0, F.filter("first", lambda turn: turn["system"])).otherwise(empty),
-                 F.filter("before", lambda turn: ~turn["system"] & (
-                     F.col("begin") - turn["until"] + turn["body"] <= history)))))
+                 F.when(F.col("place") > 0, F.filter("first", lambda turn: turn["system"])).otherwise(F.slice("own", 1, 0)),
+                 F.array_sort("earlier"))))
     written = (parts.withColumn("n_repeated", F.size("repeated"))
                .withColumn("turns", F.transform(F.concat("repeated", "own"), lambda turn, at: F.struct(
                    F.concat(F.lit(START), escape(turn["role"]), F.lit(TEXT)).alias("head"),

@@ -73,8 +73,12 @@ NOTICES = [
 
 
 def body(text: Column) -> Column:
-    """Lower-case text without its copyright lines."""
-    return F.regexp_replace(F.lower(text), r"(?m)^[ \t#*/;-]*(copyright\b|\(c\)|©)[^\n]*$", "")
+    """Lower-case text without its copyright lines.
+
+    A line that goes on about the copyright notice, its holders or the law belongs to the terms.
+    """
+    return F.regexp_replace(F.lower(text), r"(?m)^[ \t#*/;-]*(copyright\b(?!\s+(notices?|holders?|owners?|licen[sc]e|laws?|"
+                                           r"statements?|interests?|and|or|in|is|by law)\b)|\(c\)|©)[^\n]*$", "")
 
 
 def canonical(body: Column) -> Column:
@@ -112,26 +116,27 @@ def find_licences(docs: DataFrame, licences: DataFrame | None = None, id_column:
     ``text_licence`` is set if the entire text is a licence of ``licences(licence,
     text)``; ``notice_licences`` lists the licences that whole lines of a longer
     text are equal to, and ``n_notices`` counts those lines.  Licences with equal forms give the first by name.
-    Null and empty texts have none; repeated rows are all returned; rows without
-    an id are returned without licences.
+    Null and empty texts have none.  Repeated rows are all returned, with the same
+    figures, and different texts under one id, or without one, have each their own.
     """
     known = (licences if licences is not None else known_licences(docs.sparkSession)).where("text is not null")
     digests = (known.select("licence", body(F.col("text")).alias("body")).where(beginning(F.col("body")) != "")
                .select("licence", beginning(F.col("body")).alias("begins"), F.sha2(canonical(F.col("body")), 256).alias("digest"))
                .groupBy("begins", "digest").agg(F.min("licence").alias("licence")))
     # exploding a single value keeps the plan from computing it again for each use, or before a filter
-    bodies = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"),
-                                                             F.explode(F.array(body(F.col(text)))).alias("body"))
+    version = F.xxhash64(text).alias("version")
+    bodies = docs.select(version, F.explode(F.array(body(F.col(text)))).alias("body"))
     lines = F.when(F.contains("body", F.lit("\n")), F.split("body", "\n")).otherwise(F.array().cast("array<string>"))
-    units = bodies.select("id", F.posexplode(F.concat(F.array("body"), lines)).alias("pos", "unit"))
+    units = bodies.select("version", F.posexplode(F.concat(F.array("body"), lines)).alias("pos", "unit"))
     likely = (units.withColumn("begins", beginning(F.col("unit")))
               .join(digests.select("begins").distinct(), "begins", "left_semi"))
-    found = (likely.select("id", "pos", F.explode(F.array(F.sha2(canonical(F.col("unit")), 256))).alias("digest"))
-             .join(digests, "digest").groupBy("id")
+    # repeated texts give the same positions again, so positions are counted and not rows
+    found = (likely.select("version", "pos", F.explode(F.array(F.sha2(canonical(F.col("unit")), 256))).alias("digest"))
+             .join(digests, "digest").groupBy("version")
              .agg(F.min(F.when(F.col("pos") == 0, F.col("licence"))).alias("text_licence"),
                   F.array_sort(F.collect_set(F.when(F.col("pos") > 0, F.col("licence")))).alias("notice_licences"),
-                  F.count(F.when(F.col("pos") > 0, 1)).alias("n_notices")))
-    return (docs.select(F.col(id_column).alias("id")).join(found, "id", "left")
+                  F.size(F.collect_set(F.when(F.col("pos") > 0, F.col("pos")))).cast("long").alias("n_notices")))
+    return (docs.select(F.col(id_column).alias("id"), version).join(found, "version", "left")
             .select(F.col("id").alias(id_column), "text_licence",
                     F.coalesce("notice_licences", F.array().cast("array<string>")).alias("notice_licences"),
                     F.coalesce("n_notices", F.lit(0)).alias("n_notices")))

@@ -21,7 +21,8 @@ from ledgerline.llm.training import held_out, labelled_sample
 
 TOXIC_FROM = 0.3
 SPAN_WORDS = 2
-WORST_ONE_IN = 40
+#: Spans in a window, the toxicity in it that makes it fully toxic, and the toxicity from which a span counts.
+WINDOW_SPANS, FULLY_TOXIC, SPAN_FROM = 50, 3.4, 0.05
 SIZES = (4, 5, 6, 8)
 BUCKET_BITS = 22
 #: N-grams seen in fewer texts of the sample are left out; they would only be learnt by heart.
@@ -197,7 +198,7 @@ def _texts_with(buckets: np.ndarray, ends: np.ndarray, owner: np.ndarray, label:
 
 
 def toxic_share(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
-    """Mean toxicity of the most toxic spans of each text, one span in WORST_ONE_IN; 0 for a text without spans."""
+    """Toxicity of the worst window of each text, from 0 to 1; 0 for a text without spans."""
     found, owner_of = [np.zeros(0)], [np.zeros(0, np.int64)]
     for owners, parts in pieces(texts):
         data, heads, part = spans_of(parts)
@@ -212,12 +213,12 @@ def toxic_share(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
         found.append(1 / (1 + np.exp(-np.clip(logit + weights[-1], -30, 30))))
         owner_of.append(np.array(owners)[part])
     toxic, owner = np.concatenate(found), np.concatenate(owner_of)
-    spans = np.bincount(owner, minlength=len(texts))
-    taken = -(-spans // WORST_ONE_IN)
-    order = np.lexsort((-toxic, owner))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(spans) - spans, spans)
-    worst = order[rank < taken[owner[order]]]
-    return np.bincount(owner[worst], toxic[worst], len(texts)) / np.maximum(taken, 1)
+    total = np.append(0, np.cumsum(np.where(toxic < SPAN_FROM, 0, toxic)))
+    begin, last = np.arange(len(toxic)), np.cumsum(np.bincount(owner, minlength=len(texts)))
+    windows = total[np.minimum(begin + WINDOW_SPANS, last[owner])] - total[begin]
+    worst = np.zeros(len(texts))
+    np.maximum.at(worst, owner, np.minimum(windows / FULLY_TOXIC, 1))
+    return worst
 
 
 def add_toxicity(docs: DataFrame, labels: DataFrame, name: str = "score", id_column: str = "doc_id",
