@@ -10,9 +10,11 @@ partitions keep their files, and no file is ever deleted or overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import uuid
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,33 +228,35 @@ def recluster(df: DataFrame, dist_key: str, sort_keys: list[str], tie_breakers:
     return spread.sortWithinPartitions(*sort_keys)
 
 
-def z_value(columns: list[str], bounds: DataFrame, bits: int = 16) -> Column:
-    """Morton code interleaving ``bits`` bits of each column scaled to its range.
-
-    ``bounds`` is a one-row DataFrame of ``min_<c>`` and ``max_<c>`` already
-    joined onto the rows.
-    """
-    scaled = []
-    for c in columns:
-        lo, hi = F.col(f"__min_{c}").cast("double"), F.col(f"__max_{c}").cast("double")
-        width = F.greatest(hi - lo, F.lit(1.0))
-        v = F.least(F.floor((F.col(c).cast("double") - lo) / width * ((1 << bits) - 1)),
-                    F.lit((1 << bits) - 1)).cast("long")
-        scaled.append(F.coalesce(v, F.lit(0).cast("long")))
+def interleaved_bits(ranks: list[Column], bits: int) -> Column:
+    """Morton code: the bits of all ranks, taken in turn."""
     z = F.lit(0).cast("long")
-    k = len(columns)
-    for b in range(bits):
-        for i, v in enumerate(scaled):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(v, b).bitwiseAND(F.lit(1)), b * k + i))
+    for bit in range(bits):
+        for at, rank in enumerate(ranks):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(ranks) + at))
     return z
 
 
-def recluster_interleaved(df: DataFrame, columns: list[str], bits: int = 16) -> DataFrame:
-    """Order rows by a Z-order value so each column gets equal weight for skipping."""
-    bounds = df.agg(*[F.min(c).alias(f"__min_{c}") for c in columns],
-                    *[F.max(c).alias(f"__max_{c}") for c in columns])
-    with_bounds = (df.withColumn("__one", F.lit(1))
-                   .join(F.broadcast(bounds.withColumn("__one", F.lit(1))), "__one").drop("__one"))
-    zed = with_bounds.withColumn("z_value", z_value(columns, bounds, bits))
-    return (zed.drop(*[f"__min_{c}" for c in columns], *[f"__max_{c}" for c in columns])
-            .repartitionByRange("z_value").sortWithinPartitions("z_value"))
+def recluster_interleaved(df: DataFrame, columns: list[str], tie_breakers: tuple[str, ...] = (), bits: int = 8,
+                          partitions: int | None = None) -> DataFrame:
+    """Order rows by a Z-order value so each column gets equal weight for skipping.
+
+    A value counts by its rank among ``2 ** bits`` quantiles of its column, so a few
+    far-off values do not press all others together.  Rows with one Z-order
+    value are split over several tasks by the ``tie_breakers``.
+    """
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    shares = [at / (1 << bits) for at in range(1, 1 << bits)]
+    splits = [[-math.inf, *sorted(set(found)), math.inf]
+              for found in numbers.approxQuantile(columns, shares, 0.25 / (1 << bits))]
+    ranked = df.select("*", *[F.col(c).cast("double").alias(f"__value_{c}") for c in columns])
+    ranked = Bucketizer(splitsArray=splits, inputCols=[f"__value_{c}" for c in columns],
+                        outputCols=[f"__rank_{c}" for c in columns], handleInvalid="keep").transform(ranked)
+    # a frequent value leaves fewer different quantiles, which are spread over all bits again; nulls come last
+    ranks = [F.least(F.floor(F.col(f"__rank_{c}") * F.lit((1 << bits) / (len(found) - 1))), F.lit((1 << bits) - 1)).cast("long")
+             for c, found in zip(columns, splits)]
+    z = interleaved_bits(ranks, bits)
+    spread = ranked.withColumn("z_value", z).drop(*[f"__{kind}_{c}" for c in columns for kind in ("value", "rank")])
+    keys = ["z_value", *tie_breakers]
+    return (spread.repartitionByRange(partitions, *keys) if partitions else spread.repartitionByRange(*keys)) \
+        .sortWithinPartitions(*keys)

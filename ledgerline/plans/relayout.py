@@ -69,5 +69,6 @@ def interleaved_recluster(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite the fact ordered by a Z-order value over date, customer and product keys."""
     model = star_model(spark, source)
     out = os.path.join(job_folder(spark, "fact_zorder"), "fact_sales")
-    recluster_interleaved(model.fact, ["date_key", "customer_key", "product_key"]).write.parquet(out)
+    recluster_interleaved(model.fact, ["date_key", "customer_key", "product_key"],
+                          ("order_id", "line_number")).write.parquet(out)
     return spark.read.parquet(out).select(*FACT_COLUMNS, "z_value")
