@@ -1,13 +1,15 @@
 """Near duplicates by SimHash fingerprints, found with vantage-point trees.
 
-Every text gets a 64-bit fingerprint.  A vantage-point tree fitted on a sample
-of the fingerprints splits all of them into shards by their Hamming distance to
-a few chosen fingerprints.  By the triangle inequality, a fingerprint can have
-partners beyond a boundary only if it lies within the search radius of it; such
+Every text gets a 64-bit fingerprint.  Two fingerprints that differ in at most
+``n`` bits agree in at least one of ``n + 1`` blocks of bits, so each fingerprint
+is sent once per block to the shard of that block's value, however many there
+are.  A shard that is too large for one task is split by the Hamming distance to
+one of its fingerprints.  By the triangle inequality, a fingerprint can have
+partners beyond the boundary only if it lies within the search radius of it; such
 fingerprints are also sent, as visitors, to the shard behind the boundary.  Each
-shard then searches a tree of its own down to small leaves and compares exactly
-there, so no pair within the radius is missed.  A shard returns one link per
-linked fingerprint, never all pairs.
+shard then searches a vantage-point tree of its own down to small leaves and
+compares exactly there, so no pair within the radius is missed.  A shard returns
+one link per linked fingerprint, never all pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerline.llm.batches import append_columns, as_bytes
@@ -24,9 +26,9 @@ from ledgerline.llm.components import connected_components
 from ledgerline.session import job_folder
 
 SEED = 42
-#: Fingerprints that one shard holds on average, and sampled fingerprints per shard that place the boundaries.
+#: Fingerprints that one shard holds on average; a shard of more than ``SPLIT_FROM`` times as many is split.
 SHARD_SIZE = 20_000
-SAMPLE_PER_SHARD = 64
+SPLIT_FROM = 4
 LEAF_SIZE = 256
 BLOCK = 1 << 15
 
@@ -79,40 +81,6 @@ def _boundary(points: np.ndarray):
     return None
 
 
-def plant_tree(sample: np.ndarray, shards: int):
-    """Nested ``(vantage, radius, inside, outside)`` nodes over numbered leaves, from sampled fingerprints."""
-    numbers = iter(range(2 * shards + 1))
-
-    def grow(points: np.ndarray, leaves: int):
-        split = _boundary(points) if leaves > 1 and len(points) > 1 else None
-        if split is None:
-            return next(numbers)
-        vantage, radius = split
-        inside = distance(points, vantage) <= radius
-        return vantage, radius, grow(points[inside], leaves // 2), grow(points[~inside], leaves - leaves // 2)
-
-    return grow(sample, shards)
-
-
-def route(tree, points: np.ndarray, reach: int):
-    """Yield ``(leaf, members, visitors)`` as positions in ``points``.
-
-    Every point is a member of one leaf.  Of two points within ``reach`` in
-    different leaves, one visits the leaf of the other.
-    """
-    waiting = [(tree, np.arange(len(points)), np.arange(0))]
-    while waiting:
-        node, members, visitors = waiting.pop()
-        if not len(members) and not len(visitors):
-            continue
-        if not isinstance(node, tuple):
-            yield node, members, visitors
-            continue
-        vantage, radius, inside, outside = node
-        halves = _halves(points, vantage, radius, members, visitors, reach)
-        waiting += [(branch, *half) for branch, half in zip((inside, outside), halves, strict=True)]
-
-
 def _halves(points: np.ndarray, vantage, radius: int, members: np.ndarray, visitors: np.ndarray, reach: int):
     """Members and visitors inside and outside the ball around ``vantage``, by the triangle inequality."""
     far, guests = distance(points[members], vantage), distance(points[visitors], vantage)
@@ -161,43 +129,83 @@ def link_within(points: np.ndarray, members: np.ndarray, visitors: np.ndarray, r
 
 def _links_of_shard(reach: int):
     def work(shard: pa.Table) -> pa.Table:
-        ids = shard.column("first_id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        points = shard.column("fingerprint").to_numpy()[order].view(np.uint64)
-        member = shard.column("member").to_numpy(zero_copy_only=False)[order]
-        ids = ids[order]
-        root = link_within(points, np.flatnonzero(member), np.flatnonzero(~member), reach)
-        linked = root != np.arange(len(root))
-        return pa.table({"a": ids[linked], "b": ids[root[linked]]})
+        prints = np.sort(shard.column("fingerprint").to_numpy()[shard.column("member").to_numpy(zero_copy_only=False)])
+        guests = np.setdiff1d(shard.column("fingerprint").to_numpy(), prints)
+        prints = np.concatenate([prints, guests])
+        everywhere = np.arange(len(prints))
+        members, visitors = np.split(everywhere, [len(prints) - len(guests)])
+        root = link_within(prints.view(np.uint64), members, visitors, reach)
+        linked = root != everywhere
+        return pa.table({"a": prints[linked], "b": prints[root[linked]]})
     return work
 
 
-def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all ``classes(fingerprint, first_id)`` within ``max_bits`` bits.
+def deal_by_blocks(prints: DataFrame, max_bits: int, shards: int) -> DataFrame:
+    """``(fingerprint, shard, member)`` with one row per fingerprint and shard that holds one of its blocks.
+
+    The 64 bits are cut into ``max_bits + 1`` blocks, one of which any two
+    fingerprints within ``max_bits`` bits have in common.
+    """
+    bounds = [64 * n // (max_bits + 1) for n in range(max_bits + 2)]
+    places = [F.pmod(F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)),
+                     F.lit(shards)) for low, high in zip(bounds, bounds[1:])]
+    return prints.select("fingerprint", F.explode(F.array_distinct(F.array(*places))).alias("shard"),
+                         F.lit(True).alias("member"))
+
+
+def _boundaries(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """``(shard, vantage, radius)``: the distance from the vantage point that parts each large shard most evenly."""
+    by_distance = (rows.where("member").join(large, "shard")
+                   .groupBy("shard", "vantage", F.expr("bit_count(fingerprint ^ vantage)").alias("radius"))
+                   .agg(F.count("*").alias("n")))
+    shard = Window.partitionBy("shard")
+    uneven = F.abs(2 * F.sum("n").over(shard.orderBy("radius")) - F.sum("n").over(shard))
+    return (by_distance.withColumn("uneven", uneven).withColumn("last", F.max("radius").over(shard))
+            .where("radius < last").groupBy("shard", "vantage").agg(F.min_by("radius", F.struct("uneven", "radius")).alias("radius")))
+
+
+def split_large_shards(rows: DataFrame, reach: int) -> DataFrame:
+    """``rows(fingerprint, shard, member)`` with every large shard split at distances from vantage points.
 
-    ``classes`` has one row per fingerprint.  The tree is fitted on a sample of
-    about ``SAMPLE_PER_SHARD`` fingerprints per shard; every row is searched.
+    Each pass halves the large shards, about, and writes only their rows anew.
     """
-    rows = classes.count()
-    shards = max(1, -(-rows // SHARD_SIZE))
-    share = min(1.0, shards * SAMPLE_PER_SHARD / max(rows, 1))
-    drawn = (classes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(share * (1 << 30)))
-             .select("fingerprint").toArrow().column(0).to_numpy())
-    tree = plant_tree(np.sort(drawn).view(np.uint64), shards)
-
-    def send(batches):
-        for batch in batches:
-            points = batch.column(0).to_numpy().view(np.uint64)
-            for leaf, members, visitors in route(tree, points, max_bits):
-                rows_out = batch.take(pa.array(np.concatenate([members, visitors])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows_out.num_rows, leaf, np.int32)), *rows_out.columns,
-                     pa.array(np.arange(rows_out.num_rows) < len(members))],
-                    ["shard", "fingerprint", "first_id", "member"])
-
-    sent = (classes.select("fingerprint", F.col("first_id").cast("long"))
-            .mapInArrow(send, "shard int, fingerprint long, first_id long, member boolean"))
-    return sent.groupBy("shard").applyInArrow(_links_of_shard(max_bits), "a long, b long")
+    spark, settled = rows.sparkSession, []
+    while True:
+        large = (rows.where("member").groupBy("shard").agg(F.count("*").alias("n"), F.min("fingerprint").alias("vantage"))
+                 .where(F.col("n") > SPLIT_FROM * SHARD_SIZE).drop("n"))
+        folder = job_folder(spark, "shard-boundaries")
+        _boundaries(rows, large).write.parquet(folder)
+        boundaries = spark.read.parquet(folder)
+        if boundaries.isEmpty():
+            break
+        settled.append(rows.join(boundaries, "shard", "left_anti").select("fingerprint", "shard", "member"))
+        far = F.expr("bit_count(fingerprint ^ vantage)")
+        inside = far <= F.col("radius") + F.when(F.col("member"), 0).otherwise(reach)
+        halves = F.array(
+            F.when(inside, F.struct(F.xxhash64("shard", F.lit("inside")).alias("shard"), F.col("member"))),
+            F.when(far + reach > F.col("radius"), F.struct(F.xxhash64("shard", F.lit("outside")).alias("shard"),
+                                                           (F.col("member") & (far > F.col("radius"))).alias("member"))))
+        folder = job_folder(spark, "split-shards")
+        (rows.join(boundaries, "shard").select("fingerprint", F.explode(F.array_compact(halves)).alias("half"))
+         .select("fingerprint", "half.*").write.parquet(folder))
+        rows = spark.read.parquet(folder)
+    for part in settled:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all fingerprints within ``max_bits`` bits; ``prints`` has one row for each."""
+    shards = max(1, -(-(max_bits + 1) * prints.count() // SHARD_SIZE))
+    dealt = split_large_shards(deal_by_blocks(prints, max_bits, shards), max_bits)
+    return dealt.groupBy("shard").applyInArrow(_links_of_shard(max_bits), "a long, b long")
+
+
+def _grouped(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes(fingerprint, first)`` with ``component``, a fingerprint that names the group."""
+    groups = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits))
+    return (classes.join(groups, classes.fingerprint == groups.node, "left")
+            .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3,
@@ -206,22 +214,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     Returns the id, ``fingerprint`` (16 hex digits) and ``component_id``, the
     smallest id that can be reached over links of at most ``max_bits`` differing
-    bits.  Null and empty texts have fingerprint 0 and link like any other; rows
-    without an id keep their fingerprint and get no group; repeated rows are
-    returned as often as they come.  Equal fingerprints are merged before the
-    search, so a group of copies of any size costs one row there.
+    bits.  Ids may be of any type that has an order.  Null and empty texts have
+    fingerprint 0 and link like any other; rows without an id keep their
+    fingerprint and get no group; repeated rows are returned as often as they
+    come.  Equal fingerprints are merged before the search, so a group of copies
+    of any size costs one row there.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "fingerprints")
     add_fingerprints(docs.select(id_column, text), text, shingle_words) \
         .write.parquet(f"{folder}/documents")
     prints = spark.read.parquet(f"{folder}/documents")
-    (prints.where(F.col(id_column).isNotNull()).groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
+    (prints.where(F.col(id_column).isNotNull()).groupBy("fingerprint").agg(F.min(id_column).alias("first"))
      .write.parquet(f"{folder}/classes"))
-    classes = spark.read.parquet(f"{folder}/classes")
-    groups = connected_components(fingerprint_links(classes, max_bits))
-    named = (classes.join(groups, classes.first_id == groups.node, "left")
-             .select("fingerprint", F.coalesce("component", "first_id").alias("component_id")))
+    _grouped(spark.read.parquet(f"{folder}/classes"), max_bits).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    named = (groups.join(groups.groupBy("component").agg(F.min("first").alias("component_id")), "component")
+             .select("fingerprint", "component_id"))
     return (prints.join(named, "fingerprint", "left")
             .select(id_column, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     F.when(F.col(id_column).isNotNull(), F.col("component_id")).alias("component_id")))
@@ -233,19 +242,16 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "
 
     Groups are made of texts, not of ids: different texts that share an id, or
     have none, are documents of their own.  A row without an id stays only if
-    no row of its group has one.  All columns pass through.
+    no row of its group has one.  Ids may be of any type that has an order.  All
+    columns pass through.
     """
     folder = job_folder(docs.sparkSession, "fingerprints")
-    version, number = "__version", "__number"
-    marked = (docs.withColumn(version, F.xxhash64(text))
-              .withColumn(number, F.coalesce(F.col(id_column).cast("long"), F.col(version))))
-    first = F.struct(F.col(id_column).isNull().alias("unnamed"), number, version)
+    version = "__version"
+    marked = docs.withColumn(version, F.xxhash64(text))
+    first = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(version).alias("version"))
     (add_fingerprints(marked.select(first.alias("first"), text), text, shingle_words)
      .groupBy("fingerprint").agg(F.min("first").alias("first")).write.parquet(folder))
-    classes = docs.sparkSession.read.parquet(folder)
-    groups = connected_components(fingerprint_links(
-        classes.select("fingerprint", F.col("fingerprint").alias("first_id")), max_bits))
-    kept = (classes.join(groups, classes.fingerprint == groups.node, "left")
-            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
-            .select(f"first.{number}", f"first.{version}"))
-    return marked.join(kept, [number, version], "left_semi").dropDuplicates([number, version]).select(*docs.columns)
+    kept = (_grouped(docs.sparkSession.read.parquet(folder), max_bits)
+            .groupBy("component").agg(F.min("first").alias("first")).select("first.id", "first.version"))
+    same = marked[id_column].eqNullSafe(kept["id"]) & (marked[version] == kept["version"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, version]).select(*docs.columns)
