@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -52,19 +53,35 @@ def find_secrets(text: str, encoding, min_chars_per_token: float = MIN_CHARS_PER
         found += [(*m.span(), 1) for m in ACCESS.finditer(text)]
     if any(len(word) >= LONG for word in text.split()):
         found += [(*m.span(), 2) for m in HEX.finditer(text)]
-        known = sorted(span[:2] for span in found)
+        known, passed = _united(span[:2] for span in found), 0
         for match in CANDIDATE.finditer(text):
-            for start, end in _left_over(match, known):
+            while passed < len(known) and known[passed][1] <= match.start():
+                passed += 1
+            for start, end in _left_over(match, known, passed):
                 found += [(start + a, start + b, 3) for a, b in _random_strings(text[start:end], encoding, min_chars_per_token)]
     found.sort(key=lambda span: (span[0], span[2]))
     return found
 
 
-def _left_over(run: re.Match, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Long pieces of a run outside ``known`` spans, UUIDs and digests, without separators in front."""
+def _united(spans) -> list[tuple[int, int]]:
+    """The spans in order, those that overlap as one."""
+    united = []
+    for start, end in sorted(spans):
+        if united and start < united[-1][1]:
+            united[-1] = united[-1][0], max(end, united[-1][1])
+        else:
+            united.append((start, end))
+    return united
+
+
+def _left_over(run: re.Match, known: list[tuple[int, int]], passed: int) -> list[tuple[int, int]]:
+    """Long pieces of a run outside ``known`` spans, UUIDs and digests, without separators in front.
+
+    The first ``passed`` spans end before the run.
+    """
     at, last = run.span()
     forms = [(at + m.start(), at + m.end()) for m in KNOWN_FORM.finditer(run.group())]
-    inside = sorted([span for span in known if span[0] < last and at < span[1]] + forms)
+    inside = sorted([*takewhile(lambda span: span[0] < last, map(known.__getitem__, range(passed, len(known)))), *forms])
     pieces = []
     for start, end in [*inside, (last, last)]:
         piece = run.string[at:start].lstrip(SEPARATORS)
