@@ -4,9 +4,9 @@ The dashboard groups fact lines by order year and month, the region of the
 customer's nation and the customer's current segment.  Lines are first
 reduced to one row per (year, month, nation, customer) on the map side, and
 only that much smaller set meets the customer dimension.  The distinct
-customer count of a group is not additive, so the stored aggregate keeps the
-distinct (group, customer) pairs next to the sums; an incremental refresh
-stores only the pairs not seen before and adds their number to the count.
+customer count of a group is not additive, so the stored aggregate keeps bitmaps
+of each group's customers next to the sums; an incremental refresh stores the
+bitmaps of its own lines and counts anew only the groups that it touches.
 """
 
 from __future__ import annotations
@@ -51,6 +51,18 @@ def aggregate_groups(totals: DataFrame) -> DataFrame:
         F.count_distinct("customer_key").alias("customer_count"))
 
 
+def customer_bitmaps(totals: DataFrame) -> DataFrame:
+    """One bitmap per group and range of customer keys, with a bit for each customer that bought."""
+    return (totals.groupBy(*GROUP, F.bitmap_bucket_number("customer_key").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("customers")))
+
+
+def count_customers(bitmaps: DataFrame) -> DataFrame:
+    """Exact number of distinct customers per group, from bitmaps that may overlap."""
+    return (bitmaps.groupBy(*GROUP, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("n"))
+            .groupBy(*GROUP).agg(F.sum("n").alias("customer_count")))
+
+
 def dashboard_rows(model: StarModel, fact: DataFrame | None = None) -> DataFrame:
     fact = model.fact if fact is None else fact
     return aggregate_groups(customer_month_totals(fact, model.table("dim_customer"),
@@ -97,7 +109,7 @@ def executive_dashboard(spark: SparkSession, source: str) -> DataFrame:
 
 AGGREGATE_SCHEMA = ("year int, month int, region string, segment string, net_revenue decimal(38,4), "
                     "final_revenue decimal(38,4), quantity decimal(38,2), line_count bigint, customer_count bigint")
-MEMBERS_SCHEMA = "year int, month int, region string, segment string, customer_key bigint"
+MEMBERS_SCHEMA = "region string, segment string, bucket bigint, customers binary, year int, month int"
 
 
 #: Batch id of a full rebuild; streams count their batches from 0.
@@ -107,9 +119,8 @@ REBUILD = -1
 class DashboardAggregate:
     """A stored dashboard aggregate kept current by batches of new fact lines.
 
-    Each applied batch writes a new generation (the aggregate and the
-    (group, customer) pairs it is the first to hold) to folders of its own and
-    then appends a progress row with the batch id and those folders.  A batch id
+    Each applied batch writes a new generation (the aggregate and bitmaps of the
+    customers in its lines, in month folders) to folders of its own and then appends a progress row with the batch id and those folders.  A batch id
     already in the progress log is ignored, so replaying a batch never
     counts it twice; nothing is overwritten.  ``rebuild`` stores the same
     table computed from all lines at once.
@@ -138,19 +149,25 @@ class DashboardAggregate:
         latest = self._latest()
         return read_folders(self.spark, [] if latest is None else [latest["aggregate_path"]], AGGREGATE_SCHEMA)
 
-    def _members(self) -> DataFrame:
-        """Pairs stored by the latest rebuild and every batch since."""
+    def _members(self, touched: DataFrame, new_path: str) -> DataFrame:
+        """Bitmaps of the touched groups in ``new_path``, the latest rebuild and every batch since.
+
+        Only the folders of the touched months are read.
+        """
         rows = self.log.rows()
         first = max((row["generation"] for row in rows if row["rebuilt"]), default=0)
-        return read_folders(self.spark, [row["members_path"] for row in rows if row["generation"] >= first],
-                            MEMBERS_SCHEMA)
+        months = [row[0] for row in touched.select(F.expr("year * 100 + month")).distinct().collect()]
+        stored = (self.spark.read.schema(MEMBERS_SCHEMA).option("basePath", os.path.join(self.folder, "members"))
+                  .parquet(*[row["members_path"] for row in rows if row["generation"] >= first], new_path)
+                  .where(F.expr("year * 100 + month").isin(months)))
+        return stored.join(touched, [stored[name].eqNullSafe(touched[name]) for name in GROUP], "left_semi")
 
     def _store(self, batch_id: int, members: DataFrame, aggregate, rebuilt: bool = False) -> None:
         gen = self.generation() + 1
-        members_path, aggregate_path = self.log.new_folder(f"members-{gen:06d}"), self.log.new_folder(f"aggregate-{gen:06d}")
-        members.write.parquet(members_path)
-        aggregate(self.spark.read.schema(MEMBERS_SCHEMA).parquet(members_path)).select(*AGGREGATE_COLUMNS) \
-            .write.parquet(aggregate_path)
+        members_path = self.log.new_folder(os.path.join("members", f"generation={gen:06d}"))
+        aggregate_path = self.log.new_folder(f"aggregate-{gen:06d}")
+        members.write.partitionBy("year", "month").parquet(members_path)
+        aggregate(members_path).select(*AGGREGATE_COLUMNS).write.parquet(aggregate_path)
         # The progress row is written last: a batch stopped before it is applied again.
         self.log.append(batch_id, gen, members_path, aggregate_path, rebuilt)
 
@@ -162,21 +179,21 @@ class DashboardAggregate:
         batch_sums = totals.groupBy(*GROUP).agg(
             F.sum("net_revenue").alias("net_revenue"), F.sum("final_revenue").alias("final_revenue"),
             F.sum("quantity").alias("quantity"), F.sum("line_count").alias("line_count"))
-        pair = [*GROUP, "customer_key"]
-        unseen = totals.select(*pair).distinct().join(self._members(), pair, "left_anti")
         old = self.table()
 
-        def aggregate(stored_members: DataFrame) -> DataFrame:
-            gained = stored_members.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("customer_count"))
-            return (old.unionByName(batch_sums, allowMissingColumns=True).unionByName(gained, allowMissingColumns=True)
+        def aggregate(new_members: str) -> DataFrame:
+            touched = self.spark.read.schema(MEMBERS_SCHEMA).parquet(new_members).select(*GROUP).distinct()
+            counts = count_customers(self._members(touched, new_members))
+            # A group only gains customers, so its new count is the larger one.
+            return (old.unionByName(batch_sums, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
                     .groupBy(*GROUP).agg(
                         F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
                         F.sum("final_revenue").cast("decimal(38,4)").alias("final_revenue"),
                         F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
                         F.sum("line_count").cast("bigint").alias("line_count"),
-                        F.sum("customer_count").cast("bigint").alias("customer_count")))
+                        F.max("customer_count").cast("bigint").alias("customer_count")))
 
-        self._store(batch_id, unseen, aggregate)
+        self._store(batch_id, customer_bitmaps(totals), aggregate)
         return True
 
     def rebuild(self, all_lines: DataFrame, batch_id: int = REBUILD) -> DataFrame:
@@ -186,7 +203,7 @@ class DashboardAggregate:
         ``batch_id`` is recorded as covered by the rebuild.
         """
         totals = customer_month_totals(all_lines, self.customers, self.geography)
-        self._store(batch_id, totals.select(*GROUP, "customer_key").distinct(),
+        self._store(batch_id, customer_bitmaps(totals),
                     lambda _: aggregate_groups(totals), rebuilt=True)
         return self.table()
 

@@ -7,25 +7,35 @@ records the run; a run stopped before that is done again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.progress import ProgressLog, read_folders
+from ..session import job_folder
 from ..sources.delimited import ORDER_FIELDS
 from .loading import load_orders
 
 ORDER_COLUMNS = [name for name, _ in ORDER_FIELDS]
 
 
-def staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of every staged file.
+def staged_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line`` of every staged file, or only of ``files(file_name)``.
 
-    A file is read as one value to number its lines, so it must fit in a task's memory.
+    Large files are read in splits.  The lines are stored once with their split
+    and their place in it; the splits' line counts then give the number that
+    each split begins with, so no file has to fit into one task.
     """
-    files = spark.read.text(folder, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return (files.select("file_name", F.posexplode(lines).alias("at", "line"))
-            .select("file_name", (F.col("at") + 1).alias("line_no"), "line"))
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        "file_name", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    stored = job_folder(spark, "staged_lines")
+    (lines if files is None else lines.join(files, "file_name", "left_semi")).write.parquet(stored)
+    lines = spark.read.schema(lines.schema).parquet(stored)
+    split = ["file_name", "path", "split"]
+    earlier = Window.partitionBy("file_name").orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
+    begins = (lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select(*split, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return lines.join(begins, split).select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 class OrderIntake:
@@ -50,13 +60,12 @@ class OrderIntake:
         runs = self.log.rows()
         taken = read_folders(self.spark, [run["files_path"] for run in runs], "file_name string")
         files_path, load_path, orders_path = map(self.log.new_folder, ("files", "load", "orders"))
-        lines = staged_lines(self.spark, staged)
-        (self.spark.read.text(staged).select("file_name").distinct().join(taken, "file_name", "left_anti")
+        (self.spark.read.format("binaryFile").load(staged).select("file_name").distinct().join(taken, "file_name", "left_anti")
          .write.parquet(files_path))
         files = self.spark.read.schema("file_name string").parquet(files_path)
         count = files.count()
         if count:
-            loaded = load_orders(self.spark, lines.join(files, "file_name", "left_semi"), load_path)
+            loaded = load_orders(self.spark, staged_lines(self.spark, staged, files), load_path)
             latest = (loaded.groupBy("o_orderkey")
                       .agg(F.max_by(F.struct(*ORDER_COLUMNS[1:]), F.struct("file_name", "line_no")).alias("last"))
                       .select("o_orderkey", "last.*"))

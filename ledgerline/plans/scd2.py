@@ -33,14 +33,15 @@ def scd2_dimension_from(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
     return _dimension_rows(shoppers, clean_changes(changes, shoppers, "c_custkey"))
 
 
-def point_fact_at_versions(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+def point_fact_at_versions(fact: DataFrame, dimension: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Replace each fact line's customer key by the version valid on its order date.
 
-    The version is found once per order.  Lines then meet it on their order, so
-    that those of a customer with very many are not brought together.
+    The version is found once per order, from the order table.  Lines then meet it on
+    their order, so that those of a customer with very many are not brought together.
     """
     order = ["order_id", "customer_key", "date_key"]
-    orders = fact.select(*order).distinct()
+    orders = purchase_orders.select(F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("customer_key"),
+                                    date_key(F.col("o_orderdate")).alias("date_key")).distinct()
     versions = dimension.select(
         F.col("customer_id").alias("__cid"), F.col("customer_key").alias("__vkey"),
         date_key(F.col("valid_from")).alias("__from"), date_key(F.col("valid_to")).alias("__to"))
@@ -99,7 +100,7 @@ def build_scd2_star(spark: SparkSession, source: str) -> Scd2Model:
     shoppers = read_raw(spark, source, "shoppers")
     scd2_dimension_from(shoppers, read_raw(spark, source, "segment_changes")) \
         .write.parquet(os.path.join(model.folder, "dim_customer_scd2"))
-    write_fact(point_fact_at_versions(star.fact, model.dimension),
+    write_fact(point_fact_at_versions(star.fact, model.dimension, star.raw("purchase_orders")),
                os.path.join(model.folder, "fact_sales_scd2"))
     grain = (star.fact.select(F.lit(1).alias("t1"), F.lit(0).alias("t2"))
              .unionByName(model.fact.select(F.lit(0).alias("t1"), F.lit(1).alias("t2")))

@@ -35,3 +35,18 @@ def test_files_are_taken_in_once_and_later_lines_win(spark):
     assert intake().take_in(staged) == 1
     rows = intake().table().select("o_orderkey", "o_clerk", "o_comment").collect()
     assert sorted(map(tuple, rows)) == [(1, "second", ""), (2, "new", ""), (3, "third", "")]
+
+
+def test_lines_are_numbered_across_splits(spark):
+    folder = os.path.join(job_folder(spark, "intake"), "staged")
+    texts = {name: [f"{name} line {n}" if n % 7 else "" for n in range(1, count)] for name, count in (("a", 900), ("b", 40), ("c", 2))}
+    for name, lines in texts.items():
+        stage(spark, folder, name, lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 9
+        found = {(row["file_name"], row["line_no"]): row["line"] for row in staged_lines(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(name, n): line for name, lines in texts.items() for n, line in enumerate(lines, 1)}

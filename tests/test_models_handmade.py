@@ -118,3 +118,16 @@ def test_dashboard_batch_interrupted_before_its_progress_row(spark, source, monk
     assert not agg.refresh(model.fact.where(year >= 1996), 1)
     expected = sorted(map(tuple, dashboard_rows(model).collect()), key=repr)
     assert sorted(map(tuple, agg.table().collect()), key=repr) == expected
+
+
+def test_refreshed_dashboard_counts_returning_customers_once(spark, source):
+    from ledgerline.plans.dashboard import DashboardAggregate, dashboard_rows
+    from ledgerline.session import job_folder
+    model = star.star_model(spark, source)
+    agg = DashboardAggregate(spark, job_folder(spark, "returning"), model.table("dim_customer"), model.table("dim_geography"))
+    agg.rebuild(model.fact, 0)
+    for batch in (1, 2):
+        agg.refresh(model.fact.where("customer_key = 42"), batch)
+    twice = model.fact.where("customer_key = 42")
+    expected = dashboard_rows(model, model.fact.unionByName(twice).unionByName(twice))
+    assert sorted(map(tuple, agg.table().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
