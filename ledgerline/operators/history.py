@@ -21,7 +21,7 @@ from .changes import update_rows
 from .progress import ProgressLog
 
 _LOG = ("version int, parent_version int, committed_at timestamp, operation string, rows_path string, schema string, "
-        "keep_from int")
+        "keep_from int, rewrite int")
 
 
 class UnknownVersion(LookupError):
@@ -49,6 +49,10 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
         (~in_new).alias("is_deleted"))
 
 
+def _rewrites(entry) -> int:
+    return entry["rewrite"] or 0
+
+
 class VersionedTable:
     """A table whose every version stays readable from its history."""
 
@@ -63,7 +67,8 @@ class VersionedTable:
         first = max((entry["keep_from"] for entry in entries if entry["keep_from"] is not None), default=None)
         if first is not None:
             entries = [entry for entry in entries if entry["version"] > first or entry["keep_from"] == first]
-        return sorted(entries, key=lambda entry: entry["version"])
+        return sorted({entry["version"]: entry for entry in sorted(entries, key=_rewrites)}.values(),
+                      key=lambda entry: entry["version"])
 
     def commits(self) -> DataFrame:
         """One row per readable version: version, parent, commit time and operation."""
@@ -90,7 +95,7 @@ class VersionedTable:
         rows = changed.withColumn("version", F.lit(version).cast("int"))
         path = self.log.new_folder(f"version-{version:06d}")
         rows.write.parquet(path)
-        self.log.append(version, parent, committed_at, operation, path, rows.schema.json(), None)
+        self.log.append(version, parent, committed_at, operation, path, rows.schema.json(), None, None)
 
     def commit(self, new_state: DataFrame, version: int, committed_at: dt.datetime, operation: str) -> None:
         """Record ``new_state`` as ``version``.  The whole table is compared; ``update`` and ``delete`` do without."""
@@ -187,7 +192,26 @@ class VersionedTable:
         path = self.log.new_folder(f"state-{keep_from:06d}")
         (history.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), F.col("version")).alias("__row"))
          .select(*self.keys, "__row.*").where(~F.col("is_deleted")).write.parquet(path))
-        self.log.append(keep_from, None, entry["committed_at"], entry["operation"], path, entry["schema"], keep_from)
+        self.log.append(keep_from, None, entry["committed_at"], entry["operation"], path, entry["schema"], keep_from, _rewrites(entry))
+        return [old for old in replaced if not self.log.remove(old)]
+
+    def erase(self, keys: DataFrame) -> list[str]:
+        """Remove ``keys`` from every version and from storage; versions keep their numbers and commit times.
+
+        Only the folders that hold such a key are written anew, and one log entry
+        replaces them all.  Old folders are removed if this object wrote them; the
+        others are returned, for whoever owns them to remove.
+        """
+        keys, replaced, entries = keys.select(*self.keys).distinct(), [], []
+        for entry in self._entries():
+            rows = self.spark.read.schema(T.StructType.fromJson(json.loads(entry["schema"]))).parquet(entry["rows_path"])
+            if not rows.join(keys, self.keys, "left_semi").isEmpty():
+                path = self.log.new_folder(f"version-{entry['version']:06d}")
+                rows.join(keys, self.keys, "left_anti").write.parquet(path)
+                replaced.append(entry["rows_path"])
+                entries.append(tuple(dict(entry.asDict(), rows_path=path, rewrite=_rewrites(entry) + 1).values()))
+        if entries:
+            self.log.extend(entries)
         return [old for old in replaced if not self.log.remove(old)]
 
 

@@ -115,7 +115,7 @@ def monthly_revenue_aggregate(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
 
-_VERSIONED_LINES_SQL = """
+VERSIONED_LINES_SQL = """
 , lines_v AS (
     SELECT f.*, CAST(f.net_revenue AS DECIMAL(38,8)) AS v1,
            CAST(f.net_revenue * (1 - s.commission) AS DECIMAL(38,8)) AS v2
@@ -125,7 +125,7 @@ _VERSIONED_LINES_SQL = """
 
 
 def _metric_sql(select: str) -> str:
-    return STAR_TABLES_SQL + _VERSIONED_LINES_SQL + select
+    return STAR_TABLES_SQL + VERSIONED_LINES_SQL + select
 
 
 _LINE_COLUMNS_SQL = ("order_id, line_number, date_key, customer_key, product_key, supplier_key, geography_key, "
