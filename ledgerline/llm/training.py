@@ -1,4 +1,4 @@
-"""Bounded samples of labelled texts, and the split that keeps a quarter of the labels for testing."""
+"""The labels to learn from, bounded samples of their texts, and the split that keeps a quarter of the labels for testing."""
 
 from __future__ import annotations
 
@@ -14,6 +14,12 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))
 
 
+def labels_to_learn(labels: DataFrame, label: str, id_column: str = "doc_id") -> DataFrame:
+    """Id and ``label`` (0 or 1) of every labelled row that is not held out."""
+    return (labels.where(~held_out(id_column) & F.col(id_column).isNotNull() & F.col(label).isin(0, 1))
+            .select(id_column, F.col(label).cast("int").alias("label")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int = ROWS_PER_CLASS,
                     id_column: str = "doc_id", text: str = "text") -> tuple[pd.DataFrame, dict[int, int]]:
     """Columns ``text`` and ``label`` of about ``rows_per_class`` texts of each class, and the size of each class.
@@ -21,8 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
     Held-out ids and null labels are left out.  The rows are drawn by a hash of
     their id, so the same tables always give the same sample.  Null texts are empty.
     """
-    usable = (labels.where(~held_out(id_column) & F.col(id_column).isNotNull() & F.col(label).isin(0, 1))
-              .select(id_column, F.col(label).cast("int").alias("label")))
+    usable = labels_to_learn(labels, label, id_column)
     sizes = {row.label: row.n for row in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = F.lit(0.0)
     for value, rows in sizes.items():
