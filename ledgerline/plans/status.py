@@ -5,12 +5,11 @@ A customer is *active* in month m when it bought in the 12 months before m
 (m itself excluded) and its current balance is strictly above a floor.
 
 Trailing windows are computed without a range join: purchases are first
-reduced to one row per customer and month (distinct orders, revenue), and
-each such row is spread to the 12 months it counts for.  That multiplies a
-small pre-aggregate by at most 12 and turns the window into a grouped sum,
-so a customer with very many lines costs no more than one with few.  The
-customer-by-month spine is generated per customer with ``sequence``, bounded
-by the number of reported months.
+reduced to one row per customer and month (distinct orders, revenue), so a
+customer with very many lines costs no more than one with few.  These rows are
+then gathered into one history per customer, which holds at most one entry per
+calendar month.  Every reported month of a customer is summed from its history
+alone, so the much more numerous customer-month rows are never moved.
 """
 
 from __future__ import annotations
@@ -50,39 +49,42 @@ def monthly_purchases(fact: DataFrame) -> DataFrame:
             .agg(F.count_distinct("order_id").alias("orders"), F.sum("net_revenue").alias("revenue")))
 
 
-def trailing_totals(monthly: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
-    """Per customer and month m: orders and revenue of the ``lookback`` months before m."""
-    spread = monthly.select(
-        "customer_key", "orders", "revenue",
-        F.explode(F.sequence(F.col("month_no") + 1, F.col("month_no") + lookback)).alias("month_no"))
-    return spread.groupBy("customer_key", "month_no").agg(
-        F.sum("orders").alias("orders_12m"), F.sum("revenue").alias("revenue_12m"))
-
-
-def month_spine(customers: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per customer and month from ``first`` to ``last``."""
-    lo, hi = first.year * 12 + first.month - 1, last.year * 12 + last.month - 1
-    return customers.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("month_no"))
+def purchase_history(monthly: DataFrame) -> DataFrame:
+    """One row per customer with its purchase months, at most one entry a month."""
+    return monthly.groupBy("customer_key").agg(
+        F.collect_list(F.struct("month_no", "orders", "revenue")).alias("purchases"))
 
 
 def activity_flags(customers: DataFrame, fact: DataFrame, first: dt.date = FIRST_MONTH,
                    last: dt.date = LAST_MONTH, lookback: int = LOOKBACK_MONTHS,
                    floor: str = BALANCE_FLOOR) -> DataFrame:
     """Per customer (``customer_key``, ``balance``) and month: trailing totals and the active flag."""
-    return activity_from_monthly(customers, monthly_purchases(fact), first, last, lookback, floor)
+    history = purchase_history(monthly_purchases(fact))
+    return activity_from_history(customers.join(history, "customer_key", "left"), first, last, lookback, floor)
 
 
-def activity_from_monthly(customers: DataFrame, monthly: DataFrame, first: dt.date, last: dt.date,
+def activity_from_history(customers: DataFrame, first: dt.date, last: dt.date,
                           lookback: int = LOOKBACK_MONTHS, floor: str = BALANCE_FLOOR) -> DataFrame:
-    """As :func:`activity_flags`, from purchases already reduced to customer and month."""
-    trailing = trailing_totals(monthly, lookback)
-    spine = month_spine(customers.select("customer_key", "balance"), first, last)
-    joined = spine.join(trailing, ["customer_key", "month_no"], "left")
-    orders = F.coalesce(F.col("orders_12m"), F.lit(0)).cast("int")
-    return joined.select(
-        "customer_key", "month_no", _month_from_number(F.col("month_no")).alias("month_start"),
-        orders.alias("orders_12m"),
-        F.round(F.coalesce(F.col("revenue_12m"), F.lit(0)), 2).cast("decimal(18,2)").alias("revenue_12m"),
+    """As :func:`activity_flags`, from customers that carry their ``purchases`` (null: none)."""
+    lo, hi = first.year * 12 + first.month - 1, last.year * 12 + last.month - 1
+    near = F.filter(F.coalesce("purchases", F.array()), lambda p: p.month_no.between(lo - lookback, hi - 1))
+    none = F.struct(F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast("decimal(38,4)").alias("revenue"))
+
+    def totals(month: Column) -> Column:
+        return F.aggregate(
+            F.filter("near", lambda p: p.month_no.between(month - lookback, month - 1)), none,
+            lambda total, p: F.struct((total.orders + p.orders).alias("orders"),
+                                      (total.revenue + p.revenue).cast("decimal(38,4)").alias("revenue")))
+
+    months = F.transform(F.sequence(F.lit(lo), F.lit(hi)),
+                         lambda month: F.struct(month.alias("month_no"), totals(month).alias("total")))
+    rows = customers.select("customer_key", "balance", near.alias("near")).select(
+        "customer_key", "balance", F.explode(months).alias("at"))
+    orders = F.col("at.total.orders").cast("int")
+    return rows.select(
+        "customer_key", F.col("at.month_no").alias("month_no"),
+        _month_from_number(F.col("at.month_no")).alias("month_start"), orders.alias("orders_12m"),
+        F.round("at.total.revenue", 2).cast("decimal(18,2)").alias("revenue_12m"),
         ((orders > 0) & (F.col("balance") > F.lit(floor).cast("decimal(15,2)"))).alias("is_active"))
 
 
@@ -155,8 +157,8 @@ SNAPSHOT_SCHEMA = ("date_key int, customer_key bigint, is_active boolean, orders
 class StatusSnapshot:
     """Monthly status snapshot of buyers, loaded one year at a time.
 
-    Purchases are first reduced to one row per customer and month and
-    stored; each year is then computed from the months of that year and the
+    Buyers are first stored with their purchases, reduced to one entry a
+    month; each year is then computed from the months of that year and the
     year before (the lookback), written to a folder of its own and recorded
     in an append-only progress log.  Reading takes, per year, the latest load,
     so rerunning a year replaces its rows without duplicating them and
@@ -176,49 +178,26 @@ class StatusSnapshot:
     def finished_years(self) -> set[int]:
         return {int(r["year"]) for r in self.log.rows() if r["year"] is not None}
 
-    def _stored(self, rows: list, load: int) -> str | None:
-        found = [r["location"] for r in rows if r["year"] is None and r["load"] == load]
-        return found[0] if found else None
-
     def buyers(self, rows: list | None = None) -> DataFrame:
-        """Customers with at least one purchase, stored once per snapshot folder."""
-        location = self._stored(self.log.rows() if rows is None else rows, 0)
+        """Customers with at least one purchase and their purchase months, stored once per snapshot folder."""
+        rows = self.log.rows() if rows is None else rows
+        location = next((r["location"] for r in rows if r["year"] is None and r["load"] == 0), None)
         if location is None:
             location = self.log.new_folder("buyers")
-            bought = self.model.fact.select("customer_key").distinct()
-            (self.model.table("dim_customer").join(bought, "customer_key", "left_semi")
-             .select("customer_key", "balance").write.parquet(location))
+            (self.model.table("dim_customer").select("customer_key", "balance")
+             .join(purchase_history(monthly_purchases(self.model.fact)), "customer_key").write.parquet(location))
             self.log.append(None, 0, location)
         return self.spark.read.parquet(location)
 
-    def monthly(self, rows: list | None = None) -> DataFrame:
-        """Purchases reduced to one row per customer and month, stored once in month order.
-
-        Every yearly load reads only its own months and the lookback before
-        them from this table, which is far smaller than the fact.
-        """
-        location = self._stored(self.log.rows() if rows is None else rows, -1)
-        if location is None:
-            location = self.log.new_folder("monthly_purchases")
-            (monthly_purchases(self.model.fact).repartitionByRange("month_no", "customer_key")
-             .sortWithinPartitions("month_no", "customer_key").write.parquet(location))
-            self.log.append(None, -1, location)
-        return self.spark.read.parquet(location)
-
-    def year_rows(self, year: int, buyers: DataFrame | None = None, monthly: DataFrame | None = None) -> DataFrame:
-        buyers = self.buyers() if buyers is None else buyers
-        monthly = self.monthly() if monthly is None else monthly
-        first_month = year * 12
-        purchases = monthly.where(F.col("month_no").between(first_month - self.lookback, first_month + 11))
-        flags = activity_from_monthly(buyers, purchases, dt.date(year, 1, 1), dt.date(year, 12, 1),
-                                      self.lookback, self.floor)
+    def year_rows(self, year: int, buyers: DataFrame | None = None) -> DataFrame:
+        flags = activity_from_history(self.buyers() if buyers is None else buyers, dt.date(year, 1, 1),
+                                      dt.date(year, 12, 1), self.lookback, self.floor)
         return flags.select(date_key(F.col("month_start")).alias("date_key"), "customer_key", "is_active",
                             "orders_12m", "revenue_12m", F.lit(year).alias("year"))
 
-    def load_year(self, year: int, buyers: DataFrame | None = None, monthly: DataFrame | None = None,
-                  load: int | None = None) -> None:
+    def load_year(self, year: int, buyers: DataFrame | None = None, load: int | None = None) -> None:
         location = self.log.new_folder(f"year-{year}")
-        self.year_rows(year, buyers, monthly).write.parquet(location)
+        self.year_rows(year, buyers).write.parquet(location)
         self.log.append(year, len(self.log.rows()) + 1 if load is None else load, location)
 
     def backfill(self, first: int, last: int) -> DataFrame:
@@ -226,10 +205,10 @@ class StatusSnapshot:
         done = {int(r["year"]) for r in rows if r["year"] is not None}
         todo = [y for y in range(first, last + 1) if y not in done]
         if todo:
-            buyers, monthly = self.buyers(rows), self.monthly(rows)
+            buyers = self.buyers(rows)
             load = max((r["load"] for r in rows), default=0) + 1
             for offset, year in enumerate(todo):
-                self.load_year(year, buyers, monthly, load + offset)
+                self.load_year(year, buyers, load + offset)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -244,9 +223,8 @@ class StatusSnapshot:
 def one_pass_snapshot(model: StarModel, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH,
                       lookback: int = LOOKBACK_MONTHS, floor: str = BALANCE_FLOOR) -> DataFrame:
     """The same snapshot computed for all months at once."""
-    bought = model.fact.select("customer_key").distinct()
-    buyers = model.table("dim_customer").join(bought, "customer_key", "left_semi")
-    flags = activity_flags(buyers, model.fact, first, last, lookback, floor)
+    buyers = model.table("dim_customer").join(purchase_history(monthly_purchases(model.fact)), "customer_key")
+    flags = activity_from_history(buyers, first, last, lookback, floor)
     return flags.select(date_key(F.col("month_start")).alias("date_key"), "customer_key", "is_active",
                         "orders_12m", "revenue_12m")
 

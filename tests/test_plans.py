@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.operators.layout import scan_time_range, write_time_partitioned
-from ledgerline.plans import lake, operations, star
+from ledgerline.plans import lake, operations, star, status
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_raw
 
@@ -49,3 +49,8 @@ def test_one_month_filter_reads_one_month_folder(spark, medium, capsys):
     filters = [line for line in plan_of(month, capsys).splitlines() if "PartitionFilters" in line]
     assert filters and "sale_month" in filters[0]
     assert {r[0] for r in month.select(F.month("ws_sales_time")).distinct().collect()} == {3}
+
+
+def test_snapshot_year_moves_no_rows(spark, small, capsys):
+    snapshot = status.StatusSnapshot(spark, star.star_model(spark, small), job_folder(spark, "unmoved"))
+    assert "Exchange" not in plan_of(snapshot.year_rows(1996), capsys)
