@@ -12,8 +12,9 @@ nation and stores three revenue measures at four decimal places:
 Join order keeps the largest input, the order lines, to a single shuffle on
 the order key: orders are first joined to their customers (a shuffle of the
 much smaller orders table on the customer key), then the lines meet that
-result.  Parts are checked with a semi join; suppliers, geography and the
-calendar are small and bounded, so they are replicated.  The fact is written
+result.  Parts and suppliers are checked the other way round: the few keys that
+lines name but the dimensions lack are looked up first and their lines left
+out.  The fact is written
 range-partitioned on the date key and laid out in order-year folders, which
 gives date-sorted files for min/max skipping and year pruning.
 """
@@ -114,6 +115,18 @@ def supplier_dimension_from(suppliers: DataFrame, with_commission: bool = True)
 
 # ---------------------------------------------------------------- fact
 
+def lines_with_known(lines: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """The lines whose ``column`` is a key in ``known``, without moving the lines.
+
+    The keys that ``known`` lacks are stored first.  There are hardly any in sound
+    data, so that the join that leaves their lines out is planned for a small table.
+    """
+    folder = job_folder(lines.sparkSession, "unknown-keys")
+    (lines.select(column).where(F.col(column).isNotNull()).distinct()
+     .join(known.toDF(column), column, "left_anti").write.parquet(folder))
+    return lines.where(F.col(column).isNotNull()).join(lines.sparkSession.read.parquet(folder), column, "left_anti")
+
+
 def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                     products: DataFrame, suppliers: DataFrame, geography: DataFrame,
                     start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
@@ -131,10 +144,9 @@ def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                             "o_custkey", "inner")
                       .join(F.broadcast(geography.select(F.col("geography_key").alias("nation_key"))),
                             "nation_key", "left_semi"))
-    joined = (lines.join(order_customer, lines.l_orderkey == order_customer.o_orderkey, "inner")
-              .join(products.select(F.col("product_key").alias("l_partkey")), "l_partkey", "left_semi")
-              .join(suppliers.select(F.col("supplier_key").alias("l_suppkey")),
-                    "l_suppkey", "left_semi"))
+    checked = lines_with_known(lines, "l_partkey", products.select("product_key"))
+    checked = lines_with_known(checked, "l_suppkey", suppliers.select("supplier_key"))
+    joined = checked.join(order_customer, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
     net = (F.col("l_extendedprice") * (1 - F.col("l_discount"))).cast("decimal(18,4)")
     final = F.round(net * (1 + F.col("l_tax")), 4).cast("decimal(18,4)")
     customer_key = F.col("o_custkey") if customer_version is None else customer_version

@@ -54,3 +54,15 @@ def test_one_month_filter_reads_one_month_folder(spark, medium, capsys):
 def test_snapshot_year_moves_no_rows(spark, small, capsys):
     snapshot = status.StatusSnapshot(spark, star.star_model(spark, small), job_folder(spark, "unmoved"))
     assert "Exchange" not in plan_of(snapshot.year_rows(1996), capsys)
+
+
+def test_check_of_many_parts_moves_no_lines(spark, capsys):
+    lines = spark.createDataFrame([(1, 5), (2, 5), (3, 100_001), (4, None)], "l_linenumber int, l_partkey long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        kept = star.lines_with_known(lines, "l_partkey", spark.range(100_000))
+        assert "Exchange hashpartitioning" not in plan_of(kept, capsys)
+        assert sorted(row.l_linenumber for row in kept.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
