@@ -9,14 +9,13 @@ nation and stores three revenue measures at four decimal places:
 * net   = extended price * (1 - discount), exact,
 * final = net * (1 + tax), rounded half up.
 
-Join order keeps the largest input, the order lines, to a single shuffle on
-the order key: orders are first joined to their customers (a shuffle of the
-much smaller orders table on the customer key), then the lines meet that
-result.  Parts and suppliers are checked the other way round: the few keys that
+The order lines, the largest input, are moved twice: once to meet their
+orders, which were joined to their customers before, and once to be laid out by
+date.  Parts and suppliers are checked the other way round: the few keys that
 lines name but the dimensions lack are looked up first and their lines left
-out.  The fact is written
-range-partitioned on the date key and laid out in order-year folders, which
-gives date-sorted files for min/max skipping and year pruning.
+out.  The fact is written range-partitioned on the date key and laid out in
+order-year folders, which gives date-sorted files for min/max skipping and year
+pruning.  The revenue measures are worked out after the lines have moved.
 """
 
 from __future__ import annotations
@@ -130,13 +129,11 @@ def lines_with_known(lines: DataFrame, column: str, known: DataFrame) -> DataFra
 def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                     products: DataFrame, suppliers: DataFrame, geography: DataFrame,
                     start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                    customer_version=None, order_columns: tuple[str, ...] = ()) -> DataFrame:
+                    order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact rows; see the module docstring for grain and measures.
 
-    ``customers`` needs ``customer_key`` and ``nation_key``.  The optional
-    ``customer_version`` replaces the customer key by another column computed
-    on the joined order row (used by the type 2 star); ``order_columns`` are
-    columns of the order that each line keeps.
+    ``customers`` needs ``customer_key`` and ``nation_key``; ``order_columns``
+    are columns of the order that each line keeps.
     """
     in_calendar = orders.where(F.col("o_orderdate").between(F.lit(start), F.lit(end)))
     order_customer = (in_calendar.select("o_orderkey", "o_custkey", "o_orderdate", *order_columns)
@@ -147,12 +144,9 @@ def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     checked = lines_with_known(lines, "l_partkey", products.select("product_key"))
     checked = lines_with_known(checked, "l_suppkey", suppliers.select("supplier_key"))
     joined = checked.join(order_customer, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
-    net = (F.col("l_extendedprice") * (1 - F.col("l_discount"))).cast("decimal(18,4)")
-    final = F.round(net * (1 + F.col("l_tax")), 4).cast("decimal(18,4)")
-    customer_key = F.col("o_custkey") if customer_version is None else customer_version
-    return joined.select(
+    return with_measures(joined.select(
         date_key(F.col("o_orderdate")).alias("date_key"),
-        customer_key.alias("customer_key"),
+        F.col("o_custkey").alias("customer_key"),
         F.col("l_partkey").alias("product_key"),
         F.col("l_suppkey").alias("supplier_key"),
         F.col("nation_key").alias("geography_key"),
@@ -162,26 +156,34 @@ def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         F.col("l_extendedprice").alias("extended_price"),
         F.col("l_discount").alias("discount"),
         F.col("l_tax").alias("tax"),
-        F.col("l_extendedprice").cast("decimal(18,4)").alias("gross_revenue"),
-        net.alias("net_revenue"),
-        final.alias("final_revenue"),
         F.col("l_returnflag").alias("return_flag"),
         F.col("l_linestatus").alias("line_status"),
         F.col("l_shipdate").alias("ship_date"),
         F.col("l_receiptdate").alias("receipt_date"),
         *order_columns,
-    )
+    ))
+
+
+def with_measures(lines: DataFrame) -> DataFrame:
+    """Fact lines with the three revenue measures; other columns than the fact's come last."""
+    net = (F.col("extended_price") * (1 - F.col("discount"))).cast("decimal(18,4)")
+    measures = {"gross_revenue": F.col("extended_price").cast("decimal(18,4)"), "net_revenue": net,
+                "final_revenue": F.round(net * (1 + F.col("tax")), 4).cast("decimal(18,4)")}
+    return lines.withColumns(measures).select(*FACT_COLUMNS, *[c for c in lines.columns if c not in FACT_COLUMNS])
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Store the fact in order-year folders with date-sorted files.
 
     The range key continues past the date with the order and line, so a date
-    holding a large share of the lines is still split over several tasks.
+    holding a large share of the lines is still split over several tasks.  The
+    measures follow from the other columns, so they are worked out where the
+    lines arrive.  The sort begins with the folder column, as the writer needs it.
     """
-    (fact.withColumn("order_year", year_of_key(F.col("date_key")))
-     .repartitionByRange("date_key", "order_id", "line_number")
-     .sortWithinPartitions("date_key", "geography_key")
+    (with_measures(fact.drop("gross_revenue", "net_revenue", "final_revenue")
+                   .repartitionByRange("date_key", "order_id", "line_number")
+                   .withColumn("order_year", year_of_key(F.col("date_key")))
+                   .sortWithinPartitions("order_year", "date_key", "geography_key"))
      .write.mode("error").partitionBy("order_year").parquet(path))
 
 

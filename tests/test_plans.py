@@ -66,3 +66,12 @@ def test_check_of_many_parts_moves_no_lines(spark, capsys):
         assert sorted(row.l_linenumber for row in kept.collect()) == [1, 2]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stored_fact_files_are_sorted_by_date(spark, medium):
+    star.write_fact(star.star_model(spark, medium).fact, path := os.path.join(job_folder(spark, "sorted"), "fact"))
+    stored = spark.read.parquet(path).select("date_key", F.input_file_name().alias("file"))
+    days: dict[str, list[int]] = {}
+    for day, file in stored.collect():
+        days.setdefault(file, []).append(day)
+    assert days and all(found == sorted(found) for found in days.values())
