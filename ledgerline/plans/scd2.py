@@ -3,8 +3,8 @@
 The type 2 dimension keeps one row per customer version with a closed
 validity interval; ``customer_key = customer_id * 10 + version``.  The type 2
 fact is the type 1 fact with its customer key replaced by the version valid
-on the order date, found once per order by an equi-join on the customer with
-the interval test as a residual predicate (integer date keys on both sides).
+on the order date.  The stored type 1 fact knows the number of that version,
+so its lines are rewritten year by year where they are and never moved.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_key, year_of_key
+from ..functions.dates import year_of_key
 from ..operators.checks import beside
-from ..operators.joins import join_as_of
 from ..operators.progress import ProgressLog, read_folders
 from ..operators.scd import clean_changes, scd2_versions
 from ..session import job_folder
 from ..sources.tables import read_raw
-from .star import FACT_COLUMNS, STAR_TABLES_SQL, read_fact, source_state, star_model, write_fact
+from .star import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, STAR_TABLES_SQL, read_fact, source_state, star_model
 
 SCD2_COLUMNS = ["customer_key", "customer_id", "version", "name", "segment", "balance",
                 "nation_key", "valid_from", "valid_to", "is_current"]
@@ -33,21 +32,9 @@ def scd2_dimension_from(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
     return _dimension_rows(shoppers, clean_changes(changes, shoppers, "c_custkey"))
 
 
-def point_fact_at_versions(fact: DataFrame, dimension: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """Replace each fact line's customer key by the version valid on its order date.
-
-    The version is found once per order, from the order table.  Lines then meet it on
-    their order, so that those of a customer with very many are not brought together.
-    """
-    order = ["order_id", "customer_key", "date_key"]
-    orders = purchase_orders.select(F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("customer_key"),
-                                    date_key(F.col("o_orderdate")).alias("date_key")).distinct()
-    versions = dimension.select(
-        F.col("customer_id").alias("__cid"), F.col("customer_key").alias("__vkey"),
-        date_key(F.col("valid_from")).alias("__from"), date_key(F.col("valid_to")).alias("__to"))
-    dated = join_as_of(orders, versions, "customer_key", "__cid", orders.date_key, "__from", "__to")
-    return (fact.join(dated.select(*order, "__vkey"), order)
-            .withColumn("customer_key", F.col("__vkey")).select(*FACT_COLUMNS))
+def point_fact_at_versions(fact: DataFrame) -> DataFrame:
+    """Replace each fact line's customer key by that of ``customer_version``, the version valid on its order date."""
+    return fact.withColumn("customer_key", F.col("customer_key") * 10 + F.col("customer_version")).select(*FACT_COLUMNS)
 
 
 def scd2_integrity(dimension: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -100,8 +87,10 @@ def build_scd2_star(spark: SparkSession, source: str) -> Scd2Model:
     shoppers = read_raw(spark, source, "shoppers")
     scd2_dimension_from(shoppers, read_raw(spark, source, "segment_changes")) \
         .write.parquet(os.path.join(model.folder, "dim_customer_scd2"))
-    write_fact(point_fact_at_versions(star.fact, model.dimension, star.raw("purchase_orders")),
-               os.path.join(model.folder, "fact_sales_scd2"))
+    stored = spark.read.parquet(star.path("fact_sales"))
+    for year in range(CALENDAR_START.year, CALENDAR_END.year + 1):
+        point_fact_at_versions(stored.where(F.col("order_year") == year)) \
+            .write.parquet(os.path.join(model.folder, "fact_sales_scd2", f"order_year={year}"))
     grain = (star.fact.select(F.lit(1).alias("t1"), F.lit(0).alias("t2"))
              .unionByName(model.fact.select(F.lit(0).alias("t1"), F.lit(1).alias("t2")))
              .agg(F.sum("t1").cast("bigint").alias("type1_rows"), F.sum("t2").cast("bigint").alias("type2_rows")))

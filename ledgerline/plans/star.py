@@ -16,6 +16,9 @@ lines name but the dimensions lack are looked up first and their lines left
 out.  The fact is written range-partitioned on the date key and laid out in
 order-year folders, which gives date-sorted files for min/max skipping and year
 pruning.  The revenue measures are worked out after the lines have moved.
+
+Each stored line also keeps ``customer_version``, the number of the customer's
+type 2 version on the order date, from which the type 2 fact is derived.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, date_series, weekday_sunday_zero, year_of_key
 from ..operators.checks import beside
-from ..operators.scd import clean_changes, latest_values, scd1_overwrite
+from ..operators.scd import clean_changes, latest_values, scd1_overwrite, scd2_versions
 from ..session import job_folder
 from ..sources.tables import read_raw
 
@@ -126,6 +129,16 @@ def lines_with_known(lines: DataFrame, column: str, known: DataFrame) -> DataFra
     return lines.where(F.col(column).isNotNull()).join(lines.sparkSession.read.parquet(folder), column, "left_anti")
 
 
+def with_customer_version(orders: DataFrame, shoppers: DataFrame, changes: DataFrame) -> DataFrame:
+    """``orders`` with the number of the customer's type 2 version on the order date."""
+    cleaned = clean_changes(changes, shoppers, "c_custkey")
+    changed = shoppers.join(cleaned.select("c_custkey").distinct(), "c_custkey", "left_semi")
+    starts = (scd2_versions(changed, cleaned, "c_custkey", "c_mktsegment").where("version > 1")
+              .groupBy(F.col("c_custkey").alias("o_custkey")).agg(F.collect_list("valid_from").alias("__starts")))
+    begun = F.size(F.filter(F.coalesce("__starts", F.array()), lambda start: start <= F.col("o_orderdate")))
+    return orders.join(starts, "o_custkey", "left").withColumn("customer_version", begun + 1).drop("__starts")
+
+
 def fact_sales_from(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                     products: DataFrame, suppliers: DataFrame, geography: DataFrame,
                     start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
@@ -258,9 +271,11 @@ def build_star(spark: SparkSession, source: str) -> StarModel:
     }
     for name, df in dims.items():
         df.write.mode("error").parquet(model.path(name))
-    fact = fact_sales_from(model.raw("order_lines"), model.raw("purchase_orders"),
+    orders = with_customer_version(model.raw("purchase_orders"), shoppers, model.raw("segment_changes"))
+    fact = fact_sales_from(model.raw("order_lines"), orders,
                            model.table("dim_customer"), model.table("dim_product"),
-                           model.table("dim_supplier"), model.table("dim_geography"))
+                           model.table("dim_supplier"), model.table("dim_geography"),
+                           order_columns=("customer_version",))
     write_fact(fact, model.path("fact_sales"))
     grain_check(model).write.mode("error").parquet(model.path("grain_check"))
     _BUILT[state] = model

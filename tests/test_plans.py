@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.operators.layout import scan_time_range, write_time_partitioned
-from ledgerline.plans import lake, operations, star, status
+from ledgerline.plans import lake, operations, scd2, star, status
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_raw
 
@@ -75,3 +75,8 @@ def test_stored_fact_files_are_sorted_by_date(spark, medium):
     for day, file in stored.collect():
         days.setdefault(file, []).append(day)
     assert days and all(found == sorted(found) for found in days.values())
+
+
+def test_type2_fact_is_derived_without_moving_lines(spark, small, capsys):
+    stored = spark.read.parquet(star.star_model(spark, small).path("fact_sales"))
+    assert "Exchange" not in plan_of(scd2.point_fact_at_versions(stored), capsys)
